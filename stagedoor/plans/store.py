@@ -1,0 +1,94 @@
+"""Parquet tables whose writes become visible only when committed.
+
+Spark's Parquet writer has no atomic multi-table commit, and a job stopped
+half-way leaves files behind. Every write here goes to a fresh folder; it
+becomes part of a table only when a commit row naming it is appended to the
+store's commit log, a small Parquet table of its own. One commit may cover
+several tables, so a set of tables changes together or not at all.
+
+A table is a set of named parts; the newest committed write of each part wins.
+Re-running a step that writes the same part therefore replaces, never
+duplicates, and a step that failed before its commit leaves nothing visible.
+Nothing is ever deleted: superseded and uncommitted folders simply stop being
+read.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+
+COMMIT_SCHEMA = StructType(
+    [
+        StructField("table_name", StringType(), False),
+        StructField("part", StringType(), False),
+        StructField("path", StringType(), False),
+        StructField("committed_at", TimestampType(), False),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class Staged:
+    table: str
+    part: str
+    path: str
+
+
+class TableStore:
+    """Committed Parquet tables under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._log = f"{self.root}/_commits"
+
+    def stage(self, frame: DataFrame, table: str, part: str = "main") -> Staged:
+        """Write ``frame`` to a fresh folder; it is invisible until committed."""
+        path = f"{self.root}/{table}/{part}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return Staged(table, part, path)
+
+    def commit(self, *staged: Staged) -> None:
+        """Make staged writes visible, all in one commit row set."""
+        if not staged:
+            return
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(s.table, s.part, s.path, now) for s in staged]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+
+    def write(self, frame: DataFrame, table: str, part: str = "main") -> None:
+        self.commit(self.stage(frame, table, part))
+
+    def _commits(self) -> list[tuple[str, str, str]]:
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
+        except Exception as error:
+            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+                return []
+            raise
+        # The log holds one row per commit, not per data row; it is read whole.
+        rows = log.orderBy("committed_at", "path").collect()
+        latest: dict[tuple[str, str], str] = {}
+        for row in rows:
+            latest[(row.table_name, row.part)] = row.path
+        return [(table, part, path) for (table, part), path in latest.items()]
+
+    def parts(self, table: str) -> dict[str, str]:
+        """Committed part name → folder of ``table``."""
+        return {part: path for name, part, path in self._commits() if name == table}
+
+    def has_part(self, table: str, part: str) -> bool:
+        return part in self.parts(table)
+
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """The committed rows of ``table``; an empty frame if nothing is committed."""
+        paths = sorted(self.parts(table).values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
