@@ -176,3 +176,79 @@ def security_staffing_gaps(t: Tables) -> DataFrame:
         security.alias("num_security"),
         F.greatest(F.lit(MIN_SECURITY_GIGS) - security, F.lit(0)).cast("bigint").alias("shortfall"),
     )
+
+
+# Reference SQL: one scalar subquery per event and figure, the direct form of
+# a computed column.
+_TYPE_IS = ("(SELECT 1 FROM performer p JOIN code_value c ON c.code_id = p.performer_type_id "
+            "WHERE p.performer_id = pc.performer_id AND lower(rtrim(c.code_name)) IN ({names}))")
+_SECURITY_OF = ("(SELECT count(*) FROM staff_gig g JOIN code_value c ON c.code_id = g.role_id "
+                "WHERE g.event_id = {event} AND c.code_set = 'staff_role' AND lower(rtrim(c.code_name)) = 'security')")
+_MINUTES = "(floor(pc.perform_end_us / 60000000.0) - floor(pc.perform_start_us / 60000000.0))"
+
+SINGER_MUSICIAN_OF_EVENT = (
+    "(SELECT count(DISTINCT pc.performer_id) FROM performance pc WHERE pc.event_id = e.event_id AND EXISTS "
+    + _TYPE_IS.format(names="'musician', 'singer'") + ")"
+)
+ORCHESTRA_MINUTES_OF_EVENT = (
+    f"(SELECT CAST(sum({_MINUTES}) AS BIGINT) FROM performance pc WHERE pc.event_id = e.event_id AND EXISTS "
+    + _TYPE_IS.format(names="'orchestra'") + ")"
+)
+VIP_TICKETS_OF_EVENT = """(SELECT count(DISTINCT t.ticket_id) FROM ticket t
+  JOIN event_seller es ON es.event_seller_id = t.event_seller_id
+  JOIN ticket_order o ON o.order_id = t.order_id
+  JOIN code_value f ON f.code_id = o.fee_id
+  WHERE es.event_id = e.event_id AND lower(rtrim(f.code_name)) IN ('vip', 'vvip'))"""
+TICKETS_OF_EVENT = """(SELECT count(DISTINCT t.ticket_id) FROM ticket t
+  JOIN event_seller es ON es.event_seller_id = t.event_seller_id WHERE es.event_id = e.event_id)"""
+SECURITY_OF_EVENT = _SECURITY_OF.format(event="e.event_id")
+MUSICIAN_ACTS_OF_EVENT = (
+    "(SELECT count(*) FROM performance pc WHERE pc.event_id = e.event_id AND EXISTS "
+    + _TYPE_IS.format(names="'musician'") + ")"
+)
+
+PERFORMANCE_MINUTES_SQL = f"""
+SELECT pc.performance_id, pc.event_id, CAST({_MINUTES} AS BIGINT) AS minutes FROM performance pc"""
+
+EVENT_SINGER_MUSICIAN_COUNT_SQL = f"""
+SELECT e.event_id, e.event_name, e.begin_date, e.end_date,
+       {SINGER_MUSICIAN_OF_EVENT} AS num_singer_musician_performers
+FROM live_event e"""
+
+EVENT_ORCHESTRA_MINUTES_SQL = f"""
+SELECT e.event_id, e.event_name, e.begin_date, e.end_date, {ORCHESTRA_MINUTES_OF_EVENT} AS orchestra_minutes
+FROM live_event e"""
+
+EVENT_VIP_TICKET_COUNT_SQL = f"""
+SELECT e.event_id, e.event_name, e.begin_date, e.end_date, {VIP_TICKETS_OF_EVENT} AS num_vip_tickets
+FROM live_event e"""
+
+EVENT_TICKET_COUNTS_SQL = f"SELECT e.event_id, {TICKETS_OF_EVENT} AS num_tickets FROM live_event e"
+
+EVENT_SECURITY_COUNTS_SQL = f"SELECT e.event_id, {SECURITY_OF_EVENT} AS num_security FROM live_event e"
+
+ENRICH_EVENTS_SQL = f"""
+SELECT e.event_id, e.event_name, e.begin_date, e.end_date,
+       {SINGER_MUSICIAN_OF_EVENT} AS num_singer_musician_performers,
+       {ORCHESTRA_MINUTES_OF_EVENT} AS orchestra_minutes,
+       {VIP_TICKETS_OF_EVENT} AS num_vip_tickets
+FROM live_event e"""
+
+EVENT_SCORECARD_SQL = f"""
+SELECT event_id, event_name, num_tickets, num_vip_tickets, num_security, num_singer_musician_performers,
+       orchestra_minutes, NOT (musician_acts > 0 AND num_security < 7) AS security_ok
+FROM (SELECT e.event_id, e.event_name,
+             {TICKETS_OF_EVENT} AS num_tickets,
+             {VIP_TICKETS_OF_EVENT} AS num_vip_tickets,
+             {SECURITY_OF_EVENT} AS num_security,
+             {SINGER_MUSICIAN_OF_EVENT} AS num_singer_musician_performers,
+             {ORCHESTRA_MINUTES_OF_EVENT} AS orchestra_minutes,
+             {MUSICIAN_ACTS_OF_EVENT} AS musician_acts
+      FROM live_event e)"""
+
+SECURITY_STAFFING_GAPS_SQL = f"""
+SELECT event_id, num_musician_performances, num_security, CAST(greatest(7 - num_security, 0) AS BIGINT) AS shortfall
+FROM (SELECT m.event_id, m.n AS num_musician_performances, {_SECURITY_OF.format(event="m.event_id")} AS num_security
+      FROM (SELECT pc.event_id, count(*) AS n FROM performance pc
+            WHERE pc.event_id IS NOT NULL AND EXISTS {_TYPE_IS.format(names="'musician'")}
+            GROUP BY pc.event_id) m)"""

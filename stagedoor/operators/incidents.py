@@ -109,3 +109,48 @@ def seller_injury_share(t: Tables) -> DataFrame:
     return t.ticket_seller.join(injury_share_per_seller(t), "ticket_seller_id", "left").select(
         "ticket_seller_id", "ticket_seller_name", "ticket_seller_country", "injury_share"
     )
+
+
+# Reference SQL: links by unnest, joined straight through to types, tickets,
+# orders, sellers and events.
+INCIDENT_TICKET_LINKS_SQL = """
+SELECT incident_id, incident_type_id, ticket_id
+FROM (SELECT incident_id, incident_type_id, unnest(ticket_ids) AS ticket_id FROM incident)
+WHERE ticket_id IS NOT NULL"""
+
+INCIDENT_TYPE_COUNTS_SQL = """
+SELECT c.code_id AS incident_type_id, c.code_name AS incident_type_name, count(*) AS num_of_incidents
+FROM incident i JOIN code_value c ON c.code_id = i.incident_type_id AND c.code_set = 'incident_type'
+GROUP BY c.code_id, c.code_name"""
+
+INCIDENT_TYPE_VIP_COUNTS_SQL = f"""
+SELECT c.code_id AS incident_type_id, c.code_name AS incident_type_name, count(*) AS num_of_vip_ticket
+FROM ({INCIDENT_TICKET_LINKS_SQL}) l
+JOIN code_value c ON c.code_id = l.incident_type_id AND c.code_set = 'incident_type'
+JOIN (SELECT DISTINCT ticket_id, order_id FROM ticket) tk ON tk.ticket_id = l.ticket_id
+JOIN ticket_order o ON o.order_id = tk.order_id
+JOIN code_value f ON f.code_id = o.fee_id
+WHERE lower(rtrim(f.code_name)) IN ('vip', 'vvip')
+GROUP BY c.code_id, c.code_name"""
+
+INCIDENT_TYPE_DENSE_RANK_SQL = f"""
+SELECT coalesce(a.incident_type_id, b.incident_type_id) AS incident_type_id,
+       coalesce(a.incident_type_name, b.incident_type_name) AS incident_type_name,
+       CAST(coalesce(b.num_of_vip_ticket, 0) AS BIGINT) AS num_of_vip_ticket,
+       CAST(coalesce(a.num_of_incidents, 0) AS BIGINT) AS num_of_incidents,
+       CAST(dense_rank() OVER (ORDER BY coalesce(a.num_of_incidents, 0)) AS INTEGER) AS incidents_dense_rank
+FROM ({INCIDENT_TYPE_COUNTS_SQL}) a FULL JOIN ({INCIDENT_TYPE_VIP_COUNTS_SQL}) b ON a.incident_type_id = b.incident_type_id"""
+
+SELLER_INJURY_SHARE_SQL = f"""
+WITH l AS (
+  SELECT es.ticket_seller_id, lower(rtrim(c.code_name)) = 'injury' AS injury
+  FROM ({INCIDENT_TICKET_LINKS_SQL}) links
+  JOIN code_value c ON c.code_id = links.incident_type_id AND c.code_set = 'incident_type'
+  JOIN (SELECT DISTINCT ticket_id, event_seller_id FROM ticket) tk ON tk.ticket_id = links.ticket_id
+  JOIN event_seller es ON es.event_seller_id = tk.event_seller_id
+  JOIN live_event e ON e.event_id = es.event_id
+  WHERE e.begin_date < DATE '2010-01-01')
+SELECT s.ticket_seller_id, s.ticket_seller_name, s.ticket_seller_country,
+       (SELECT CAST(count(*) FILTER (WHERE l.injury) AS DOUBLE) / NULLIF(count(*), 0)
+        FROM l WHERE l.ticket_seller_id = s.ticket_seller_id) AS injury_share
+FROM ticket_seller s"""

@@ -63,3 +63,22 @@ def key_integrity_report(t: Tables) -> DataFrame:
     checks = [duplicate_keys(t, name) for name in CHECKED_TABLES]
     checks += [orphan_references(t, *reference) for reference in REFERENCES]
     return reduce(DataFrame.unionByName, checks)
+
+
+# Reference SQL: each check as its own count, unioned.
+def _duplicate_sql(table: str) -> str:
+    key = schemas.KEYS[table]
+    return (f"SELECT 'duplicate_key' AS \"check\", '{table}' AS table_name, '{key}' AS column_name, "
+            f"count(*) - count(DISTINCT {key}) AS num_rows FROM {table}")
+
+
+def _orphan_sql(table: str, column: str, target: str, key: str) -> str:
+    values = (f"(SELECT unnest({column}) AS v FROM {table})" if column == "ticket_ids"
+              else f"(SELECT {column} AS v FROM {table})")
+    return (f"SELECT 'orphan_reference', '{table}', '{column}', count(*) FROM {values} x "
+            f"WHERE x.v IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {target} y WHERE y.{key} = x.v)")
+
+
+KEY_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
+    [_duplicate_sql(name) for name in CHECKED_TABLES] + [_orphan_sql(*reference) for reference in REFERENCES]
+)

@@ -155,3 +155,61 @@ def resolve_request_keys(t: Tables) -> DataFrame:
         for kind, frame, id_col in parts
     ]
     return reduce(DataFrame.unionByName, frames)
+
+
+# Reference SQL: each request joined to every matching row and the matches
+# counted, the direct form of the lookups above.
+def _resolve_sql(kind: str, payload: str, fields: list[str], dim: str, match: str, id_col: str, out: str) -> str:
+    picked = ", ".join(f"{payload}.{f} AS {f}" for f in fields)
+    return f"""
+WITH req AS (SELECT request_id, {picked} FROM write_request WHERE request_kind = '{kind}'),
+matches AS (
+  SELECT r.request_id, count(d.{id_col}) AS n, min(d.{id_col}) AS id
+  FROM req r LEFT JOIN {dim} d ON {match}
+  GROUP BY r.request_id)
+SELECT request_id,
+       CASE WHEN n = 0 THEN 'missing' WHEN n = 1 THEN 'ok' ELSE 'ambiguous' END AS status,
+       CAST(CASE WHEN n = 1 THEN id END AS BIGINT) AS {out}
+FROM matches"""
+
+
+RESOLVE_PERFORMER_TYPE_SQL = _resolve_sql(
+    "performer", "performer_request", ["performer_type_name"], "code_value",
+    "d.code_set = 'performer_type' AND lower(rtrim(d.code_name)) = lower(rtrim(r.performer_type_name))",
+    "code_id", "performer_type_id",
+)
+RESOLVE_EVENT_BY_NAME_SQL = _resolve_sql(
+    "performance", "performance_request", ["event_name"], "live_event",
+    "lower(rtrim(d.event_name)) = lower(rtrim(r.event_name))", "event_id", "event_id",
+)
+RESOLVE_PERFORMER_SQL = _resolve_sql(
+    "performance", "performance_request", ["performer_name"], "performer",
+    "lower(rtrim(d.performer_name)) = lower(rtrim(r.performer_name))", "performer_id", "performer_id",
+)
+RESOLVE_STAGE_SQL = _resolve_sql(
+    "performance", "performance_request", ["stage_name"], "code_value",
+    "d.code_set = 'stage' AND lower(rtrim(d.code_name)) = lower(rtrim(r.stage_name))", "code_id", "stage_id",
+)
+RESOLVE_TICKET_SELLER_SQL = _resolve_sql(
+    "event_seller", "event_seller_request", ["ticket_seller_name", "ticket_seller_country"], "ticket_seller",
+    "lower(rtrim(d.ticket_seller_name)) = lower(rtrim(r.ticket_seller_name))"
+    " AND lower(rtrim(d.ticket_seller_country)) = lower(rtrim(r.ticket_seller_country))",
+    "ticket_seller_id", "ticket_seller_id",
+)
+RESOLVE_EVENT_BY_DATES_SQL = _resolve_sql(
+    "event_seller", "event_seller_request", ["event_name", "begin_date", "end_date"], "live_event",
+    "lower(rtrim(d.event_name)) = lower(rtrim(r.event_name))"
+    " AND d.begin_date = r.begin_date AND d.end_date = r.end_date",
+    "event_id", "event_id",
+)
+RESOLVE_REQUEST_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT request_id, '{kind}' AS key_kind, status, {col} AS resolved_id FROM ({sql})"
+    for kind, sql, col in [
+        ("performer_type", RESOLVE_PERFORMER_TYPE_SQL, "performer_type_id"),
+        ("event_by_name", RESOLVE_EVENT_BY_NAME_SQL, "event_id"),
+        ("performer", RESOLVE_PERFORMER_SQL, "performer_id"),
+        ("stage", RESOLVE_STAGE_SQL, "stage_id"),
+        ("ticket_seller", RESOLVE_TICKET_SELLER_SQL, "ticket_seller_id"),
+        ("event_by_dates", RESOLVE_EVENT_BY_DATES_SQL, "event_id"),
+    ]
+)

@@ -194,3 +194,104 @@ def sample_event_sellers(t: Tables, n: int, seed: int) -> DataFrame:
     return drawn.select("draw_no", "ticket_seller_id", "event_id").join(
         loaded.select(F.col("request_id").alias("draw_no"), "status", "reason", "event_seller_id"), "draw_no"
     ).select("draw_no", "ticket_seller_id", "event_id", "status", "reason", "event_seller_id")
+
+
+# Reference SQL of the loads: each lookup as a join that counts matches, the
+# first failure as a CASE, and new ids by row_number over the accepted rows.
+def _lookup(alias: str, dim: str, match: str, id_col: str) -> str:
+    return (f"LEFT JOIN (SELECT r.request_id, count(d.{id_col}) AS n, min(d.{id_col}) AS id "
+            f"FROM req r LEFT JOIN {dim} d ON {match} GROUP BY r.request_id) {alias} USING (request_id)")
+
+
+def _reason(keys: list[tuple[str, str]]) -> str:
+    arms = " ".join(f"WHEN {a}.n = 0 THEN '{name}_missing' WHEN {a}.n > 1 THEN '{name}_ambiguous'" for a, name in keys)
+    return f"CASE {arms} END"
+
+
+LOAD_PERFORMERS_SQL = f"""
+WITH req AS (
+  SELECT request_id, performer_request.performer_type_name AS performer_type_name,
+         performer_request.performer_name AS performer_name
+  FROM write_request WHERE request_kind = 'performer'),
+judged AS (
+  SELECT req.request_id, req.performer_name, t.id AS type_id, {_reason([("t", "performer_type")])} AS reason
+  FROM req {_lookup("t", "code_value", "d.code_set = 'performer_type' AND lower(rtrim(d.code_name)) = lower(rtrim(r.performer_type_name))", "code_id")}),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY reason IS NULL ORDER BY request_id) AS pos FROM judged)
+SELECT request_id,
+       CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
+       CAST(CASE WHEN reason IS NULL THEN (SELECT coalesce(max(performer_id), 0) FROM performer) + pos END AS BIGINT) AS performer_id,
+       CAST(CASE WHEN reason IS NULL THEN type_id END AS BIGINT) AS performer_type_id,
+       performer_name
+FROM numbered"""
+
+LOAD_PERFORMANCES_SQL = f"""
+WITH req AS (
+  SELECT request_id, performance_request.event_name AS event_name, performance_request.performer_name AS performer_name,
+         performance_request.stage_name AS stage_name, performance_request.perform_start_us AS perform_start_us,
+         performance_request.perform_end_us AS perform_end_us
+  FROM write_request WHERE request_kind = 'performance'),
+judged AS (
+  SELECT req.*, e.id AS e_id, p.id AS p_id, s.id AS s_id,
+         {_reason([("e", "event"), ("p", "performer"), ("s", "stage")])} AS reason
+  FROM req
+  {_lookup("e", "live_event", "lower(rtrim(d.event_name)) = lower(rtrim(r.event_name))", "event_id")}
+  {_lookup("p", "performer", "lower(rtrim(d.performer_name)) = lower(rtrim(r.performer_name))", "performer_id")}
+  {_lookup("s", "code_value", "d.code_set = 'stage' AND lower(rtrim(d.code_name)) = lower(rtrim(r.stage_name))", "code_id")}),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY reason IS NULL ORDER BY request_id) AS pos FROM judged)
+SELECT request_id,
+       CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
+       CAST(CASE WHEN reason IS NULL THEN (SELECT coalesce(max(performance_id), 0) FROM performance) + pos END AS BIGINT) AS performance_id,
+       CAST(CASE WHEN reason IS NULL THEN e_id END AS BIGINT) AS event_id,
+       CAST(CASE WHEN reason IS NULL THEN p_id END AS BIGINT) AS performer_id,
+       CAST(CASE WHEN reason IS NULL THEN s_id END AS BIGINT) AS stage_id,
+       perform_start_us, perform_end_us
+FROM numbered"""
+
+LOAD_EVENT_SELLERS_SQL = f"""
+WITH req AS (
+  SELECT request_id, event_seller_request.event_name AS event_name, event_seller_request.begin_date AS begin_date,
+         event_seller_request.end_date AS end_date, event_seller_request.ticket_seller_name AS ticket_seller_name,
+         event_seller_request.ticket_seller_country AS ticket_seller_country
+  FROM write_request WHERE request_kind = 'event_seller'),
+judged AS (
+  SELECT req.request_id, s.id AS s_id, e.id AS e_id,
+         {_reason([("s", "ticket_seller"), ("e", "event")])} AS reason
+  FROM req
+  {_lookup("s", "ticket_seller", "lower(rtrim(d.ticket_seller_name)) = lower(rtrim(r.ticket_seller_name)) AND lower(rtrim(d.ticket_seller_country)) = lower(rtrim(r.ticket_seller_country))", "ticket_seller_id")}
+  {_lookup("e", "live_event", "lower(rtrim(d.event_name)) = lower(rtrim(r.event_name)) AND d.begin_date = r.begin_date AND d.end_date = r.end_date", "event_id")}),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY reason IS NULL ORDER BY request_id) AS pos FROM judged)
+SELECT request_id,
+       CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
+       CAST(CASE WHEN reason IS NULL THEN (SELECT coalesce(max(event_seller_id), 0) FROM event_seller) + pos END AS BIGINT) AS event_seller_id,
+       CAST(CASE WHEN reason IS NULL THEN s_id END AS BIGINT) AS ticket_seller_id,
+       CAST(CASE WHEN reason IS NULL THEN e_id END AS BIGINT) AS event_id
+FROM numbered"""
+
+LOAD_WRITE_REQUESTS_SQL = f"""
+SELECT request_id, 'performer' AS request_kind, status, reason, performer_id AS new_id FROM ({LOAD_PERFORMERS_SQL})
+UNION ALL
+SELECT request_id, 'performance', status, reason, performance_id FROM ({LOAD_PERFORMANCES_SQL})
+UNION ALL
+SELECT request_id, 'event_seller', status, reason, event_seller_id FROM ({LOAD_EVENT_SELLERS_SQL})
+UNION ALL
+SELECT request_id, request_kind, 'rejected', 'unknown_kind', CAST(NULL AS BIGINT) FROM write_request
+WHERE request_kind IS NULL OR request_kind NOT IN ('performer', 'performance', 'event_seller')"""
+
+LOAD_REJECTION_SUMMARY_SQL = f"""
+SELECT request_kind, reason, count(*) AS num_requests
+FROM ({LOAD_WRITE_REQUESTS_SQL})
+WHERE status = 'rejected' AND request_kind IN ('performer', 'performance', 'event_seller')
+GROUP BY request_kind, reason"""
+
+ASSIGN_IDS_SQL = """
+SELECT request_id,
+       CAST((SELECT coalesce(max(performer_id), 0) FROM performer) + row_number() OVER (ORDER BY request_id) AS BIGINT) AS new_id
+FROM write_request WHERE request_kind = 'performer'"""
+
+APPEND_ROWS_SQL = f"""
+SELECT performer_id, performer_type_id, performer_name FROM performer
+UNION ALL
+SELECT performer_id, performer_type_id, performer_name FROM ({LOAD_PERFORMERS_SQL}) WHERE status = 'accepted'"""

@@ -107,3 +107,50 @@ def performer_profile(t: Tables) -> DataFrame:
             "performer_ticket_rank",
         )
     )
+
+
+# Reference SQL in the direct form: performances joined to every ticket of
+# their event and the join rows counted, and the scalar per-performer lookup.
+PERFORMER_EVENT_COUNTS_SQL = """
+SELECT p.performer_id, p.performer_name, count(*) AS num_of_event
+FROM performance pc
+JOIN performer p ON p.performer_id = pc.performer_id
+JOIN live_event e ON e.event_id = pc.event_id
+GROUP BY p.performer_id, p.performer_name"""
+
+PERFORMER_TICKET_COUNTS_SQL = """
+SELECT p.performer_id, p.performer_name, count(*) AS num_of_ticket
+FROM performance pc
+JOIN performer p ON p.performer_id = pc.performer_id
+JOIN live_event e ON e.event_id = pc.event_id
+JOIN event_seller es ON es.event_id = pc.event_id
+JOIN (SELECT DISTINCT ticket_id, event_seller_id FROM ticket) tk ON tk.event_seller_id = es.event_seller_id
+GROUP BY p.performer_id, p.performer_name"""
+
+PERFORMER_TICKET_RANK_SQL = f"""
+SELECT a.performer_id, a.performer_name, a.num_of_event, b.num_of_ticket,
+       CAST(rank() OVER (ORDER BY b.num_of_ticket DESC) AS INTEGER) AS performer_ticket_rank
+FROM ({PERFORMER_EVENT_COUNTS_SQL}) a JOIN ({PERFORMER_TICKET_COUNTS_SQL}) b ON a.performer_id = b.performer_id"""
+
+TOP_PERFORMERS_BY_TICKETS_SQL = f"""
+SELECT * FROM ({PERFORMER_TICKET_RANK_SQL}) WHERE performer_ticket_rank <= {{k}}"""
+
+PERFORMER_SINGER_MUSICIAN_COUNT_SQL = """
+SELECT p.performer_id, p.performer_type_id, p.performer_name,
+       CAST(CASE WHEN EXISTS (SELECT 1 FROM code_value c WHERE c.code_id = p.performer_type_id
+                              AND lower(rtrim(c.code_name)) IN ('musician', 'singer'))
+            THEN (SELECT count(*) FROM performance pc JOIN live_event e ON e.event_id = pc.event_id
+                  WHERE pc.performer_id = p.performer_id)
+            ELSE 0 END AS BIGINT) AS num_singer_musician
+FROM performer p"""
+
+PERFORMER_PROFILE_SQL = f"""
+SELECT p.performer_id, p.performer_name, c.num_singer_musician,
+       CAST(coalesce(a.num_of_event, 0) AS BIGINT) AS num_of_event,
+       CAST(coalesce(b.num_of_ticket, 0) AS BIGINT) AS num_of_ticket,
+       r.performer_ticket_rank
+FROM performer p
+JOIN ({PERFORMER_SINGER_MUSICIAN_COUNT_SQL}) c ON c.performer_id = p.performer_id
+LEFT JOIN ({PERFORMER_EVENT_COUNTS_SQL}) a ON a.performer_id = p.performer_id
+LEFT JOIN ({PERFORMER_TICKET_COUNTS_SQL}) b ON b.performer_id = p.performer_id
+LEFT JOIN ({PERFORMER_TICKET_RANK_SQL}) r ON r.performer_id = p.performer_id"""

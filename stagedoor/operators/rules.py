@@ -28,6 +28,7 @@ from stagedoor.functions.codes import (
 from stagedoor.functions.text import fold
 from stagedoor.functions.time import under_age
 from stagedoor.operators.events import performances_by_type, security_gigs_per_event
+from stagedoor.operators.loads import LOAD_PERFORMANCES_SQL
 from stagedoor.operators.tickets import premium_orders, tickets_per_order_seller
 from stagedoor.sources.tables import Tables
 
@@ -219,3 +220,110 @@ def gate_performances(t: Tables, batch: DataFrame, minimum: int = MIN_SECURITY_G
         F.when(breaks, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
         F.when(breaks, F.lit("musician_security")).alias("reason"),
     )
+
+
+# Reference SQL of the rules, with ``{as_of}``, ``{limit}`` and
+# ``{batch_start}`` left to fill in.
+RULE_ATTENDANCE_THRESHOLD_SQL = """
+SELECT min(e.event_name) AS event_name, count(DISTINCT t.ticket_id) AS num_tickets
+FROM ticket t
+JOIN ticket_order o ON o.order_id = t.order_id
+JOIN patron p ON p.cust_id = o.cust_id
+JOIN code_value g ON g.code_id = p.gender_id
+JOIN event_seller es ON es.event_seller_id = t.event_seller_id
+JOIN live_event e ON e.event_id = es.event_id
+WHERE g.code_name IS NOT NULL AND lower(rtrim(g.code_name)) NOT IN ('male', 'female')
+GROUP BY lower(rtrim(e.event_name))
+HAVING count(DISTINCT t.ticket_id) > {limit}"""
+
+_MUSICIAN_ACTS = """(SELECT pc.performance_id, pc.event_id FROM performance pc
+  JOIN performer p ON p.performer_id = pc.performer_id
+  JOIN code_value c ON c.code_id = p.performer_type_id
+  WHERE lower(rtrim(c.code_name)) = 'musician')"""
+_SECURITY_GIGS = """(SELECT g.event_id, count(*) AS n FROM staff_gig g JOIN code_value c ON c.code_id = g.role_id
+  WHERE c.code_set = 'staff_role' AND lower(rtrim(c.code_name)) = 'security' GROUP BY g.event_id)"""
+
+RULE_MUSICIAN_SECURITY_SQL = f"""
+SELECT m.performance_id, sg.n AS num_security
+FROM {_MUSICIAN_ACTS} m
+JOIN live_event e ON e.event_id = m.performance_id
+JOIN {_SECURITY_GIGS} sg ON sg.event_id = e.event_id
+WHERE sg.n < 7"""
+
+RULE_MUSICIAN_SECURITY_BY_EVENT_SQL = f"""
+SELECT performance_id, event_id, num_security FROM (
+  SELECT m.performance_id, m.event_id, CAST(coalesce(sg.n, 0) AS BIGINT) AS num_security
+  FROM {_MUSICIAN_ACTS} m LEFT JOIN {_SECURITY_GIGS} sg ON sg.event_id = m.event_id
+  WHERE m.event_id IS NOT NULL)
+WHERE num_security < 7"""
+
+RULE_VIP_MIN_AGE_SQL = """
+SELECT o.order_id, o.cust_id, p.cust_fname, p.cust_lname
+FROM ticket_order o
+JOIN code_value f ON f.code_id = o.fee_id
+JOIN patron p ON p.cust_id = o.cust_id
+WHERE lower(rtrim(f.code_name)) IN ('vip', 'vvip') AND p.cust_dob + INTERVAL 21 YEAR > DATE '{as_of}'"""
+
+RULE_CUSTOMER_MIN_AGE_SQL = """
+SELECT o.order_id, o.cust_id, p.cust_fname, p.cust_lname
+FROM ticket_order o JOIN patron p ON p.cust_id = o.cust_id
+WHERE p.cust_dob + INTERVAL 18 YEAR > DATE '{as_of}'"""
+
+RULE_SELLER_SOLD_TO_MINOR_SQL = """
+SELECT s.ticket_seller_id, s.ticket_seller_name FROM ticket_seller s
+WHERE EXISTS (
+  SELECT 1 FROM ticket t
+  JOIN event_seller es ON es.event_seller_id = t.event_seller_id
+  JOIN ticket_order o ON o.order_id = t.order_id
+  JOIN patron p ON p.cust_id = o.cust_id
+  WHERE es.ticket_seller_id = s.ticket_seller_id AND p.cust_dob + INTERVAL 18 YEAR > DATE '{as_of}')"""
+
+_RULE_SQL = {
+    "attendance_threshold": ("live_event", RULE_ATTENDANCE_THRESHOLD_SQL),
+    "musician_security": ("performance", RULE_MUSICIAN_SECURITY_SQL),
+    "vip_min_age": ("ticket_order", RULE_VIP_MIN_AGE_SQL),
+    "seller_sold_to_minor": ("ticket_seller", RULE_SELLER_SOLD_TO_MINOR_SQL),
+    "musician_security_by_event": ("performance", RULE_MUSICIAN_SECURITY_BY_EVENT_SQL),
+    "customer_min_age": ("ticket_order", RULE_CUSTOMER_MIN_AGE_SQL),
+}
+
+
+def _audit_sql(names: tuple[str, ...]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS rule, '{_RULE_SQL[name][0]}' AS host_table, count(*) AS num_violations, "
+        f"count(*) > 0 AS violated FROM ({_RULE_SQL[name][1]})"
+        for name in names
+    )
+
+
+AUDIT_RULES_SQL = _audit_sql(ENFORCED_RULES)
+AUDIT_RULES_ALL_SQL = _audit_sql(ALL_RULES)
+
+ENFORCE_ORDER_RULES_SQL = f"""
+SELECT o.order_id,
+       CASE WHEN v.order_id IS NULL AND y.order_id IS NULL THEN 'accepted' ELSE 'rejected' END AS status,
+       CASE WHEN v.order_id IS NOT NULL THEN 'vip_min_age' WHEN y.order_id IS NOT NULL THEN 'customer_min_age' END AS reason
+FROM ticket_order o
+LEFT JOIN ({RULE_VIP_MIN_AGE_SQL}) v ON v.order_id = o.order_id
+LEFT JOIN ({RULE_CUSTOMER_MIN_AGE_SQL}) y ON y.order_id = o.order_id
+WHERE o.ordered_at >= TIMESTAMPTZ '{{batch_start}}'"""
+
+ENFORCE_ORDER_RULES_GLOBAL_SQL = f"""
+SELECT order_id,
+       CASE WHEN EXISTS ({RULE_VIP_MIN_AGE_SQL}) THEN 'rejected' ELSE 'accepted' END AS status,
+       CASE WHEN EXISTS ({RULE_VIP_MIN_AGE_SQL}) THEN 'vip_min_age' END AS reason
+FROM ticket_order WHERE ordered_at >= TIMESTAMPTZ '{{batch_start}}'"""
+
+ENFORCE_PERFORMANCE_RULES_SQL = f"""
+WITH batch AS (SELECT * FROM ({LOAD_PERFORMANCES_SQL}) WHERE status = 'accepted'),
+judged AS (
+  SELECT b.request_id, b.performance_id,
+         EXISTS (SELECT 1 FROM performer p JOIN code_value c ON c.code_id = p.performer_type_id
+                 WHERE p.performer_id = b.performer_id AND lower(rtrim(c.code_name)) = 'musician') AS musician,
+         (SELECT count(*) FROM staff_gig g JOIN code_value c ON c.code_id = g.role_id
+          WHERE g.event_id = b.event_id AND c.code_set = 'staff_role' AND lower(rtrim(c.code_name)) = 'security') AS n
+  FROM batch b)
+SELECT request_id, performance_id,
+       CASE WHEN musician AND n < 7 THEN 'rejected' ELSE 'accepted' END AS status,
+       CASE WHEN musician AND n < 7 THEN 'musician_security' END AS reason
+FROM judged"""

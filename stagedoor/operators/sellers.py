@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.operators.incidents import injury_share_per_seller
+from stagedoor.operators.incidents import SELLER_INJURY_SHARE_SQL, injury_share_per_seller
 from stagedoor.operators.rules import minor_orders
 from stagedoor.operators.tickets import tickets_per_order_seller
 from stagedoor.sources.tables import Tables
@@ -46,3 +46,19 @@ def seller_compliance_report(t: Tables, as_of: dt.date) -> DataFrame:
             "injury_share",
         )
     )
+
+
+# Reference SQL: one scalar subquery per figure; ``{as_of}`` is left to fill in.
+SELLER_COMPLIANCE_REPORT_SQL = f"""
+SELECT ticket_seller_id, ticket_seller_name, num_events, num_tickets, num_minor_tickets,
+       num_minor_tickets > 0 AS sold_to_minor, injury_share
+FROM (
+SELECT s.ticket_seller_id, s.ticket_seller_name,
+       (SELECT count(DISTINCT es.event_id) FROM event_seller es WHERE es.ticket_seller_id = s.ticket_seller_id) AS num_events,
+       (SELECT count(DISTINCT t.ticket_id) FROM ticket t JOIN event_seller es ON es.event_seller_id = t.event_seller_id
+        WHERE es.ticket_seller_id = s.ticket_seller_id) AS num_tickets,
+       (SELECT count(DISTINCT t.ticket_id) FROM ticket t JOIN event_seller es ON es.event_seller_id = t.event_seller_id
+        JOIN ticket_order o ON o.order_id = t.order_id JOIN patron p ON p.cust_id = o.cust_id
+        WHERE es.ticket_seller_id = s.ticket_seller_id AND p.cust_dob + INTERVAL 18 YEAR > DATE '{{as_of}}') AS num_minor_tickets,
+       share.injury_share
+FROM ticket_seller s JOIN ({SELLER_INJURY_SHARE_SQL}) share ON share.ticket_seller_id = s.ticket_seller_id)"""

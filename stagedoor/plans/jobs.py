@@ -332,3 +332,50 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     for frame in counts[1:]:
         result = result.unionByName(frame)
     return result
+
+
+# Reference SQL of the jobs whose logic lives here.
+PATRON_AGE_SQL = """
+SELECT cust_id, age_years, age_years >= 18 AS is_18_plus, age_years >= 21 AS is_21_plus
+FROM (SELECT cust_id,
+             CAST(year(DATE '{as_of}') - year(cust_dob)
+                  - CASE WHEN cust_dob + to_years(CAST(year(DATE '{as_of}') - year(cust_dob) AS INTEGER)) > DATE '{as_of}'
+                         THEN 1 ELSE 0 END AS INTEGER) AS age_years
+      FROM patron)"""
+
+DEDUPE_TICKET_FEED_SQL = "SELECT DISTINCT ticket_id, order_id, event_seller_id, issued_at FROM ticket"
+
+
+def _publish_reports_sql() -> str:
+    from stagedoor.operators.incidents import (
+        INCIDENT_TYPE_COUNTS_SQL,
+        INCIDENT_TYPE_DENSE_RANK_SQL,
+        INCIDENT_TYPE_VIP_COUNTS_SQL,
+    )
+    from stagedoor.operators.performers import (
+        PERFORMER_EVENT_COUNTS_SQL,
+        PERFORMER_TICKET_COUNTS_SQL,
+        PERFORMER_TICKET_RANK_SQL,
+    )
+
+    reports = [PERFORMER_EVENT_COUNTS_SQL, PERFORMER_TICKET_COUNTS_SQL, PERFORMER_TICKET_RANK_SQL,
+               INCIDENT_TYPE_COUNTS_SQL, INCIDENT_TYPE_VIP_COUNTS_SQL, INCIDENT_TYPE_DENSE_RANK_SQL]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report_name, count(*) AS num_rows FROM ({sql})" for name, sql in zip(REPORTS, reports)
+    )
+
+
+PUBLISH_REPORTS_SQL = _publish_reports_sql()
+
+# Values the reference SQL templates are filled with; they match the pins above.
+SQL_PARAMETERS = {
+    "as_of": AS_OF.isoformat(),
+    "limit": 30,
+    "k": TOP_K,
+    "batch_start": BATCH_START.strftime("%Y-%m-%d %H:%M:%S+00"),
+}
+
+
+def filled(template: str) -> str:
+    """A reference SQL template with the pinned parameters filled in."""
+    return template.format(**SQL_PARAMETERS)
