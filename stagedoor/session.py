@@ -25,12 +25,13 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "stagedoor") -> SparkSession:
+def local_session(cores: int | str = 8, shuffle_partitions: int = 8, app: str = "stagedoor") -> SparkSession:
     """A local-mode session with the package's settings, for tests and single-node runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for key, value in DEFAULT_CONF.items():
