@@ -20,7 +20,8 @@ def incident_ticket_links(t: Tables) -> DataFrame:
     return incident_links(t)
 
 
-def _types(t: Tables) -> DataFrame:
+def incident_types(t: Tables) -> DataFrame:
+    """(incident_type_id, incident_type_name) of every incident-type code."""
     return codes_of_set(t.code_value, INCIDENT_TYPE_SET).select(
         F.col("code_id").alias("incident_type_id"), F.col("code_name").alias("incident_type_name")
     )
@@ -29,7 +30,7 @@ def _types(t: Tables) -> DataFrame:
 def incident_type_counts(t: Tables) -> DataFrame:
     """Incidents per type code; types no incident references are absent."""
     counts = t.incident.groupBy("incident_type_id").agg(F.count(F.lit(1)).alias("num_of_incidents"))
-    return _types(t).join(counts, "incident_type_id").select(
+    return incident_types(t).join(counts, "incident_type_id").select(
         "incident_type_id", "incident_type_name", "num_of_incidents"
     )
 
@@ -48,7 +49,7 @@ def vip_links(t: Tables, links: DataFrame | None = None) -> DataFrame:
 def incident_type_vip_counts(t: Tables) -> DataFrame:
     """VIP/VVIP incident-ticket links per incident type; types without one are absent."""
     counts = vip_links(t).groupBy("incident_type_id").agg(F.count(F.lit(1)).alias("num_of_vip_ticket"))
-    return _types(t).join(counts, "incident_type_id").select(
+    return incident_types(t).join(counts, "incident_type_id").select(
         "incident_type_id", "incident_type_name", "num_of_vip_ticket"
     )
 
@@ -84,7 +85,7 @@ def incident_type_dense_rank(t: Tables) -> DataFrame:
 
 def injury_share_per_seller(t: Tables) -> DataFrame:
     """(ticket_seller_id, injury_share) over links to tickets of events that began before 2010."""
-    typed = incident_links(t).join(_types(t), "incident_type_id").select(
+    typed = incident_links(t).join(incident_types(t), "incident_type_id").select(
         "ticket_id", (fold("incident_type_name") == folded([INJURY_TYPE])[0]).alias("_injury")
     )
     early_events = t.live_event.where(F.col("begin_date") < F.lit(INJURY_CUTOFF)).select("event_id")

@@ -25,11 +25,16 @@ def performances_at_events(t: Tables) -> DataFrame:
     )
 
 
-def performer_totals(t: Tables) -> DataFrame:
-    """(performer_id, num_of_event, num_of_ticket) for performers with a performance at an existing event."""
+def performer_totals(t: Tables, per_event: DataFrame | None = None) -> DataFrame:
+    """(performer_id, num_of_event, num_of_ticket) for performers with a performance at an existing event.
+
+    ``per_event`` is (event_id, num_tickets), distinct tickets per event; it is
+    computed from ``t.ticket`` when not given.
+    """
     played = performances_at_events(t).where(F.col("performer_id").isNotNull()).select("performer_id", "event_id")
+    per_event = tickets_per_event(t) if per_event is None else per_event
     return (
-        played.join(tickets_per_event(t), "event_id", "left")
+        played.join(per_event, "event_id", "left")
         .groupBy("performer_id")
         .agg(
             F.count(F.lit(1)).alias("num_of_event"),
@@ -54,9 +59,9 @@ def performer_ticket_counts(t: Tables) -> DataFrame:
     return _named(t, totals).select("performer_id", "performer_name", "num_of_ticket")
 
 
-def performer_ticket_rank(t: Tables) -> DataFrame:
+def performer_ticket_rank(t: Tables, per_event: DataFrame | None = None) -> DataFrame:
     """Performers with performances and tickets, ranked by tickets descending with gaps after ties."""
-    totals = performer_totals(t).where(F.col("num_of_ticket") > 0)
+    totals = performer_totals(t, per_event).where(F.col("num_of_ticket") > 0)
     ranked = rank_values(_named(t, totals), "num_of_ticket", "performer_ticket_rank", descending=True)
     return ranked.select("performer_id", "performer_name", "num_of_event", "num_of_ticket", "performer_ticket_rank")
 

@@ -35,16 +35,21 @@ from stagedoor.sources.tables import Tables
 ORDER_COLUMNS = ["order_id", "cust_id", "cust_fname", "cust_lname"]
 
 
+def nonbinary_orders(t: Tables) -> DataFrame:
+    """order_id of orders whose patron's gender code has a name other than Male or Female."""
+    genders = t.code_value.where(
+        F.col("code_name").isNotNull() & ~fold("code_name").isin(folded(BINARY_GENDERS))
+    ).select(F.col("code_id").alias("gender_id"))
+    patrons = t.patron.select("cust_id", "gender_id").join(F.broadcast(genders), "gender_id", "left_semi")
+    return t.ticket_order.select("order_id", "cust_id").join(patrons, "cust_id", "left_semi").select("order_id")
+
+
 def rule_attendance_threshold(t: Tables, limit: int = ATTENDANCE_LIMIT) -> DataFrame:
     """Event-name groups with more than ``limit`` tickets bought by patrons neither Male nor Female.
 
     Events are pooled by folded name; only per-name totals leave the job.
     """
-    genders = t.code_value.where(
-        F.col("code_name").isNotNull() & ~fold("code_name").isin(folded(BINARY_GENDERS))
-    ).select(F.col("code_id").alias("gender_id"))
-    patrons = t.patron.select("cust_id", "gender_id").join(F.broadcast(genders), "gender_id", "left_semi")
-    orders = t.ticket_order.select("order_id", "cust_id").join(patrons, "cust_id", "left_semi")
+    orders = nonbinary_orders(t)
     per_seller = (
         tickets_per_order_seller(t)
         .join(orders, "order_id", "left_semi")

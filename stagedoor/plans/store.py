@@ -86,9 +86,14 @@ class TableStore:
     def has_part(self, table: str, part: str) -> bool:
         return part in self.parts(table)
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """The committed rows of ``table``; an empty frame if nothing is committed."""
-        paths = sorted(self.parts(table).values())
+    def read(self, table: str, schema: StructType, before: str | None = None) -> DataFrame:
+        """The committed rows of ``table``; an empty frame if nothing is committed.
+
+        With ``before``, only parts whose name sorts before it are read, which
+        lets a replayed step see the table as it was before its first try.
+        """
+        parts = self.parts(table)
+        paths = sorted(path for part, path in parts.items() if before is None or part < before)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -46,6 +46,11 @@ def _stage_read(store: TableStore, frame: DataFrame, table: str, part: str, sche
     return staged, store.spark.read.schema(schema).parquet(staged.path)
 
 
+def stage_and_read(store: TableStore, frame: DataFrame, table: str, part: str) -> tuple[Staged, DataFrame]:
+    """Stage ``frame`` as ``part`` of ``table`` and return it read back from the staged files."""
+    return _stage_read(store, frame, table, part, frame.schema)
+
+
 
 _TARGETS = {
     "performer": ("performer", "performer_id", ["performer_id", "performer_type_id", "performer_name"]),
@@ -55,6 +60,14 @@ _TARGETS = {
 }
 
 
+LOAD_KINDS = loads.LOAD_KINDS
+
+
+def target_table(kind: str) -> str:
+    """Table that the load of ``kind`` appends to."""
+    return _TARGETS[kind][0]
+
+
 def _load(kind: str, t: Tables) -> DataFrame:
     return {"performer": loads.load_performers, "performance": loads.load_performances,
             "event_seller": loads.load_event_sellers}[kind](t)
@@ -76,13 +89,21 @@ def apply_load(store: TableStore, t: Tables, kind: str, run: str) -> DataFrame:
     return written
 
 
-def apply_write_requests(store: TableStore, t: Tables, run: str) -> DataFrame:
-    """Apply every request of the feed through its load in one commit; returns the outcome per request."""
+def apply_write_requests(
+    store: TableStore, t: Tables, run: str, id_tables: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Apply every request of the feed through its load in one commit; returns the outcome per request.
+
+    Keys resolve against ``t``. New ids of a kind go above the largest id of
+    ``id_tables[kind]`` when given (the target table including earlier
+    appends), else above that of the target table in ``t``.
+    """
     staged: list[Staged] = []
     outcomes = []
     for kind in loads.LOAD_KINDS:
         table, id_col, columns = _TARGETS[kind]
-        outcome = _load(kind, t)
+        seen = t if not id_tables or kind not in id_tables else t.with_table(table, id_tables[kind])
+        outcome = _load(kind, seen)
         part, written = _stage_read(store, outcome, f"{kind}_load_outcome", run, outcome.schema)
         staged.append(part)
         staged.append(store.stage(written.where(F.col("status") == loads.ACCEPTED).select(*columns), table, f"load-{run}"))
