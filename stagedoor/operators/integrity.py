@@ -54,8 +54,12 @@ def orphan_references(t: Tables, table: str, column: str, target: str, target_ke
     else:
         values = t[table].select(F.col(column).alias("_ref"))
     keys = t[target].select(F.col(target_key).alias("_ref")).distinct()
-    orphans = values.where(F.col("_ref").isNotNull()).join(keys, "_ref", "left_anti")
-    return _check("orphan_reference", table, column, orphans.agg(F.count(F.lit(1)).alias("num_rows")))
+    # References are counted per value before the anti join, so a value that a
+    # third of all rows point to is one row there, collapsed by partial aggregation.
+    per_value = values.where(F.col("_ref").isNotNull()).groupBy("_ref").agg(F.count(F.lit(1)).alias("_n"))
+    orphans = per_value.join(keys, "_ref", "left_anti")
+    counted = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("num_rows"))
+    return _check("orphan_reference", table, column, counted)
 
 
 def key_integrity_report(t: Tables) -> DataFrame:

@@ -47,6 +47,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log = f"{self.root}/_commits"
+        self._latest: dict[tuple[str, str], str] | None = None
 
     def stage(self, frame: DataFrame, table: str, part: str = "main") -> Staged:
         """Write ``frame`` to a fresh folder; it is invisible until committed."""
@@ -61,23 +62,37 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(s.table, s.part, s.path, now) for s in staged]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        if self._latest is not None:
+            for s in staged:
+                self._latest[(s.table, s.part)] = s.path
 
     def write(self, frame: DataFrame, table: str, part: str = "main") -> None:
         self.commit(self.stage(frame, table, part))
 
     def _commits(self) -> list[tuple[str, str, str]]:
+        if self._latest is None:
+            self._latest = self._read_log()
+        return [(table, part, path) for (table, part), path in self._latest.items()]
+
+    def _read_log(self) -> dict[tuple[str, str], str]:
+        """Newest committed folder of every (table, part).
+
+        The log is read once per store object, which then adds its own commits;
+        a store object assumes it is the only writer of its root while it is
+        used, as one job run or one streaming query is.
+        """
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
         except Exception as error:
             if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return []
+                return {}
             raise
-        # The log holds one row per commit, not per data row; it is read whole.
+        # The log holds one row per committed part, not per data row; it is read whole.
         rows = log.orderBy("committed_at", "path").collect()
         latest: dict[tuple[str, str], str] = {}
         for row in rows:
             latest[(row.table_name, row.part)] = row.path
-        return [(table, part, path) for (table, part), path in latest.items()]
+        return latest
 
     def parts(self, table: str) -> dict[str, str]:
         """Committed part name → folder of ``table``."""

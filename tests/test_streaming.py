@@ -90,23 +90,25 @@ def forget_last_commit(checkpoint: str) -> None:
         os.remove(marker_crc)
 
 
-def run_in_two_starts(feed: Feed, start, replay: bool = False) -> None:
-    """Deliver half the files, run, deliver the rest and run again from the same checkpoint."""
+def run_in_two_starts(feed: Feed, start, replay_checkpoint: str | None = None) -> None:
+    """Deliver half the files, run, deliver the rest and run again from the same checkpoint.
+
+    With ``replay_checkpoint``, the last micro-batch is then made to run once more.
+    """
     half = len(feed.files) // 2
     feed.deliver(feed.files[:half])
     drain(start(feed.stream()))
     feed.deliver(feed.files[half:])
     drain(start(feed.stream()))
-    if replay:
+    if replay_checkpoint is not None:
+        forget_last_commit(replay_checkpoint)
         drain(start(feed.stream()))
 
 
 def test_ticket_feed_keeps_each_ticket_once_across_restarts(spark, tmp_path, data_dir):
     feed = make_feed(spark, tmp_path, data_dir, "ticket", parts=5, copies=0.3)
     target = fresh_target(spark, "test_ingest_ticket_feed")
-    run_in_two_starts(feed, lambda s: ops.start_ingest_ticket_feed(s, target))
-    forget_last_commit(target.checkpoint)
-    drain(ops.start_ingest_ticket_feed(feed.stream(), target))
+    run_in_two_starts(feed, lambda s: ops.start_ingest_ticket_feed(s, target), target.checkpoint)
     got = ops.read_sink(spark, target, ops.CLEAN_TICKETS, schemas.TICKET)
     assert got.count() == got.select("ticket_id").distinct().count()
     assert spark_rows(got) == spark_rows(jobs.dedupe_ticket_feed(spark, data_dir))
@@ -115,9 +117,7 @@ def test_ticket_feed_keeps_each_ticket_once_across_restarts(spark, tmp_path, dat
 def test_incident_feed_links_every_report_once(spark, tmp_path, data_dir):
     feed = make_feed(spark, tmp_path, data_dir, "incident", parts=4)
     target = fresh_target(spark, "test_ingest_incident_feed")
-    run_in_two_starts(feed, lambda s: ops.start_ingest_incident_feed(s, target))
-    forget_last_commit(target.checkpoint)
-    drain(ops.start_ingest_incident_feed(feed.stream(), target))
+    run_in_two_starts(feed, lambda s: ops.start_ingest_incident_feed(s, target), target.checkpoint)
     got = ops.read_sink(spark, target, ops.INCIDENT_LINKS, ops.LINK_SCHEMA)
     assert spark_rows(got) == spark_rows(jobs.incident_ticket_links(spark, data_dir))
 
@@ -125,7 +125,7 @@ def test_incident_feed_links_every_report_once(spark, tmp_path, data_dir):
 def test_vip_counts_per_event_do_not_double_count(spark, tmp_path, data_dir, t):
     feed = make_feed(spark, tmp_path, data_dir, "ticket", parts=4, copies=0.3)
     target = fresh_target(spark, "test_event_vip_ticket_count")
-    run_in_two_starts(feed, lambda s: ops.start_event_vip_ticket_count(s, t, target), replay=True)
+    run_in_two_starts(feed, lambda s: ops.start_event_vip_ticket_count(s, t, target), target.checkpoint)
     want = events.vip_tickets_per_event(t).where(F.col("num_vip_tickets") > 0)
     got = target.store.read("event_vip_ticket_count", want.schema)
     assert spark_rows(got) == spark_rows(want)
@@ -134,9 +134,7 @@ def test_vip_counts_per_event_do_not_double_count(spark, tmp_path, data_dir, t):
 def test_performer_rank_stream_equals_batch_ranking(spark, tmp_path, data_dir, t):
     feed = make_feed(spark, tmp_path, data_dir, "ticket", parts=4, copies=0.3)
     target = fresh_target(spark, "test_performer_ticket_rank")
-    run_in_two_starts(feed, lambda s: ops.start_performer_ticket_rank(s, t, target))
-    forget_last_commit(target.checkpoint)
-    drain(ops.start_performer_ticket_rank(feed.stream(), t, target))
+    run_in_two_starts(feed, lambda s: ops.start_performer_ticket_rank(s, t, target), target.checkpoint)
     want = performers.performer_ticket_rank(t)
     got = target.store.read("performer_ticket_rank", want.schema)
     assert spark_rows(got) == spark_rows(want)
@@ -145,13 +143,14 @@ def test_performer_rank_stream_equals_batch_ranking(spark, tmp_path, data_dir, t
 def test_incident_rank_stream_equals_batch_ranking(spark, tmp_path, data_dir, t):
     feed = make_feed(spark, tmp_path, data_dir, "incident", parts=4)
     target = fresh_target(spark, "test_incident_type_dense_rank")
-    run_in_two_starts(feed, lambda s: ops.start_incident_type_dense_rank(s, t, target))
+    run_in_two_starts(feed, lambda s: ops.start_incident_type_dense_rank(s, t, target), target.checkpoint)
     want = incidents.incident_type_dense_rank(t)
     assert spark_rows(target.store.read("incident_type_dense_rank", want.schema)) == spark_rows(want)
 
     counts_target = fresh_target(spark, "test_incident_type_counts")
     counts_feed = Feed(spark, tmp_path / "feed2", "incident", feed.files)
-    run_in_two_starts(counts_feed, lambda s: ops.start_incident_type_counts(s, t, counts_target), replay=True)
+    run_in_two_starts(counts_feed, lambda s: ops.start_incident_type_counts(s, t, counts_target),
+                      counts_target.checkpoint)
     want = incidents.incident_type_counts(t)
     assert spark_rows(counts_target.store.read("incident_type_counts", want.schema)) == spark_rows(want)
 
@@ -159,9 +158,7 @@ def test_incident_rank_stream_equals_batch_ranking(spark, tmp_path, data_dir, t)
 def test_attendance_alerts_fire_once_per_name(spark, tmp_path, data_dir, t):
     feed = make_feed(spark, tmp_path, data_dir, "ticket", parts=4, copies=0.3)
     target = fresh_target(spark, "test_attendance_threshold")
-    run_in_two_starts(feed, lambda s: ops.start_attendance_threshold(s, t, target))
-    forget_last_commit(target.checkpoint)
-    drain(ops.start_attendance_threshold(feed.stream(), t, target))
+    run_in_two_starts(feed, lambda s: ops.start_attendance_threshold(s, t, target), target.checkpoint)
     want = spark_rows(rules.rule_attendance_threshold(t))
     flags = target.store.read(ops.ATTENDANCE_FLAGS, ops.ALERT_SCHEMA).select("event_name", "num_tickets")
     assert spark_rows(flags) == want
@@ -173,19 +170,15 @@ def test_attendance_alerts_fire_once_per_name(spark, tmp_path, data_dir, t):
 def test_minor_seller_alerts_fire_once_per_seller(spark, tmp_path, data_dir, t):
     feed = make_feed(spark, tmp_path, data_dir, "ticket", parts=4, copies=0.3)
     target = fresh_target(spark, "test_seller_sold_to_minor")
-    run_in_two_starts(feed, lambda s: ops.start_seller_sold_to_minor(s, t, target, AS_OF))
-    forget_last_commit(target.checkpoint)
-    drain(ops.start_seller_sold_to_minor(feed.stream(), t, target, AS_OF))
-    got = ops.read_sink(spark, target, ops.SELLER_ALERTS, ops.SELLER_SCHEMA)
+    run_in_two_starts(feed, lambda s: ops.start_seller_sold_to_minor(s, t, target, AS_OF), target.checkpoint)
+    got = target.store.read(ops.SELLER_ALERTS, ops.SELLER_SCHEMA)
     assert spark_rows(got) == spark_rows(rules.rule_seller_sold_to_minor(t, AS_OF))
 
 
 def test_order_gate_judges_every_order_once(spark, tmp_path, data_dir, t):
     feed = make_feed(spark, tmp_path, data_dir, "ticket_order", parts=4)
     target = fresh_target(spark, "test_order_age_gate")
-    run_in_two_starts(feed, lambda s: ops.start_order_age_gate(s, t, target, AS_OF))
-    forget_last_commit(target.checkpoint)
-    drain(ops.start_order_age_gate(feed.stream(), t, target, AS_OF))
+    run_in_two_starts(feed, lambda s: ops.start_order_age_gate(s, t, target, AS_OF), target.checkpoint)
     want = rules.gate_orders(t, t.ticket_order, AS_OF)
     assert spark_rows(target.store.read("order_gate_outcome", want.schema)) == spark_rows(want)
     accepted = target.store.read("ticket_order", schemas.TICKET_ORDER)
@@ -197,9 +190,7 @@ def test_write_requests_stream_judges_like_the_batch_loads(spark, tmp_path, data
     feed = make_feed(spark, tmp_path, data_dir, "write_request", parts=4)
     target = fresh_target(spark, "test_ingest_write_requests")
     writes.register_base(target.store, data_dir, "performer", "performance", "event_seller")
-    run_in_two_starts(feed, lambda s: ops.start_ingest_write_requests(s, t, target))
-    forget_last_commit(target.checkpoint)
-    drain(ops.start_ingest_write_requests(feed.stream(), t, target))
+    run_in_two_starts(feed, lambda s: ops.start_ingest_write_requests(s, t, target), target.checkpoint)
 
     got = target.store.read("write_request_outcome", writes.OUTCOME_SCHEMA)
     want = jobs.load_write_requests(spark, data_dir)
@@ -221,3 +212,34 @@ def test_write_requests_stream_judges_like_the_batch_loads(spark, tmp_path, data
 
 def test_distinct_tickets_is_the_stream_dedupe_key(t):
     assert distinct_tickets(t.ticket).count() == t.ticket.select("ticket_id").distinct().count()
+
+
+def test_collapse_copies_keeps_one_row_per_key_and_every_null_key(spark):
+    # Made-up rows: key 1 repeated fifty times, key 2 twice, two NULL keys.
+    rows = [(1, i) for i in range(50)] + [(2, 0), (2, 1), (None, 7), (None, 8), (3, 9)]
+    frame = spark.createDataFrame(rows, "k long, v long").coalesce(1)
+    got = ops.collapse_copies(frame, "k").collect()
+    assert sorted(r.k for r in got if r.k is not None) == [1, 2, 3]
+    assert sorted(r.v for r in got if r.k is None) == [7, 8]
+
+
+def test_hot_copy_group_streams_to_the_same_results(spark, tmp_path, data_dir, t):
+    files = split_feed(table_path(data_dir, "ticket"), tmp_path / "staged", parts=3, seed=11, copies=0.2)
+    table = pq.read_table(files[0])
+    hot = table.take([0] * (table.num_rows * 3 // 2))
+    hot_path = str(tmp_path / "staged" / "part-hot.parquet")
+    pq.write_table(hot, hot_path)
+    files.insert(1, hot_path)
+
+    feed = Feed(spark, tmp_path / "feed", "ticket", files)
+    target = fresh_target(spark, "test_hot_ticket_feed")
+    run_in_two_starts(feed, lambda s: ops.start_ingest_ticket_feed(s, target))
+    got = ops.read_sink(spark, target, ops.CLEAN_TICKETS, schemas.TICKET)
+    assert spark_rows(got) == spark_rows(jobs.dedupe_ticket_feed(spark, data_dir))
+
+    rank_feed = Feed(spark, tmp_path / "feed2", "ticket", files)
+    rank_target = fresh_target(spark, "test_hot_performer_rank")
+    run_in_two_starts(rank_feed, lambda s: ops.start_performer_ticket_rank(s, t, rank_target),
+                      rank_target.checkpoint)
+    want = performers.performer_ticket_rank(t)
+    assert spark_rows(rank_target.store.read("performer_ticket_rank", want.schema)) == spark_rows(want)
