@@ -36,14 +36,22 @@ def incident_type_counts(t: Tables) -> DataFrame:
 
 
 def vip_links(t: Tables, links: DataFrame | None = None) -> DataFrame:
-    """Links whose ticket exists and was bought in a VIP or VVIP order."""
+    """Links whose ticket exists and was bought in a VIP or VVIP order.
+
+    Links meet the de-duplicated tickets on ticket_id, the key those are
+    already partitioned by, and only the linked tickets' orders meet the order
+    table; the ticket table is never shuffled by order.
+    """
     links = incident_links(t) if links is None else links
-    premium_tickets = (
-        distinct_tickets(t.ticket.select("ticket_id", "order_id"))
-        .join(premium_orders(t), "order_id", "left_semi")
-        .select("ticket_id")
+    tickets = distinct_tickets(t.ticket.select("ticket_id", "order_id"))
+    # order_id is unique in ticket_order, so an inner join keeps each link at
+    # most once; unlike a semi join, the optimizer does not push it below the
+    # links join onto the whole ticket table.
+    return (
+        links.join(tickets, "ticket_id")
+        .join(premium_orders(t), "order_id")
+        .select(*links.columns)
     )
-    return links.join(premium_tickets, "ticket_id")
 
 
 def incident_type_vip_counts(t: Tables) -> DataFrame:
@@ -93,14 +101,18 @@ def injury_share_per_seller(t: Tables) -> DataFrame:
         early_events, "event_id", "left_semi"
     )
     tickets = distinct_tickets(t.ticket.select("ticket_id", "event_seller_id"))
-    return (
+    # Links are counted per event seller before meeting the seller table, so an
+    # event seller holding a large share of all tickets is one row at that join.
+    per_event_seller = (
         typed.join(tickets, "ticket_id")
-        .join(sellers, "event_seller_id")
+        .groupBy("event_seller_id")
+        .agg(F.count_if(F.col("_injury")).alias("_injuries"), F.count(F.lit(1)).alias("_links"))
+    )
+    return (
+        per_event_seller.join(sellers, "event_seller_id")
         .groupBy("ticket_seller_id")
         .agg(
-            F.try_divide(
-                F.count_if(F.col("_injury")).cast("double"), F.count(F.lit(1)).cast("double")
-            ).alias("injury_share")
+            F.try_divide(F.sum("_injuries").cast("double"), F.sum("_links").cast("double")).alias("injury_share")
         )
     )
 
