@@ -38,3 +38,9 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = plan_of(frame)
     assert "ReadSchema: struct<cust_id:bigint,cust_fname:string,cust_lname:string,cust_dob:date>" in plan
     assert "PushedFilters: [IsNotNull(cust_dob)" in plan or "IsNotNull(cust_dob)" in plan
+
+
+def test_flagship_reads_only_the_ticket_columns_it_counts(spark, data_root):
+    plan = plan_of(jobs.performer_ticket_rank(spark, os.path.join(data_root, "sf0.001")))
+    assert "ReadSchema: struct<ticket_id:bigint,event_seller_id:bigint>" in plan
+    assert "order_id" not in plan

@@ -16,6 +16,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from compare import spark_rows
 from stagedoor import schemas
@@ -182,7 +183,8 @@ def test_order_gate_judges_every_order_once(spark, tmp_path, data_dir, t):
     want = rules.gate_orders(t, t.ticket_order, AS_OF)
     assert spark_rows(target.store.read("order_gate_outcome", want.schema)) == spark_rows(want)
     accepted = target.store.read("ticket_order", schemas.TICKET_ORDER)
-    quarantined = target.store.read("ticket_order_quarantine", schemas.TICKET_ORDER.add("reason", "string"))
+    quarantine_schema = StructType(schemas.TICKET_ORDER.fields + [StructField("reason", StringType())])
+    quarantined = target.store.read("ticket_order_quarantine", quarantine_schema)
     assert accepted.count() + quarantined.count() == t.ticket_order.count()
 
 
