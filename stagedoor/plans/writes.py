@@ -68,6 +68,11 @@ def target_table(kind: str) -> str:
     return _TARGETS[kind][0]
 
 
+def target_id(kind: str) -> str:
+    """Surrogate key column of the table that the load of ``kind`` appends to."""
+    return _TARGETS[kind][1]
+
+
 def _load(kind: str, t: Tables) -> DataFrame:
     return {"performer": loads.load_performers, "performance": loads.load_performances,
             "event_seller": loads.load_event_sellers}[kind](t)
