@@ -8,6 +8,8 @@ a run that fails writes nothing visible, and re-running a run under the same
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,36 +96,44 @@ def apply_load(store: TableStore, t: Tables, kind: str, run: str) -> DataFrame:
     return written
 
 
+def _stage_kind(
+    store: TableStore, t: Tables, run: str, kind: str, id_tables: dict[str, DataFrame] | None
+) -> tuple[list[Staged], DataFrame]:
+    """Run the load of one kind and stage its outcome, appended rows and rejects (uncommitted)."""
+    table, id_col, columns = _TARGETS[kind]
+    seen = t if not id_tables or kind not in id_tables else t.with_table(table, id_tables[kind])
+    outcome = _load(kind, seen)
+    part, written = _stage_read(store, outcome, f"{kind}_load_outcome", run, outcome.schema)
+    staged = [
+        part,
+        store.stage(written.where(F.col("status") == loads.ACCEPTED).select(*columns), table, f"load-{run}"),
+        store.stage(written.where(F.col("status") == loads.REJECTED), f"{kind}_rejects", run),
+    ]
+    return staged, written.select("request_id", F.lit(kind).alias("request_kind"), "status", "reason",
+                                  F.col(id_col).alias("new_id"))
+
+
 def apply_write_requests(
     store: TableStore, t: Tables, run: str, id_tables: dict[str, DataFrame] | None = None
 ) -> DataFrame:
     """Apply every request of the feed through its load in one commit; returns the outcome per request.
 
     Keys resolve against ``t``. New ids of a kind go above the largest id of
-    ``id_tables[kind]`` when given (the target table including earlier
-    appends), else above that of the target table in ``t``.
+    ``id_tables[kind]`` when given, else above that of the target table in
+    ``t``. The three kinds write disjoint tables, so their Spark jobs are
+    submitted side by side from one thread each; nothing is visible until the
+    single commit at the end.
     """
-    staged: list[Staged] = []
-    outcomes = []
-    for kind in loads.LOAD_KINDS:
-        table, id_col, columns = _TARGETS[kind]
-        seen = t if not id_tables or kind not in id_tables else t.with_table(table, id_tables[kind])
-        outcome = _load(kind, seen)
-        part, written = _stage_read(store, outcome, f"{kind}_load_outcome", run, outcome.schema)
-        staged.append(part)
-        staged.append(store.stage(written.where(F.col("status") == loads.ACCEPTED).select(*columns), table, f"load-{run}"))
-        staged.append(store.stage(written.where(F.col("status") == loads.REJECTED), f"{kind}_rejects", run))
-        outcomes.append(written.select("request_id", F.lit(kind).alias("request_kind"), "status", "reason",
-                                       F.col(id_col).alias("new_id")))
+    with ThreadPoolExecutor(max_workers=len(loads.LOAD_KINDS)) as pool:
+        per_kind = list(pool.map(lambda kind: _stage_kind(store, t, run, kind, id_tables), loads.LOAD_KINDS))
+    staged = [part for parts, _ in per_kind for part in parts]
+    outcomes = [outcome for _, outcome in per_kind]
     unknown = t.write_request.where(
         ~F.col("request_kind").isin(list(loads.LOAD_KINDS)) | F.col("request_kind").isNull()
     ).select("request_id", "request_kind", F.lit(loads.REJECTED).alias("status"),
              F.lit(loads.UNKNOWN_KIND).alias("reason"), F.lit(None).cast("bigint").alias("new_id"))
     staged.append(store.stage(unknown, "unknown_kind_rejects", run))
-    combined = outcomes[0]
-    for frame in outcomes[1:]:
-        combined = combined.unionByName(frame)
-    combined = combined.unionByName(unknown)
+    combined = reduce(DataFrame.unionByName, outcomes + [unknown])
     staged_all, result = _stage_read(store, combined, "write_request_outcome", run, OUTCOME_SCHEMA)
     staged.append(staged_all)
     store.commit(*staged)
