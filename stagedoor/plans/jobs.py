@@ -4,7 +4,7 @@ A job reads the ticketing tables from ``data_dir`` with their declared
 schemas, runs its operator and returns the result. Jobs that publish or append
 write under a fresh folder of the session's warehouse (see
 ``stagedoor.session``) and return what they wrote. Parameters that the
-contracts leave to the caller are pinned here so that runs are repeatable.
+queries leave to the caller are pinned here so that runs are repeatable.
 """
 
 from __future__ import annotations
