@@ -1,0 +1,48 @@
+"""The committed table store: invisible until committed, replace on re-commit, tables change together."""
+
+from pyspark.sql.types import LongType, StructField, StructType
+
+from stagedoor.plans.store import TableStore
+from stagedoor.session import fresh_folder
+
+SCHEMA = StructType([StructField("x", LongType())])
+
+
+def values(frame):
+    return sorted(r.x for r in frame.collect())
+
+
+def test_staged_writes_stay_invisible_until_committed(spark):
+    store = TableStore(spark, fresh_folder(spark, "test_store"))
+    staged = store.stage(spark.createDataFrame([(1,), (2,)], SCHEMA), "numbers", "a")
+    assert values(store.read("numbers", SCHEMA)) == []
+    store.commit(staged)
+    assert values(store.read("numbers", SCHEMA)) == [1, 2]
+
+
+def test_recommitting_a_part_replaces_it(spark):
+    store = TableStore(spark, fresh_folder(spark, "test_store"))
+    store.write(spark.createDataFrame([(1,)], SCHEMA), "numbers", "a")
+    store.write(spark.createDataFrame([(5,)], SCHEMA), "numbers", "b")
+    store.write(spark.createDataFrame([(2,), (3,)], SCHEMA), "numbers", "a")
+    assert values(store.read("numbers", SCHEMA)) == [2, 3, 5]
+
+
+def test_one_commit_covers_several_tables_and_a_new_store_object_sees_it(spark):
+    root = fresh_folder(spark, "test_store")
+    store = TableStore(spark, root)
+    first = store.stage(spark.createDataFrame([(1,)], SCHEMA), "left", "main")
+    second = store.stage(spark.createDataFrame([(2,)], SCHEMA), "right", "main")
+    reopened_before = TableStore(spark, root)
+    assert values(reopened_before.read("left", SCHEMA)) == []
+    store.commit(first, second)
+    reopened = TableStore(spark, root)
+    assert values(reopened.read("left", SCHEMA)) == [1]
+    assert values(reopened.read("right", SCHEMA)) == [2]
+
+
+def test_reading_only_parts_before_a_name(spark):
+    store = TableStore(spark, fresh_folder(spark, "test_store"))
+    for part, x in (("base", 1), ("load-stream-000000000001", 2), ("load-stream-000000000002", 3)):
+        store.write(spark.createDataFrame([(x,)], SCHEMA), "numbers", part)
+    assert values(store.read("numbers", SCHEMA, before="load-stream-000000000002")) == [1, 2]
