@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stagedoor.session import ensure_checkpoint_dir
 
@@ -25,6 +26,11 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def numbered(frame: DataFrame, column: str = "row_number") -> DataFrame:
+    """The same rows with a number of their own, written so that the numbers hold in every later read."""
+    return written(frame.withColumn(column, F.monotonically_increasing_id()), "numbered")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder, on any file system Spark reads."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
