@@ -198,3 +198,19 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
                 names=["doc_id", "score", "sentences"])
 
     return docs.select("doc_id", "text").mapInArrow(score, SCORED_SCHEMA)
+
+
+def drop_toxic(docs: DataFrame, model: SentenceModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score under ``limit``, with all their columns; rows without text stay."""
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, float] = {}
+        for batch in slices(batches):
+            if len(known) > 500_000:
+                known.clear()
+            clean = [-np.expm1(-sum(np.logaddexp(0, z) for _, _, z in model.telling(text or "", known))) < limit
+                     for text in batch.column(at).to_pylist()]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
