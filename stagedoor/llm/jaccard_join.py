@@ -122,29 +122,61 @@ def _in_block_pairs(members: DataFrame, blocks: Column) -> DataFrame:
             .drop("blocks", "other"))
 
 
+def _forest(rows: np.ndarray, sketches: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
+    """Links of a spanning forest over the rows whose sketches agree in ``least`` places or more."""
+    rest = np.arange(len(rows))
+    while len(rest):
+        todo, rest = [rest[0]], rest[1:]
+        while todo and len(rest):
+            at = todo.pop()
+            alike = np.count_nonzero(sketches[rest] == sketches[at], axis=1) >= least
+            found, rest = rest[alike], rest[~alike]
+            for other in found.tolist():
+                yield rows[at], rows[other]
+                todo.append(other)
+
+
 def _met(members: DataFrame, likely: float) -> DataFrame:
     """Links that keep together the documents of each path end whose sketches are alike.
 
     Every document is compared until it is linked, and only the links of a
-    spanning forest are passed on, fewer than the documents that came.
+    spanning forest are passed on, fewer than the documents that came. Most
+    ends are shared by two documents, so a task takes its ends in order from one
+    stream of rows instead of a group at a time.
     """
-    least = int(likely * SKETCH)
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        rows = group["row"].to_numpy()
-        sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(-1, SKETCH)
-        links, rest = [], np.arange(len(rows))
-        while len(rest):
-            todo, rest = [rest[0]], rest[1:]
-            while todo and len(rest):
-                at = todo.pop()
-                alike = (sketches[rest] == sketches[at]).sum(1) >= least
-                links += [(rows[at], rows[other]) for other in rest[alike]]
-                todo += rest[alike].tolist()
-                rest = rest[~alike]
-        return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
-
-    return members.groupBy("end", "low", "high").applyInPandas(compare, "src long, dst long")
+    least, key = int(likely * SKETCH), ["end", "low", "high"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def linked(table: pa.Table, keep_last: bool) -> tuple[list[tuple[int, int]], pa.Table]:
+            keys = np.stack([table.column(name).to_numpy().astype(np.int64) for name in key])
+            bounds = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist()]
+            done = bounds[-1] if keep_last else table.num_rows
+            if not keep_last:
+                bounds.append(done)
+            rows = table.column("row").to_numpy()[:done]
+            sketches = np.frombuffer(b"".join(table.column("sketch").slice(0, done).to_pylist()), np.uint8)
+            sketches = sketches.reshape(-1, SKETCH)
+            links = [link for a, b in zip(bounds, bounds[1:], strict=False) if b - a > 1
+                     for link in _forest(rows[a:b], sketches[a:b], least)]
+            return links, table.slice(done)
+
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            if table.num_rows:
+                links, held = linked(table, keep_last=True)
+                yield _edges(links)
+        if held is not None and held.num_rows:
+            yield _edges(linked(held, keep_last=False)[0])
+
+    return members.repartition(*key).sortWithinPartitions(*key, "row").select(*key, "row", "sketch").mapInArrow(
+        compare, "src long, dst long")
+
+
+def _edges(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["src", "dst"])
 
 
 def _compared(members: DataFrame, similarity: float) -> DataFrame:
