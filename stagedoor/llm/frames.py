@@ -46,3 +46,19 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_A_TIME) -> Ite
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a batch, a null as the empty text."""
     return [text or "" for text in batch.column(column).to_pylist()]
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most ``max_texts`` different labelled texts, to fit a model on.
+
+    ``labels`` has ``doc_id`` and ``label``. The texts with the lowest hashes are
+    taken. Equal texts count once, with the largest of their labels; rows with a
+    null in any of the columns are left out. Only hashes are shuffled, and the
+    choice is broadcast, since its size is bounded.
+    """
+    keys = docs.filter("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("hash"))
+    chosen = written(
+        keys.join(labels.select("doc_id", "label").filter("label IS NOT NULL"), "doc_id").groupBy("hash")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")).orderBy("hash").limit(max_texts)
+        .select("doc_id", "label"), "chosen")
+    return written(docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(chosen), "doc_id"), "labelled")

@@ -225,7 +225,7 @@ def _similar_rows(rows: DataFrame, similarity: float, recall: float, block_chars
     links = _met(_in_block_pairs(met, F.ceil(F.col("n") / block_rows)), 0.8 * similarity)
     groups = written(connected_components(links), "groups").toDF("row", "group")
 
-    texts = rows.select(F.col("row_number").alias("row"), "text").join(groups, "row")
+    texts = written(rows.select(F.col("row_number").alias("row"), "text").join(groups, "row"), "candidates")
     sizes = written(texts.groupBy("group").agg(F.sum(F.length("text")).alias("chars")), "group-sizes")
     blocks = F.greatest(F.lit(1), F.ceil(F.col("chars") / block_chars))
     compared = written(_compared(_in_block_pairs(texts.join(sizes, "group"), blocks), similarity), "compared")

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.llm.frames import written
+from stagedoor.llm.frames import labelled_sample, written
 
 BUCKETS = 4_096
 
@@ -62,23 +62,21 @@ class DomainModel:
             "p", F.transform("_odds", lambda x: x / F.col("_total"))).drop("_buckets", "_logs", "_odds", "_total")
 
 
-def fit_domains(labelled: DataFrame, max_texts: int = 20_000) -> DomainModel:
-    """Learn from ``text`` and ``domain`` of about ``max_texts`` labelled rows, chosen by a hash of the text.
+def fit_domains(docs: DataFrame, domains: DataFrame, max_texts: int = 20_000) -> DomainModel:
+    """Learn from the texts of at most ``max_texts`` documents that ``domains`` labels.
 
-    Rows with a null in either column teach nothing.
+    ``domains`` has ``doc_id`` and ``domain``. Rows with a null teach nothing.
     """
-    labelled = labelled.select("text", "domain").filter("text IS NOT NULL AND domain IS NOT NULL")
-    number = max(1, labelled.count())
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(number)) < max_texts)
-    counts = chosen.select("domain", F.explode(_word_buckets(F.col("text"))).alias("bucket")).groupBy(
-        "domain", "bucket").agg(F.count("*").alias("n")).collect()
-    domains = sorted({row["domain"] for row in counts})
-    seen = np.ones((len(domains), BUCKETS))
+    chosen = labelled_sample(docs, domains.select("doc_id", F.col("domain").alias("label")), max_texts)
+    counts = chosen.select(F.col("label").alias("domain"), F.explode(_word_buckets(F.col("text"))).alias("bucket")) \
+        .groupBy("domain", "bucket").agg(F.count("*").alias("n")).collect()
+    names = sorted({row["domain"] for row in counts})
+    seen = np.ones((len(names), BUCKETS))
     for row in counts:
-        seen[domains.index(row["domain"]), row["bucket"] - 1] += row["n"]
+        seen[names.index(row["domain"]), row["bucket"] - 1] += row["n"]
     logs = np.log(seen / seen.sum(1, keepdims=True))
-    prior = np.log(seen.sum(1) / seen.sum()) if domains else np.empty(0)
-    return DomainModel(domains, prior, logs - logs.mean(0) if domains else logs)
+    prior = np.log(seen.sum(1) / seen.sum()) if names else np.empty(0)
+    return DomainModel(names, prior, logs - logs.mean(0) if names else logs)
 
 
 def _rate(steps: list[np.ndarray], lowest: float, highest: float) -> Column:
@@ -152,17 +150,17 @@ def _whole(rate: Column, chance: Column) -> Column:
     return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], lowest: float = 0.0) -> DataFrame:
+def mix_documents(docs: DataFrame, domains: DataFrame, weights: dict[str, float], lowest: float = 0.0) -> DataFrame:
     """The rate of every document, for domain shares of ``weights``.
 
-    ``docs`` needs ``doc_id`` and ``text``, ``labelled`` has ``text`` and
-    ``domain``; other columns are ignored. Returns ``doc_id``, ``n_tokens`` (its
+    ``docs`` needs ``doc_id`` and ``text``, ``domains`` labels some documents with
+    ``doc_id`` and ``domain``; other columns are ignored. Returns ``doc_id``, ``n_tokens`` (its
     words), ``domains`` (name to probability), ``rate`` and ``uses``, the whole
     number of times to use it. A null text has no tokens and the domains'
     overall shares. Repeated rows get equal rates, and an empty table gives no
-    rows. Without labelled texts every rate is 1.
+    rows. Without labels every rate is 1.
     """
-    model = fit_domains(labelled)
+    model = fit_domains(docs, domains)
     members = written(model.read(docs.select("doc_id", "text", _chance().alias("chance"))).drop("text"), "members")
     rate = fit_rates(members, model, weights, lowest).rate()
     names = F.array(*[F.lit(domain) for domain in model.domains]).cast("array<string>")
@@ -170,13 +168,13 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float
                           "chance").withColumn("uses", _whole(F.col("rate"), F.col("chance"))).drop("chance")
 
 
-def repeat_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
+def repeat_documents(docs: DataFrame, domains: DataFrame, weights: dict[str, float]) -> DataFrame:
     """The rows of ``docs`` as often as the mix uses them, each at least once, with the same columns.
 
     Rates follow from the text alone, so rows are repeated where they are read,
     without a join.
     """
-    model = fit_domains(labelled)
+    model = fit_domains(docs, domains)
     members = written(model.read(docs.select("text")).drop("text"), "members")
     rate = fit_rates(members, model, weights, lowest=1.0).rate()
     rated = model.read(docs.select(F.struct("*").alias("_row"), "doc_id", "text")).select(

@@ -32,10 +32,10 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def labelled_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts labelled as good, with their language as the domain."""
+def good_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents labelled as good, with their language as the ``domain``."""
     good = read_table(spark, data_dir, "labels").filter("quality = 1").select("doc_id").distinct()
-    return read_table(spark, data_dir, "documents").join(good, "doc_id").select("text", F.col("lang").alias("domain"))
+    return read_table(spark, data_dir, "documents").select("doc_id", F.col("lang").alias("domain")).join(good, "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document so that languages reach their wanted shares of tokens."""
     return mixing.mix_documents(
-        read_table(spark, data_dir, "documents"), labelled_by_language(spark, data_dir), LANGUAGE_SHARES)
+        read_table(spark, data_dir, "documents"), good_by_language(spark, data_dir), LANGUAGE_SHARES)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

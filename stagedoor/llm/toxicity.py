@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.llm.frames import slices, texts_of
+from stagedoor.llm.frames import labelled_sample, slices, texts_of
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
@@ -55,16 +55,6 @@ class SentenceModel:
                 yield match.start(), match.end(), self.bias + total
 
 
-def _training_rows(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:
-    """At most ``max_docs`` labelled texts; equal texts count once, toxic if any copy is labelled so."""
-    labelled = docs.select("doc_id", "text").join(
-        labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic IS NOT NULL"), "doc_id")
-    distinct = labelled.filter("text IS NOT NULL").groupBy(F.xxhash64("text").alias("h")).agg(
-        F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    chosen = distinct.orderBy("h").limit(max_docs).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(chosen, "doc_id")
-
-
 def _sign_counts(rows: DataFrame) -> DataFrame:
     """For each sign the toxic and the other documents that hold it."""
 
@@ -164,7 +154,8 @@ def fit_sentence_model(docs: DataFrame, labels: DataFrame, max_docs: int = 20_00
     bounds what the driver holds. Without labels of both kinds the model has no
     signs and scores everything close to 0.
     """
-    rows = _training_rows(docs, labels, max_docs)
+    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
+    rows = labelled_sample(docs, marks, max_docs).withColumnRenamed("label", "toxic")
     signs = _telling_signs(rows, max_signs, min_docs)
     if not signs:
         return SentenceModel(-12.0, {})
