@@ -211,7 +211,8 @@ def learn_formats(docs: DataFrame, examples: int = 2_000, fewest: int = 30, leas
     At most ``examples`` values per kind reach the driver. A kind with under
     ``fewest`` teaches nothing, nor does any kind if there are as few ordinary
     runs to tell it from. A credential must be ahead by ``least_bits`` more than
-    all but a thousandth of the ordinary runs are.
+    all but a thousandth of the ordinary runs are, or all but one: unknown
+    credentials are among them.
     """
     values: dict[int, list[str]] = {}
     for kind, value in example_values(docs, examples):
@@ -221,7 +222,7 @@ def learn_formats(docs: DataFrame, examples: int = 2_000, fewest: int = 30, leas
         return Formats({}, learn_format([]))
     learned = Formats({k: learn_format(v) for k, v in values.items() if len(v) >= fewest}, learn_format(plain))
     leads = sorted(learned.lead(value)[0] for value in plain)
-    return Formats(learned.kinds, learned.ordinary, least_bits + max(0.0, leads[-1 - len(leads) // 1000]))
+    return Formats(learned.kinds, learned.ordinary, least_bits + max(0.0, leads[-1 - max(1, len(leads) // 1000)]))
 
 
 def find_secrets(text: str, formats: Formats) -> tuple[list[Span], list[Span]]:
