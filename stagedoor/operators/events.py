@@ -53,9 +53,10 @@ def _per_event(t: Tables, figures: DataFrame, columns: list[str], zero_fill: lis
 
 
 def singer_musician_performers_per_event(t: Tables) -> DataFrame:
+    # A performer who plays an event many times is one row before the join.
+    played = t.performance.where(F.col("event_id").isNotNull()).select("event_id", "performer_id").distinct()
     return (
-        performances_by_type(t, SINGER_MUSICIAN_TYPES)
-        .where(F.col("event_id").isNotNull())
+        performances_by_type(t.with_table("performance", played), SINGER_MUSICIAN_TYPES)
         .groupBy("event_id")
         .agg(F.count_distinct("performer_id").alias("num_singer_musician_performers"))
     )

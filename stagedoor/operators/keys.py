@@ -7,9 +7,9 @@ key with its smallest id and the number of rows sharing it, so the join cannot
 multiply requests. Each request comes out exactly once with status ``ok``,
 ``missing`` or ``ambiguous`` and an id only when ``ok``.
 
-Requests with a NULL key part never reach the join: they are ``missing`` by
-definition, and keeping them out stops a flood of NULL keys from landing in
-one shuffle partition.
+Each request also carries a small salt from its ``request_id``, and the keyed
+table is repeated once per salt. A name that many requests ask for, or a flood
+of NULL keys, is so spread over several tasks without a second branch.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from stagedoor.functions.text import fold
 from stagedoor.sources.tables import Tables
 
 OK, MISSING, AMBIGUOUS = "ok", "missing", "ambiguous"
+SALTS = 8
 
 
 def keyed(dim: DataFrame, key_parts: list[Column], id_col: str) -> DataFrame:
@@ -37,19 +38,14 @@ def keyed(dim: DataFrame, key_parts: list[Column], id_col: str) -> DataFrame:
 
 
 def attach_key(requests: DataFrame, key_parts: list[Column], keys: DataFrame, prefix: str) -> DataFrame:
-    """Add ``{prefix}_status`` and ``{prefix}_id`` to every request row."""
+    """Add ``{prefix}_status`` and ``{prefix}_id`` to every request row, which has a ``request_id``."""
     names = [f"_k{i}" for i in range(len(key_parts))]
-    columns = requests.columns
-    with_keys = requests.select("*", *[part.alias(name) for part, name in zip(key_parts, names)])
-    complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
-    matched = with_keys.where(complete).join(keys, names, "left").select(*columns, "_id", "_n")
-    unmatched = with_keys.where(~complete).select(
-        *columns, F.lit(None).cast("bigint").alias("_id"), F.lit(None).cast("bigint").alias("_n")
-    )
-    both = matched.unionByName(unmatched)
+    with_keys = requests.select("*", F.pmod(F.xxhash64("request_id"), F.lit(SALTS)).alias("_salt"),
+                                *[part.alias(name) for part, name in zip(key_parts, names)])
+    salted = keys.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))).alias("_salt"))
     status = F.when(F.col("_n").isNull(), F.lit(MISSING)).when(F.col("_n") == 1, F.lit(OK)).otherwise(F.lit(AMBIGUOUS))
-    return both.select(
-        *columns, status.alias(f"{prefix}_status"), F.when(F.col("_n") == 1, F.col("_id")).alias(f"{prefix}_id")
+    return with_keys.join(salted, ["_salt", *names], "left").select(
+        *requests.columns, status.alias(f"{prefix}_status"), F.when(F.col("_n") == 1, F.col("_id")).alias(f"{prefix}_id")
     )
 
 

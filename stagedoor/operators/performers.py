@@ -31,14 +31,19 @@ def performer_totals(t: Tables, per_event: DataFrame | None = None) -> DataFrame
     ``per_event`` is (event_id, num_tickets), distinct tickets per event; it is
     computed from ``t.ticket`` when not given.
     """
-    played = performances_at_events(t).where(F.col("performer_id").isNotNull()).select("performer_id", "event_id")
+    # One row per event and performer before any join, so an event with very many performances stays small.
+    played = (
+        t.performance.where(F.col("event_id").isNotNull() & F.col("performer_id").isNotNull())
+        .groupBy("event_id", "performer_id").agg(F.count(F.lit(1)).alias("times"))
+        .join(t.live_event.select("event_id"), "event_id", "left_semi")
+    )
     per_event = tickets_per_event(t) if per_event is None else per_event
     return (
         played.join(per_event, "event_id", "left")
         .groupBy("performer_id")
         .agg(
-            F.count(F.lit(1)).alias("num_of_event"),
-            F.coalesce(F.sum("num_tickets"), F.lit(0)).cast("bigint").alias("num_of_ticket"),
+            F.sum("times").alias("num_of_event"),
+            F.coalesce(F.sum(F.col("times") * F.col("num_tickets")), F.lit(0)).cast("bigint").alias("num_of_ticket"),
         )
     )
 

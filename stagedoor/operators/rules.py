@@ -22,14 +22,16 @@ from stagedoor.functions.codes import (
     MIN_AGE,
     MIN_SECURITY_GIGS,
     MUSICIAN_TYPE,
+    PREMIUM_FEES,
     PREMIUM_MIN_AGE,
+    codes_named,
     folded,
 )
 from stagedoor.functions.text import fold
 from stagedoor.functions.time import under_age
 from stagedoor.operators.events import performances_by_type, security_gigs_per_event
 from stagedoor.operators.loads import LOAD_PERFORMANCES_SQL
-from stagedoor.operators.tickets import premium_orders, tickets_per_order_seller
+from stagedoor.operators.tickets import tickets_per_order_seller
 from stagedoor.sources.tables import Tables
 
 ORDER_COLUMNS = ["order_id", "cust_id", "cust_fname", "cust_lname"]
@@ -99,11 +101,14 @@ def _young_orders(t: Tables, orders: DataFrame, years: int, as_of: dt.date) -> D
     return orders.select("order_id", "cust_id").join(young, "cust_id").select(*ORDER_COLUMNS)
 
 
+def _premium_fees(t: Tables) -> DataFrame:
+    return codes_named(t.code_value, PREMIUM_FEES).withColumnRenamed("code_id", "fee_id")
+
+
 def rule_vip_min_age(t: Tables, as_of: dt.date, orders: DataFrame | None = None) -> DataFrame:
     """VIP or VVIP orders by patrons under 21 on ``as_of``."""
     orders = t.ticket_order if orders is None else orders
-    premium = orders.join(premium_orders(t.with_table("ticket_order", orders)), "order_id", "left_semi")
-    return _young_orders(t, premium, PREMIUM_MIN_AGE, as_of)
+    return _young_orders(t, orders.join(_premium_fees(t), "fee_id", "left_semi"), PREMIUM_MIN_AGE, as_of)
 
 
 def rule_customer_min_age(t: Tables, as_of: dt.date, orders: DataFrame | None = None) -> DataFrame:
@@ -170,15 +175,14 @@ def audit_rules(
 
 def gate_orders(t: Tables, batch: DataFrame, as_of: dt.date) -> DataFrame:
     """Judge each new order on its own: (order_id, status, reason); first broken rule is the reason."""
-    vip = rule_vip_min_age(t, as_of, batch).select("order_id", F.lit(1).alias("_vip"))
-    young = rule_customer_min_age(t, as_of, batch).select("order_id", F.lit(1).alias("_young"))
-    reason = F.when(F.col("_vip").isNotNull(), F.lit("vip_min_age")).when(
-        F.col("_young").isNotNull(), F.lit("customer_min_age")
+    premium = _premium_fees(t).withColumn("_premium", F.lit(True))
+    reason = F.when(F.col("_premium") & under_age("cust_dob", PREMIUM_MIN_AGE, as_of), F.lit("vip_min_age")).when(
+        under_age("cust_dob", MIN_AGE, as_of), F.lit("customer_min_age")
     )
     return (
-        batch.select("order_id")
-        .join(vip, "order_id", "left")
-        .join(young, "order_id", "left")
+        batch.select("order_id", "cust_id", "fee_id")
+        .join(premium, "fee_id", "left")
+        .join(t.patron.select("cust_id", "cust_dob"), "cust_id", "left")
         .select(
             "order_id",
             F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),

@@ -77,32 +77,40 @@ def resolve_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.resolve_request_keys(_tables(spark, data_dir))
 
 
-# Loads
-def _load_job(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    store = _store(spark, f"load_{kind}s")
-    table = writes._TARGETS[kind][0]
+# Loads. ``store`` is the lasting table store to load into, by default a new one that starts from the
+# tables of ``data_dir``. A load repeated under its ``run`` name gives the same outcome and replaces its rows.
+def _load_job(spark: SparkSession, data_dir: str, kind: str, store: TableStore | None, run: str) -> DataFrame:
+    store = store or _store(spark, f"load_{kind}s")
+    table = writes.target_table(kind)
     writes.register_base(store, data_dir, table)
-    t = writes.store_tables(store, _tables(spark, data_dir), table)
-    return writes.apply_load(store, t, kind, run="nightly")
+    t = writes.store_tables(store, _tables(spark, data_dir), table, until=f"load-{run}")
+    return writes.apply_load(store, t, kind, run)
 
 
-def load_performers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_job(spark, data_dir, "performer")
+def load_performers(spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly") -> DataFrame:
+    return _load_job(spark, data_dir, "performer", store, run)
 
 
-def load_performances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_job(spark, data_dir, "performance")
+def load_performances(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly"
+) -> DataFrame:
+    return _load_job(spark, data_dir, "performance", store, run)
 
 
-def load_event_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_job(spark, data_dir, "event_seller")
+def load_event_sellers(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly"
+) -> DataFrame:
+    return _load_job(spark, data_dir, "event_seller", store, run)
 
 
-def load_write_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _store(spark, "load_write_requests")
-    writes.register_base(store, data_dir, "performer", "performance", "event_seller")
-    t = writes.store_tables(store, _tables(spark, data_dir), "performer", "performance", "event_seller")
-    return writes.apply_write_requests(store, t, run="nightly")
+def load_write_requests(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly"
+) -> DataFrame:
+    store = store or _store(spark, "load_write_requests")
+    tables = [writes.target_table(kind) for kind in writes.LOAD_KINDS]
+    writes.register_base(store, data_dir, *tables)
+    t = writes.store_tables(store, _tables(spark, data_dir), *tables, until=f"load-{run}")
+    return writes.apply_write_requests(store, t, run)
 
 
 def load_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +121,10 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.assign_ids(_tables(spark, data_dir))
 
 
-def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_rows(spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "append") -> DataFrame:
     """Load performer requests, append the accepted rows and return the performer table as written."""
-    store = _store(spark, "append_rows")
-    writes.register_base(store, data_dir, "performer")
-    t = writes.store_tables(store, _tables(spark, data_dir), "performer")
-    writes.apply_load(store, t, "performer", run="append")
+    store = store or _store(spark, "append_rows")
+    load_performers(spark, data_dir, store, run)
     return store.read("performer", schemas.PERFORMER)
 
 
@@ -157,19 +163,19 @@ def seller_injury_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.seller_injury_share(_tables(spark, data_dir))
 
 
-def enrich_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_performers(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     frame = performers.performer_singer_musician_count(_tables(spark, data_dir))
-    return writes.publish(_store(spark, "enrich_performers"), frame, "performer_enriched")
+    return writes.publish(store or _store(spark, "enrich_performers"), frame, "performer_enriched")
 
 
-def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_events(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     frame = events.enrich_events(_tables(spark, data_dir))
-    return writes.publish(_store(spark, "enrich_events"), frame, "live_event_enriched")
+    return writes.publish(store or _store(spark, "enrich_events"), frame, "live_event_enriched")
 
 
-def enrich_ticket_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_ticket_sellers(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     frame = incidents.seller_injury_share(_tables(spark, data_dir))
-    return writes.publish(_store(spark, "enrich_ticket_sellers"), frame, "ticket_seller_enriched")
+    return writes.publish(store or _store(spark, "enrich_ticket_sellers"), frame, "ticket_seller_enriched")
 
 
 def incident_ticket_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,9 +193,9 @@ def patron_age(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dedupe_ticket_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_ticket_feed(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     frame = tickets.distinct_tickets(_tables(spark, data_dir).ticket)
-    return writes.publish(_store(spark, "dedupe_ticket_feed"), frame, "ticket_clean")
+    return writes.publish(store or _store(spark, "dedupe_ticket_feed"), frame, "ticket_clean")
 
 
 # Rules, verdicts and gates
@@ -217,42 +223,103 @@ def rule_seller_sold_to_minor(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_seller_sold_to_minor(_tables(spark, data_dir), AS_OF)
 
 
-def audit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_rules(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     frame = rules.audit_rules(_tables(spark, data_dir), AS_OF)
-    return writes.publish(_store(spark, "audit_rules"), frame, "rule_verdicts")
+    return writes.publish(store or _store(spark, "audit_rules"), frame, "rule_verdicts")
 
 
-def audit_rules_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_rules_all(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     frame = rules.audit_rules(_tables(spark, data_dir), AS_OF, rules=rules.ALL_RULES)
-    return writes.publish(_store(spark, "audit_rules_all"), frame, "rule_verdicts")
+    return writes.publish(store or _store(spark, "audit_rules_all"), frame, "rule_verdicts")
 
 
-def _order_batch(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame]:
-    """Orders placed since ``BATCH_START`` are the batch; earlier orders are the existing table."""
+def _gate_orders(
+    spark: SparkSession, data_dir: str, scope: str, store: TableStore, run: str, since: dt.datetime, as_of: dt.date
+) -> DataFrame:
+    """Orders placed from ``since`` on are the batch. Earlier ones are the order table a new store starts from."""
     t = _tables(spark, data_dir)
-    since = F.col("ordered_at") >= F.lit(BATCH_START)
-    return t.with_table("ticket_order", t.ticket_order.where(~since)), t.ticket_order.where(since)
+    new = F.coalesce(F.col("ordered_at") >= F.lit(since), F.lit(False))
+    if not store.has_part("ticket_order", "base"):
+        store.write(t.ticket_order.where(~new), "ticket_order", "base")
+    existing = writes.store_tables(store, t, "ticket_order", until=f"batch-{run}")
+    return writes.gate_order_batch(store, existing, t.ticket_order.where(new), as_of, run, scope)
 
 
-def enforce_order_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, batch = _order_batch(spark, data_dir)
-    return writes.gate_order_batch(_store(spark, "enforce_order_rules"), t, batch, AS_OF, run="nightly", scope="row")
+def enforce_order_rules(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly",
+    since: dt.datetime = BATCH_START, as_of: dt.date = AS_OF,
+) -> DataFrame:
+    return _gate_orders(spark, data_dir, "row", store or _store(spark, "enforce_order_rules"), run, since, as_of)
 
 
-def enforce_order_rules_global(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, batch = _order_batch(spark, data_dir)
-    return writes.gate_order_batch(
-        _store(spark, "enforce_order_rules_global"), t, batch, AS_OF, run="nightly", scope="table"
-    )
+def enforce_order_rules_global(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly",
+    since: dt.datetime = BATCH_START, as_of: dt.date = AS_OF,
+) -> DataFrame:
+    return _gate_orders(
+        spark, data_dir, "table", store or _store(spark, "enforce_order_rules_global"), run, since, as_of)
 
 
-def enforce_performance_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _store(spark, "enforce_performance_rules")
+def enforce_performance_rules(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    store = store or _store(spark, "enforce_performance_rules")
     writes.register_base(store, data_dir, "performance")
-    t = writes.store_tables(store, _tables(spark, data_dir), "performance")
+    t = writes.store_tables(store, _tables(spark, data_dir), "performance", until="load-nightly")
     return writes.gate_performance_load(store, t, run="nightly")
 
 
+def enforce_performance_rules_global(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly"
+) -> DataFrame:
+    """Append the loaded performances only if no performance, old or new, breaks the security rule."""
+    store = store or _store(spark, "enforce_performance_rules_global")
+    writes.register_base(store, data_dir, "performance")
+    t = writes.store_tables(store, _tables(spark, data_dir), "performance", until=f"load-{run}")
+    _, loaded = writes.stage_and_read(store, loads.load_performances(t), "performance_load_outcome", run)
+    batch = loaded.where(F.col("status") == loads.ACCEPTED).drop("status", "reason")
+    after = t.with_table("performance", t.performance.unionByName(batch.select(*schemas.PERFORMANCE.names)))
+    return writes.gate_table(store, "performance", batch, ["request_id", "performance_id"], "musician_security",
+                             rules.rule_musician_security(after), f"load-{run}")
+
+
+def _gate_new_rows(
+    spark: SparkSession, data_dir: str, table: str, key: str, rule: str, violations, first_new_id: int | None,
+    store: TableStore, run: str,
+) -> DataFrame:
+    """Rows of ``table`` with ids from ``first_new_id`` on, by default the last tenth of the ids, are the batch."""
+    t = _tables(spark, data_dir)
+    if first_new_id is None:
+        first_new_id = (t[table].agg(F.max(key)).first()[0] or 0) * 9 // 10 + 1
+    new = F.coalesce(F.col(key) >= first_new_id, F.lit(False))
+    if not store.has_part(table, "base"):
+        store.write(t[table].where(~new), table, "base")
+    batch = t[table].where(new)
+    existing = store.read(table, schemas.TABLES[table], until=f"batch-{run}")
+    after = t.with_table(table, existing.unionByName(batch))
+    return writes.gate_table(store, table, batch, [key], rule, violations(after), f"batch-{run}")
+
+
+def enforce_ticket_seller_rules_global(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly",
+    first_new_id: int | None = None, as_of: dt.date = AS_OF,
+) -> DataFrame:
+    """Append new ticket sellers only if no seller, old or new, sold to a minor."""
+    return _gate_new_rows(
+        spark, data_dir, "ticket_seller", "ticket_seller_id", "seller_sold_to_minor",
+        lambda t: rules.rule_seller_sold_to_minor(t, as_of), first_new_id,
+        store or _store(spark, "enforce_ticket_seller_rules_global"), run)
+
+
+def enforce_event_rules_global(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly",
+    first_new_id: int | None = None, limit: int = rules.ATTENDANCE_LIMIT,
+) -> DataFrame:
+    """Append new events only if no event name, old and new events pooled, is over the attendance limit."""
+    return _gate_new_rows(
+        spark, data_dir, "live_event", "event_id", "attendance_threshold",
+        lambda t: rules.rule_attendance_threshold(t, limit), first_new_id,
+        store or _store(spark, "enforce_event_rules_global"), run)
+
+
 def security_staffing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.security_staffing_gaps(_tables(spark, data_dir))
 
@@ -312,7 +379,7 @@ REPORTS = (
 )
 
 
-def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_reports(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write the six reports as tables in one commit and return each one's row count."""
     t = _tables(spark, data_dir)
     frames = {
@@ -323,7 +390,7 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         "incident_type_vip_counts": incidents.incident_type_vip_counts(t),
         "incident_type_dense_rank": incidents.incident_type_dense_rank(t),
     }
-    written = writes.publish_all(_store(spark, "publish_reports"), frames)
+    written = writes.publish_all(store or _store(spark, "publish_reports"), frames)
     counts = [
         written[name].agg(F.count(F.lit(1)).alias("num_rows")).select(F.lit(name).alias("report_name"), "num_rows")
         for name in REPORTS

@@ -2,9 +2,10 @@
 
 Spark's Parquet writer has no atomic multi-table commit, and a job stopped
 half-way leaves files behind. Every write here goes to a fresh folder; it
-becomes part of a table only when a commit row naming it is appended to the
-store's commit log, a small Parquet table of its own. One commit may cover
-several tables, so a set of tables changes together or not at all.
+becomes part of a table only when a commit names it. One commit may cover
+several tables, so a set of tables changes together or not at all. Commits are
+numbered in order, whatever the clocks say, and each holds the whole state of
+the store, so only the newest is read.
 
 A table is a set of named parts; the newest committed write of each part wins.
 Re-running a step that writes the same part therefore replaces, never
@@ -15,20 +16,19 @@ read.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 COMMIT_SCHEMA = StructType(
     [
         StructField("table_name", StringType(), False),
         StructField("part", StringType(), False),
         StructField("path", StringType(), False),
-        StructField("committed_at", TimestampType(), False),
+        StructField("place", LongType(), False),
     ]
 )
 
@@ -48,6 +48,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._log = f"{self.root}/_commits"
         self._latest: dict[tuple[str, str], str] | None = None
+        self._number = 0
 
     def stage(self, frame: DataFrame, table: str, part: str = "main") -> Staged:
         """Write ``frame`` to a fresh folder; it is invisible until committed."""
@@ -59,55 +60,59 @@ class TableStore:
         """Make staged writes visible, all in one commit row set."""
         if not staged:
             return
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(s.table, s.part, s.path, now) for s in staged]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
-        if self._latest is not None:
-            for s in staged:
-                self._latest[(s.table, s.part)] = s.path
+        state = dict(self._state())
+        state.update({(s.table, s.part): s.path for s in staged})
+        rows = [(table, part, path, place) for place, ((table, part), path) in enumerate(state.items())]
+        number = self._number + 1
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.parquet(f"{self._log}/{number:012d}")
+        self._latest, self._number = state, number
 
     def write(self, frame: DataFrame, table: str, part: str = "main") -> None:
         self.commit(self.stage(frame, table, part))
 
-    def _commits(self) -> list[tuple[str, str, str]]:
-        if self._latest is None:
-            self._latest = self._read_log()
-        return [(table, part, path) for (table, part), path in self._latest.items()]
-
-    def _read_log(self) -> dict[tuple[str, str], str]:
-        """Newest committed folder of every (table, part).
+    def _state(self) -> dict[tuple[str, str], str]:
+        """Committed folder of every (table, part), in the order in which the parts first came.
 
-        The log is read once per store object, which then adds its own commits;
+        The newest commit is read once per store object, which then adds its own;
         a store object assumes it is the only writer of its root while it is
-        used, as one job run or one streaming query is.
+        used, as one job run or one streaming query is. A second writer that
+        takes the same number fails instead of hiding a commit.
         """
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return {}
-            raise
-        # The log holds one row per committed part, not per data row; it is read whole.
-        rows = log.orderBy("committed_at", "path").collect()
-        latest: dict[tuple[str, str], str] = {}
-        for row in rows:
-            latest[(row.table_name, row.part)] = row.path
-        return latest
+        if self._latest is None:
+            self._number = self._newest()
+            rows = [] if self._number == 0 else self.spark.read.schema(COMMIT_SCHEMA).parquet(
+                f"{self._log}/{self._number:012d}").orderBy("place").collect()
+            self._latest = {(row.table_name, row.part): row.path for row in rows}
+        return self._latest
+
+    def _newest(self) -> int:
+        """Number of the newest finished commit, 0 without one."""
+        log = self.spark._jvm.org.apache.hadoop.fs.Path(self._log)
+        files = log.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(log):
+            return 0
+        done = files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._log}/*/_SUCCESS"))
+        return max((int(status.getPath().getParent().getName()) for status in done), default=0)
 
     def parts(self, table: str) -> dict[str, str]:
         """Committed part name → folder of ``table``."""
-        return {part: path for name, part, path in self._commits() if name == table}
+        return {part: path for (name, part), path in self._state().items() if name == table}
 
     def has_part(self, table: str, part: str) -> bool:
         return part in self.parts(table)
 
-    def read(self, table: str, schema: StructType, before: str | None = None) -> DataFrame:
+    def read(self, table: str, schema: StructType, before: str | None = None, until: str | None = None) -> DataFrame:
         """The committed rows of ``table``; an empty frame if nothing is committed.
 
         With ``before``, only parts whose name sorts before it are read, which
-        lets a replayed step see the table as it was before its first try.
+        lets a replayed step see the table as it was before its first try. With
+        ``until``, only parts that first came before that one are read: a run
+        that is repeated under its name sees what it saw the first time.
         """
         parts = self.parts(table)
+        if until in parts:
+            names = list(parts)
+            parts = {name: parts[name] for name in names[:names.index(until)]}
         paths = sorted(path for part, path in parts.items() if before is None or part < before)
         if not paths:
             return self.spark.createDataFrame([], schema)

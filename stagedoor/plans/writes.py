@@ -36,10 +36,10 @@ def register_base(store: TableStore, folder: str, *names: str) -> None:
     store.commit(*[Staged(name, "base", table_path(folder, name)) for name in names if not store.has_part(name, "base")])
 
 
-def store_tables(store: TableStore, t: Tables, *names: str) -> Tables:
-    """``t`` with ``names`` read from the store as committed."""
+def store_tables(store: TableStore, t: Tables, *names: str, until: str | None = None) -> Tables:
+    """``t`` with ``names`` read from the store as committed before the part ``until`` first came."""
     for name in names:
-        t = t.with_table(name, store.read(name, schemas.TABLES[name]))
+        t = t.with_table(name, store.read(name, schemas.TABLES[name], until=until))
     return t
 
 
@@ -189,6 +189,23 @@ def gate_order_batch(
     return written
 
 
+def gate_table(
+    store: TableStore, table: str, batch: DataFrame, key: list[str], rule: str, violations: DataFrame, part: str
+) -> DataFrame:
+    """Append ``batch`` to ``table`` as ``part`` only if ``violations`` is empty; the verdict of each row by ``key``.
+
+    ``violations`` are those of the table with the batch in it. A rejected batch writes nothing.
+    """
+    rejected = not violations.isEmpty()
+    if not rejected:
+        store.write(batch.select(*schemas.TABLES[table].names), table, part)
+    return batch.select(
+        *key,
+        F.lit("rejected" if rejected else "accepted").alias("status"),
+        F.lit(rule if rejected else None).cast("string").alias("reason"),
+    )
+
+
 def gate_performance_load(store: TableStore, t: Tables, run: str) -> DataFrame:
     """Load performance requests, gate the accepted ones on the security rule, append those that pass."""
     loaded = loads.load_performances(t)

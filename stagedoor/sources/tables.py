@@ -16,12 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from stagedoor import schemas
 
 
+def path_exists(path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that Spark reads it from."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return os.path.exists(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` in ``folder``: ``name.parquet`` if present, else ``name``."""
     single = f"{folder.rstrip('/')}/{name}.parquet"
-    if "://" in folder or os.path.exists(single):
-        return single
-    return f"{folder.rstrip('/')}/{name}"
+    return single if path_exists(single) else f"{folder.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

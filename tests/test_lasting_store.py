@@ -1,0 +1,90 @@
+"""Jobs on a store that lasts from one run to the next."""
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from stagedoor import schemas
+from stagedoor.operators import rules
+from stagedoor.operators.performers import performer_totals
+from stagedoor.plans import jobs
+from stagedoor.plans.store import TableStore
+from stagedoor.session import fresh_folder
+from stagedoor.sources.tables import Tables
+
+
+@pytest.fixture
+def data_dir(data_root):
+    return f"{data_root}/sf0.001"
+
+
+def rows(frame):
+    return sorted(map(tuple, frame.collect()), key=repr)
+
+
+def test_a_repeated_load_gives_the_same_ids_and_a_later_one_keeps_its_rows(spark, data_dir):
+    store = TableStore(spark, fresh_folder(spark, "lasting"))
+    first = rows(jobs.load_write_requests(spark, data_dir, store, run="monday"))
+    size = store.read("performer", schemas.PERFORMER).count()
+    reopened = TableStore(spark, store.root)
+    assert rows(jobs.load_write_requests(spark, data_dir, reopened, run="monday")) == first
+    assert reopened.read("performer", schemas.PERFORMER).count() == size
+    jobs.load_performers(spark, data_dir, reopened, run="tuesday")
+    table = reopened.read("performer", schemas.PERFORMER)
+    assert table.count() > size
+    assert table.groupBy("performer_id").count().filter("count > 1").isEmpty()
+    assert rows(jobs.load_write_requests(spark, data_dir, reopened, run="monday")) == first
+
+
+def test_publishing_again_replaces_the_first_version(spark, data_dir):
+    store = TableStore(spark, fresh_folder(spark, "lasting"))
+    written = jobs.enrich_performers(spark, data_dir, store)
+    jobs.enrich_performers(spark, data_dir, store)
+    assert store.read("performer_enriched", written.schema).count() == written.count()
+    assert len(store.parts("performer_enriched")) == 1
+
+
+def test_the_order_gate_keeps_the_existing_orders(spark, data_dir):
+    store = TableStore(spark, fresh_folder(spark, "lasting"))
+    verdict = jobs.enforce_order_rules(spark, data_dir, store)
+    every = spark.read.parquet(f"{data_dir}/ticket_order.parquet").count()
+    rejected = verdict.filter("status = 'rejected'").count()
+    assert 0 < rejected < verdict.count()
+    assert store.read("ticket_order", schemas.TICKET_ORDER).count() == every - rejected
+
+
+def test_table_gates_write_a_batch_only_if_no_row_breaks_the_rule(spark, data_dir):
+    sellers = spark.read.parquet(f"{data_dir}/ticket_seller.parquet")
+    for as_of, status in ((jobs.AS_OF, "rejected"), (dt.date(2200, 1, 1), "accepted")):
+        store = TableStore(spark, fresh_folder(spark, "lasting"))
+        verdict = jobs.enforce_ticket_seller_rules_global(spark, data_dir, store, as_of=as_of)
+        assert {r.status for r in verdict.collect()} == {status}
+        kept = store.read("ticket_seller", schemas.TICKET_SELLER).count()
+        assert kept == sellers.count() - (verdict.count() if status == "rejected" else 0)
+    for limit, status in ((0, "rejected"), (10 ** 9, "accepted")):
+        store = TableStore(spark, fresh_folder(spark, "lasting"))
+        verdict = jobs.enforce_event_rules_global(spark, data_dir, store, limit=limit)
+        assert {r.status for r in verdict.collect()} == {status}
+
+
+def test_the_newest_commit_wins_whatever_the_clock_says(spark, monkeypatch):
+    store = TableStore(spark, fresh_folder(spark, "lasting"))
+    store.write(spark.range(1), "totals")
+    monkeypatch.setattr("time.time", lambda: 0.0)
+    TableStore(spark, store.root).write(spark.range(2), "totals")
+    assert TableStore(spark, store.root).read("totals", spark.range(0).schema).count() == 2
+
+
+def test_the_vip_age_rule_reads_the_orders_once(spark, data_dir):
+    frame = rules.rule_vip_min_age(Tables.from_folder(spark, data_dir), jobs.AS_OF)
+    assert frame._jdf.queryExecution().optimizedPlan().collectLeaves().toString().count("order_id") == 1
+
+
+def test_one_hot_event_counts_every_performance(spark):
+    performances = spark.range(1000).select(
+        F.col("id").alias("performance_id"), F.lit(1).cast("long").alias("event_id"),
+        (F.col("id") % 2).alias("performer_id"))
+    t = Tables(spark, frames={"performance": performances, "live_event": spark.range(1, 2).toDF("event_id")})
+    totals = performer_totals(t, spark.createDataFrame([(1, 3)], "event_id long, num_tickets long"))
+    assert rows(totals) == [(0, 500, 1500), (1, 500, 1500)]
