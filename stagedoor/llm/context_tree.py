@@ -197,7 +197,7 @@ def _weighted(counts: np.ndarray, parent: np.ndarray, level: np.ndarray) -> np.n
     return logs.astype(np.float32)
 
 
-def fit_context_tree(counts: DataFrame, max_contexts: int = 65_536) -> ContextTree:
+def fit_context_tree(counts: DataFrame, max_contexts: int = 32_768) -> ContextTree:
     """The tree of ``corpus_counts``: contexts of each length that hold ``1 / max_contexts`` of all bytes."""
     sequences = counts.filter(F.col("kind") == _SEQUENCE)
     total = sequences.agg(F.sum("n")).first()[0] or 0
@@ -216,7 +216,7 @@ def fit_context_tree(counts: DataFrame, max_contexts: int = 65_536) -> ContextTr
     return build_tree(contexts)
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, tree: ContextTree, common_words: int = 262_144) -> DataFrame:
+def score_texts(docs: DataFrame, counts: DataFrame, tree: ContextTree, common_words: int = 2_000_000) -> DataFrame:
     """Score every whole text by the tree and by add-one unigrams of the counted words.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
@@ -225,14 +225,14 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: ContextTree, common_wo
     empty, which is its end alone. Repeated rows are each scored, an empty table
     gives no rows, and an empty corpus predicts every bit at one half.
 
-    The ``common_words`` most frequent words are looked up in the task; the
-    counts of all others are joined.
+    Words that make up at least ``1 / common_words`` of the corpus, which are at
+    most so many, are looked up in the task; the counts of all others are joined.
     """
     spark = docs.sparkSession
     words = counts.filter(F.col("kind") == _WORD).select("key", "n")
     corpus = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     tokens, unit = corpus["tokens"], math.log10(corpus["tokens"] + corpus["distinct"] + 1)
-    top = words.orderBy(F.desc("n"), "key").limit(common_words).toPandas()
+    top = words.filter(F.col("n") * common_words >= tokens).toPandas()
     shared = spark.sparkContext.broadcast((tree, top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
