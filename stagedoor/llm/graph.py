@@ -20,8 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = written(edges.filter("src != dst").select(
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct(), "edges")
-    state = _state(edges)
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select("low", "high")).toDF("node", "near")
         least = written(both.groupBy("node").agg(F.min("near").alias("least")).select(
             "node", F.least("node", "least").alias("least")), "least")
@@ -33,13 +32,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("least").alias("low"))
         edges = written(small.distinct(), "small-stars")
-        before, state = state, _state(edges)
-        if state == before:
-            break
     nodes = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return nodes.union(edges.select("low", "low").distinct())
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Tells two edge tables apart without keeping either."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either the smallest of its component or linked to that one alone."""
+    end = lambda node, up: F.struct(F.col(node).alias("node"), F.lit(up).alias("up"), F.lit(1 - up).alias("down"))
+    ends = edges.select(F.explode(F.array(end("high", 1), end("low", 0))).alias("end")).select("end.*")
+    roles = ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles"))
+    return (roles.agg(F.max("roles")).first()[0] or 0) <= 1
