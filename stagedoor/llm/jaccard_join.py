@@ -258,7 +258,9 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, recall: float =
     found = written(_similar_rows(rows, similarity, recall, block_chars, block_rows), "similar")
     ids = rows.select(F.col("row_number").alias("row"), "doc_id").join(found, "row", "left").select(
         "row", "doc_id", F.coalesce("class", "row").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    first = ids.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first"))
+    # Written, so that the join reads both sides as they are and a very large class can be split over tasks.
+    first = written(ids.groupBy("class").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")), "class-firsts")
     return rows.join(ids.join(first, "class").select(
         F.col("row").alias("row_number"), F.col("first.doc_id").alias("class_id"), "n_links",
         (F.col("row") == F.col("first.row")).alias("is_first")), "row_number")
