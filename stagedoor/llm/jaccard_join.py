@@ -37,6 +37,12 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]]
+
+
 def word_runs(text: str, known: dict[str, int] | None = None) -> np.ndarray:
     """Sorted distinct hashes of the lower-cased text's runs of five words; a shorter text is one run."""
     known = {} if known is None else known
@@ -49,7 +55,7 @@ def word_runs(text: str, known: dict[str, int] | None = None) -> np.ndarray:
     runs = np.zeros(max(1, len(h) - WIDTH + 1), np.uint64)
     for i in range(min(WIDTH, len(h))):
         runs = _mixed(runs + h[i:i + len(runs)])
-    return np.unique(runs)
+    return _distinct(runs)
 
 
 def runs_needed(similarity: float, depth: int, recall: float) -> int:
@@ -66,13 +72,15 @@ def path_ends(members: np.ndarray, similarity: float, depth: int, runs: int) ->
     bar = np.uint64(min(2 ** 64 - 1, int(2 ** 64 / (similarity * len(members)))))
     paths = _mixed(np.arange(1, runs + 1, dtype=np.uint64) * _MIX)
     for _ in range(depth):
-        parts = []
-        # Long texts take the paths in blocks, which bounds the memory of the table of hashes.
-        for some in np.array_split(paths, max(1, len(paths) * len(members) // 4_000_000)):
-            steps = _mixed(some[:, None] ^ members[None, :])
+        parts = [paths[:0]]
+        # Paths are taken in blocks, whose table of hashes fits the processor's cache.
+        block = max(1, 65_536 // len(members))
+        for at in range(0, len(paths), block):
+            # Members are well-spread hashes already, so an odd factor of each path's own selects among them.
+            steps = (paths[at:at + block, None] | np.uint64(1)) * members
             parts.append(steps[steps <= bar])
         paths = _mixed(np.concatenate(parts) + np.uint64(1))
-    return np.unique(paths)
+    return _distinct(paths)
 
 
 def sketch(members: np.ndarray) -> bytes:
