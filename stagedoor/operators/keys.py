@@ -37,14 +37,19 @@ def keyed(dim: DataFrame, key_parts: list[Column], id_col: str) -> DataFrame:
     )
 
 
+def spread_left_join(rows: DataFrame, keys: DataFrame, on: list[str], spread_by: str) -> DataFrame:
+    """Left join whose rows of one key are dealt to ``SALTS`` tasks by ``spread_by``; ``keys`` is repeated that often."""
+    salts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint")))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS))).join(
+        keys.withColumn("_salt", salts), ["_salt", *on], "left").drop("_salt")
+
+
 def attach_key(requests: DataFrame, key_parts: list[Column], keys: DataFrame, prefix: str) -> DataFrame:
     """Add ``{prefix}_status`` and ``{prefix}_id`` to every request row, which has a ``request_id``."""
     names = [f"_k{i}" for i in range(len(key_parts))]
-    with_keys = requests.select("*", F.pmod(F.xxhash64("request_id"), F.lit(SALTS)).alias("_salt"),
-                                *[part.alias(name) for part, name in zip(key_parts, names)])
-    salted = keys.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))).alias("_salt"))
+    with_keys = requests.select("*", *[part.alias(name) for part, name in zip(key_parts, names)])
     status = F.when(F.col("_n").isNull(), F.lit(MISSING)).when(F.col("_n") == 1, F.lit(OK)).otherwise(F.lit(AMBIGUOUS))
-    return with_keys.join(salted, ["_salt", *names], "left").select(
+    return spread_left_join(with_keys, keys, names, "request_id").select(
         *requests.columns, status.alias(f"{prefix}_status"), F.when(F.col("_n") == 1, F.col("_id")).alias(f"{prefix}_id")
     )
 

@@ -56,10 +56,30 @@ def first_failure(prefixes: list[str]) -> Column:
     return reason
 
 
-def _number_accepted(
-    resolved: DataFrame, reason: Column, id_name: str, base_id: int, bounds_from: DataFrame
-) -> DataFrame:
-    judged = resolved.withColumn("reason", reason).withColumn(
+def _resolved_performers(t: Tables, req: DataFrame) -> DataFrame:
+    resolved = attach_key(req, [fold("performer_type_name")], performer_type_keys(t), "performer_type")
+    return resolved.withColumn("reason", first_failure(["performer_type"]))
+
+
+def _resolved_performances(t: Tables, req: DataFrame) -> DataFrame:
+    resolved = attach_key(req, [fold("event_name")], event_name_keys(t), "event")
+    resolved = attach_key(resolved, [fold("performer_name")], performer_keys(t), "performer")
+    resolved = attach_key(resolved, [fold("stage_name")], stage_keys(t), "stage")
+    return resolved.withColumn("reason", first_failure(["event", "performer", "stage"]))
+
+
+def _resolved_event_sellers(t: Tables, req: DataFrame) -> DataFrame:
+    resolved = attach_key(
+        req, [fold("ticket_seller_name"), fold("ticket_seller_country")], ticket_seller_keys(t), "ticket_seller"
+    )
+    resolved = attach_key(
+        resolved, [fold("event_name"), F.col("begin_date"), F.col("end_date")], event_date_keys(t), "event"
+    )
+    return resolved.withColumn("reason", first_failure(["ticket_seller", "event"]))
+
+
+def _number_accepted(resolved: DataFrame, id_name: str, base_id: int, bounds_from: DataFrame) -> DataFrame:
+    judged = resolved.withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     )
     numbered = dense_positions(
@@ -71,9 +91,8 @@ def _number_accepted(
 def load_performers(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     """Performer requests → (request_id, status, reason, performer_id, performer_type_id, performer_name)."""
     req = requests_of(t, "performer") if requests is None else requests
-    resolved = attach_key(req, [fold("performer_type_name")], performer_type_keys(t), "performer_type")
     out = _number_accepted(
-        resolved, first_failure(["performer_type"]), "performer_id",
+        _resolved_performers(t, req), "performer_id",
         current_max(t.performer, "performer_id"), req.select("request_id"),
     )
     return out.select(
@@ -86,11 +105,8 @@ def load_performers(t: Tables, requests: DataFrame | None = None) -> DataFrame:
 def load_performances(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     """Performance requests → new performance rows; event, performer and stage are checked in that order."""
     req = requests_of(t, "performance") if requests is None else requests
-    resolved = attach_key(req, [fold("event_name")], event_name_keys(t), "event")
-    resolved = attach_key(resolved, [fold("performer_name")], performer_keys(t), "performer")
-    resolved = attach_key(resolved, [fold("stage_name")], stage_keys(t), "stage")
     out = _number_accepted(
-        resolved, first_failure(["event", "performer", "stage"]), "performance_id",
+        _resolved_performances(t, req), "performance_id",
         current_max(t.performance, "performance_id"), req.select("request_id"),
     )
     accepted = F.col("status") == ACCEPTED
@@ -104,14 +120,8 @@ def load_performances(t: Tables, requests: DataFrame | None = None) -> DataFrame
 def load_event_sellers(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     """Event-seller requests → new event_seller rows; the seller is checked before the event."""
     req = requests_of(t, "event_seller") if requests is None else requests
-    resolved = attach_key(
-        req, [fold("ticket_seller_name"), fold("ticket_seller_country")], ticket_seller_keys(t), "ticket_seller"
-    )
-    resolved = attach_key(
-        resolved, [fold("event_name"), F.col("begin_date"), F.col("end_date")], event_date_keys(t), "event"
-    )
     out = _number_accepted(
-        resolved, first_failure(["ticket_seller", "event"]), "event_seller_id",
+        _resolved_event_sellers(t, req), "event_seller_id",
         current_max(t.event_seller, "event_seller_id"), req.select("request_id"),
     )
     accepted = F.col("status") == ACCEPTED
@@ -148,13 +158,16 @@ def load_write_requests(t: Tables) -> DataFrame:
 
 
 def load_rejection_summary(t: Tables) -> DataFrame:
-    """Rejected requests of the three loads counted by (request_kind, reason)."""
-    outcomes = load_write_requests(t).where(F.col("request_kind").isin(list(LOAD_KINDS)))
-    return (
-        outcomes.where(F.col("status") == REJECTED)
-        .groupBy("request_kind", "reason")
-        .agg(F.count(F.lit(1)).alias("num_requests"))
-    )
+    """Rejected requests of the three loads counted by (request_kind, reason); no ids are given out for it."""
+    resolvers = {"performer": _resolved_performers, "performance": _resolved_performances,
+                 "event_seller": _resolved_event_sellers}
+    reasons = [
+        resolve(t, requests_of(t, kind)).where(F.col("reason").isNotNull())
+        .select(F.lit(kind).alias("request_kind"), "reason")
+        for kind, resolve in resolvers.items()
+    ]
+    return reduce(DataFrame.unionByName, reasons).groupBy("request_kind", "reason").agg(
+        F.count(F.lit(1)).alias("num_requests"))
 
 
 def sample_event_sellers(t: Tables, n: int, seed: int) -> DataFrame:

@@ -30,6 +30,7 @@ from stagedoor.functions.codes import (
 from stagedoor.functions.text import fold
 from stagedoor.functions.time import under_age
 from stagedoor.operators.events import performances_by_type, security_gigs_per_event
+from stagedoor.operators.keys import spread_left_join
 from stagedoor.operators.loads import LOAD_PERFORMANCES_SQL
 from stagedoor.operators.tickets import tickets_per_order_seller
 from stagedoor.sources.tables import Tables
@@ -88,9 +89,9 @@ def rule_musician_security(t: Tables, minimum: int = MIN_SECURITY_GIGS) -> DataF
 
 def rule_musician_security_by_event(t: Tables, minimum: int = MIN_SECURITY_GIGS) -> DataFrame:
     """Musician performances whose own event has fewer than ``minimum`` security gigs, zero included."""
+    performances = musician_performances(t).where(F.col("event_id").isNotNull())
     return (
-        musician_performances(t).where(F.col("event_id").isNotNull())
-        .join(security_gigs_per_event(t), "event_id", "left")
+        spread_left_join(performances, security_gigs_per_event(t), ["event_id"], "performance_id")
         .select("performance_id", "event_id", F.coalesce("num_security", F.lit(0)).cast("bigint").alias("num_security"))
         .where(F.col("num_security") < minimum)
     )
