@@ -3,7 +3,7 @@
 import pytest
 
 from golden import AS_OF, golden_tables
-from stagedoor.operators import events, incidents, keys, loads, performers, rules
+from stagedoor.operators import events, incidents, integrity, keys, loads, performers, rules, sellers
 
 
 @pytest.fixture(scope="module")
@@ -150,3 +150,37 @@ def test_order_gates_row_and_table_scope(spark, t):
     verdict, rejected = rules.gate_orders_globally(combined, batch, AS_OF)
     assert rejected
     assert {r.status for r in verdict.collect()} == {"rejected"}
+
+
+def test_event_scorecard(t):
+    got = sorted(tuple(r) for r in events.event_scorecard(t).collect())
+    assert got == [
+        (1, "Spring", 3, 3, 6, 1, 1, True), (2, "Spring", 2, 1, 7, 1, 120, True),
+        (3, "Fall", 2, 1, 0, 0, None, True), (4, "Winter", 0, 0, 0, 1, -1380, False),
+    ]
+
+
+def test_security_staffing_gaps_list_events_with_musicians(t):
+    assert sorted(tuple(r) for r in events.security_staffing_gaps(t).collect()) == [(2, 1, 7, 0), (4, 1, 0, 7)]
+
+
+def test_seller_compliance_counts_a_minors_tickets_at_each_seller(t):
+    got = sorted(tuple(r) for r in sellers.seller_compliance_report(t, AS_OF).collect())
+    assert got == [
+        (1, "TixCo", 2, 5, 1, True, pytest.approx(2 / 3)), (2, "TixCo", 1, 2, 1, True, None),
+        (3, "Gate", 0, 0, 0, False, None),
+    ]
+
+
+def test_performer_profile_ranks_only_performers_with_tickets(t):
+    got = pairs(performers.performer_profile(t), "performer_id", "num_singer_musician", "num_of_event",
+                "num_of_ticket", "performer_ticket_rank")
+    assert got == [(1, 1, 1, 2, 4), (2, 2, 2, 6, 2), (3, 0, 4, 7, 1), (4, 0, 2, 6, 2), (5, 1, 1, 0, None),
+                   (6, 0, 0, 0, None)]
+
+
+def test_key_integrity_finds_a_repeated_ticket_and_an_order_without_its_patron(t):
+    found = [tuple(r) for r in integrity.key_integrity_report(t.with_table("patron", t.patron.where("cust_id != 4"))).collect()]
+    assert len(found) == len(integrity.CHECKED_TABLES) + len(integrity.REFERENCES)
+    assert sorted(r for r in found if r[3]) == [
+        ("duplicate_key", "ticket", "ticket_id", 1), ("orphan_reference", "ticket_order", "cust_id", 1)]
