@@ -83,8 +83,9 @@ def filter_urls(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFr
     # Every linked address has its say, whether or not a page of it was read.
     said = linked.select(F.explode(F.array("url", "target")).alias("url")).select(
         F.xxhash64("url").alias("node"), matching_rule(host_of(url), path_of(url), rules)["verdict"].alias("said"))
-    verdicts = (said.filter("said IS NOT NULL").distinct().join(groups, "node").groupBy("component")
-                .agg(F.min("said").alias("inherited")))
+    # Written, so that the join reads both sides as they are and a very large component can be split over tasks.
+    verdicts = written(said.filter("said IS NOT NULL").distinct().join(groups, "node").groupBy("component")
+                       .agg(F.min("said").alias("inherited")), "component-verdicts")
     inherited = written(groups.join(verdicts, "component").select("node", "inherited"), "inherited")
     judged = ruled.withColumn("node", F.xxhash64("url")).join(inherited, "node", "left")
     return judged.select("page_id", "host", "path", F.col("own.rule").alias("rule"),
