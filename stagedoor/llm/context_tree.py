@@ -5,10 +5,11 @@ it by Krichevsky-Trofimov estimates of all context lengths at once, mixed by
 how well each length explained the training text. The score of a text is its
 log10 probability, which is its code length with the sign turned.
 
-The corpus is read once for counts of byte sequences and words. Contexts that
-hold at least ``1 / max_contexts`` of all bytes become nodes of the tree, so
-the tree has a fixed largest size whatever the corpus; the others of a node
-share one child. Words are scored beside it by add-one unigram counts.
+Every context of the corpus is a node of the tree. The tree is a table that
+grows with the corpus: one grouped aggregation a depth weights it from the
+longest contexts up, one join a depth mixes the estimates back down. Texts are
+scored in chunks, each of which is sent the predictions of the distinct
+sequences it holds. Words are scored beside it by add-one unigram counts.
 """
 
 from __future__ import annotations
@@ -16,13 +17,12 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagedoor.llm.frames import slices, written
@@ -30,6 +30,8 @@ from stagedoor.llm.frames import slices, written
 DEPTH = 5
 # Distinct sequences or words a task holds before it passes its counts on.
 HELD = 2_000_000
+# Bytes of text that share one list of predictions.
+CHUNK_BYTES = 32_000_000
 END_WORD = b"\n"
 
 COUNTS_SCHEMA = "kind tinyint, key long, n long"
@@ -48,6 +50,17 @@ def _streams(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray
     return texts, joined, starts
 
 
+def _sequences(stream: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the texts with the ``DEPTH`` before it, nearest lowest, as one number; and the text it is in."""
+    keys = np.zeros(len(stream) - DEPTH, np.int64)
+    for back in range(DEPTH + 1):
+        keys |= stream[DEPTH - back:len(stream) - back].astype(np.int64) << (8 * back)
+    own = np.ones(len(stream), bool)
+    own[(starts[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
+    sizes = np.diff(np.append(starts, len(stream) + DEPTH)) - DEPTH
+    return keys[own[DEPTH:]], np.repeat(np.arange(len(starts)), sizes)
+
+
 def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held])
     order = np.argsort(keys)
@@ -76,12 +89,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
             for text in texts:
                 words.update(text.split())
             words[END_WORD] += len(texts)
-            keys = np.zeros(len(stream) - DEPTH, np.int64)
-            for back in range(DEPTH + 1):
-                keys |= stream[DEPTH - back:len(stream) - back].astype(np.int64) << (8 * back)
-            own = np.ones(len(stream), bool)
-            own[(starts[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
-            held.append(np.unique(keys[own[DEPTH:]], return_counts=True))
+            held.append(np.unique(_sequences(stream, starts)[0], return_counts=True))
             if sum(len(k) for k, _ in held) > HELD:
                 held = [_merged(held)]
                 if len(held[0][0]) > HELD // 2:
@@ -97,127 +105,99 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, COUNTS_SCHEMA).groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
+def _log_gamma(x: Column) -> Column:
     """Natural logarithm of the gamma function for x > 0, by Stirling's series eight steps up."""
-    shift = np.ones_like(x)
-    for i in range(8):
-        shift *= np.where(x < 1e6, x + i, 1.0)
-    y = np.where(x < 1e6, x + 8, x)
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - np.log(shift)
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """``child[node, byte]`` leads from a context to the one a byte longer; ``log10p[node, byte]`` predicts."""
-
-    child: np.ndarray
-    log10p: np.ndarray
-
-    def score(self, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text of ``_streams``, its end included."""
-        node = np.zeros(len(stream) - DEPTH, np.int32)
-        flat = self.child.ravel()
-        for back in range(1, DEPTH + 1):
-            node = flat[node * np.int32(256) + stream[DEPTH - back:len(stream) - back]]
-        found = self.log10p.ravel()[node * np.int32(256) + stream[DEPTH:]].astype(np.float64)
-        sums = np.concatenate([[0.0], np.cumsum(found)])
-        ends = np.append(starts[1:] - DEPTH, len(stream)) - DEPTH
-        return sums[ends] - sums[starts - DEPTH]
-
-
-def build_tree(contexts: list[dict[int, np.ndarray]]) -> ContextTree:
-    """Weight the contexts of each length; ``contexts[d]`` maps d bytes, nearest lowest, to 256 next-byte counts."""
-    counts, parent, level, child = [contexts[0][0]], [0], [0], []
-    at = {(0, 0): 0}
-    for depth in range(1, DEPTH + 1):
-        by_parent: dict[int, list[tuple[int, int]]] = {}
-        for context in sorted(contexts[depth]):
-            by_parent.setdefault(at[depth - 1, context & ((1 << 8 * (depth - 1)) - 1)], []).append(
-                (context >> 8 * (depth - 1), context))
-        for node, kids in by_parent.items():
-            rest = counts[node].astype(np.float64)
-            for byte, context in kids:
-                at[depth, context] = len(counts)
-                child.append((node, byte, len(counts)))
-                counts.append(contexts[depth][context])
-                rest = rest - contexts[depth][context]
-                parent.append(node)
-                level.append(depth)
-            child.append((node, -1, len(counts)))
-            counts.append(rest)
-            parent.append(node)
-            level.append(depth)
-    table = np.repeat(np.arange(len(counts), dtype=np.int32)[:, None], 256, axis=1)
-    for node, _, to in (x for x in child if x[1] < 0):
-        table[node] = to
-    for node, byte, to in (x for x in child if x[1] >= 0):
-        table[node, byte] = to
-    return ContextTree(table, _weighted(np.asarray(counts, np.float64), np.asarray(parent), np.asarray(level)))
-
-
-def _weighted(counts: np.ndarray, parent: np.ndarray, level: np.ndarray) -> np.ndarray:
-    """Log10 probability of each next byte at each node, all shorter contexts mixed in."""
-    n = len(counts)
-    evidence, estimate, empty = np.empty((n, 256)), np.empty((n, 256), np.float32), np.empty((n, 256), bool)
-    for part in (slice(i, i + 1024) for i in range(0, n, 1024)):
-        total = np.concatenate([np.zeros_like(counts[part]), counts[part]], axis=1)
-        for i in range(255, 0, -1):
-            total[:, i] = total[:, 2 * i] + total[:, 2 * i + 1]
-        zeros, ones = total[:, 0::2], total[:, 1::2]
-        seen = zeros + ones
-        evidence[part] = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - math.log(math.pi) - log_gamma(seen + 1)
-        estimate[part], empty[part] = (ones + 0.5) / (seen + 1), seen == 0
-    # From the longest contexts up: half the belief in a node's own estimate, half in its children's.
-    below, own = np.zeros((n, 256)), np.ones((n, 256), np.float32)
-    has_child = np.zeros(n, bool)
-    has_child[parent[1:]] = True
-    for depth in range(level.max(), -1, -1):
-        for node in np.flatnonzero(level == depth):
-            whole = evidence[node]
-            if has_child[node]:
-                whole = np.logaddexp(evidence[node], below[node]) - math.log(2)
-                own[node] = np.exp(evidence[node] - math.log(2) - whole)
-            if node:
-                below[parent[node]] += whole
-    del below, evidence
+    y, shift = x + 8, x
+    for i in range(1, 8):
+        shift = shift * (x + i)
+    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(shift)
+
+
+def _at_depth(node: Column, depth: int) -> Column:
+    """The node that a longer context's ``node`` lies under at ``depth``."""
+    return node.bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+
+
+def _decisions(sequences: DataFrame) -> DataFrame:
+    """The eight decisions of each sequence's last byte: ``node`` is the context over the bits decided so far."""
+    byte = F.col("key").bitwiseAND(F.lit(255))
+    decided = lambda i: F.shiftright(byte.bitwiseOR(F.lit(256)), 8 - i)
+    steps = F.array(*[F.struct(
+        (F.col("key") - byte + decided(i)).alias("node"),
+        F.shiftright(byte, 7 - i).bitwiseAND(F.lit(1)).alias("bit")) for i in range(8)])
+    return sequences.select("key", "n", F.explode(steps).alias("step")).select("key", "n", "step.*")
+
+
+def _weighted(seen: DataFrame, longest: bool) -> DataFrame:
+    """Add to nodes the log evidence of their subtree, ``whole``, and the belief in their ``own`` estimate."""
+    zeros, ones = F.col("zeros"), F.col("ones")
+    seen = seen.withColumn("evidence", _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi)
+                           - _log_gamma(zeros + ones + 1.0))
+    if longest:
+        return seen.select("node", "zeros", "ones", F.col("evidence").alias("whole"), F.lit(1.0).alias("own"))
+    # Half the belief in a node's own estimate, half in its children's.
+    ahead = F.col("below") - F.col("evidence")
+    whole = F.greatest("evidence", "below") + F.log1p(F.exp(-F.abs(ahead))) - math.log(2)
+    return seen.select("node", "zeros", "ones", whole.alias("whole"), (1 / (1 + F.exp(ahead))).alias("own"))
+
+
+def sequence_scores(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``key`` and ``log10p``, the last byte's log10 probability after the others, of each distinct ``wanted`` key.
+
+    ``counts`` are those of ``corpus_counts``. All contexts it holds are used. A
+    decision that a context never saw is left to the shorter ones.
+    """
+    sequences = written(
+        counts.filter(F.col("kind") == _SEQUENCE).select("key", "n", F.lit(False).alias("wanted"))
+        .unionAll(wanted.select("key", F.lit(0).cast("long"), F.lit(True)))
+        .groupBy("key").agg(F.sum("n").alias("n"), F.max("wanted").alias("wanted")), "sequences")
+    ones = F.col("n") * F.col("bit")
+    level = _decisions(sequences).groupBy("node").agg(F.sum(F.col("n") - ones).alias("zeros"), F.sum(ones).alias("ones"))
+    levels = [written(_weighted(level, longest=True), "contexts")]
+    for depth in range(DEPTH - 1, -1, -1):
+        level = levels[-1].groupBy(_at_depth(F.col("node"), depth).alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("whole").alias("below"))
+        levels.append(written(_weighted(level, longest=False), "contexts"))
     # From the root down: what each longer context adds to the mixture.
-    mixed, left = np.zeros((n, 256), np.float32), np.ones((n, 256), np.float32)
-    for node in np.argsort(level, kind="stable"):
-        up = parent[node]
-        if node:
-            estimate[node] = np.where(empty[node], estimate[up], estimate[node])
-            mixed[node], left[node] = mixed[up], left[up]
-        mixed[node] += left[node] * own[node] * estimate[node]
-        left[node] *= 1 - own[node]
-    one = np.clip(mixed, 1e-9, 1 - 1e-7)
-    logs = np.zeros((n, 1), np.float32)
-    for bit in range(8):
-        p = one[:, 1 << bit:2 << bit]
-        logs = np.stack([logs + np.log10(1 - p), logs + np.log10(p)], axis=2).reshape(n, -1)
-    return logs.astype(np.float32)
-
-
-def fit_context_tree(counts: DataFrame, max_contexts: int = 32_768) -> ContextTree:
-    """The tree of ``corpus_counts``: contexts of each length that hold ``1 / max_contexts`` of all bytes."""
-    sequences = counts.filter(F.col("kind") == _SEQUENCE)
-    total = sequences.agg(F.sum("n")).first()[0] or 0
-    depths = sequences.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "key", "n").select(
-        "depth", F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n",
-        F.expr("shiftright(key, 8) & (shiftleft(1L, 8 * depth) - 1)").alias("context"))
-    kept = depths.groupBy("depth", "context").agg(F.sum("n").alias("held")).filter(
-        (F.col("held") * max_contexts >= total) | (F.col("depth") == 0)).select("depth", "context")
-    # At most ``max_contexts`` rows for each depth, so the broadcast has a fixed largest size.
-    rows = depths.join(F.broadcast(kept), ["depth", "context"]).groupBy("depth", "context", "byte").agg(
-        F.sum("n").alias("n"))
-    contexts: list[dict[int, np.ndarray]] = [{} for _ in range(DEPTH + 1)]
-    contexts[0][0] = np.zeros(256)
-    for row in rows.toPandas().itertuples(index=False):
-        contexts[row.depth].setdefault(row.context, np.zeros(256))[row.byte] = row.n
-    return build_tree(contexts)
-
-
-def score_texts(docs: DataFrame, counts: DataFrame, tree: ContextTree, common_words: int = 2_000_000) -> DataFrame:
-    """Score every whole text by the tree and by add-one unigrams of the counted words.
+    mixed = levels.pop().select("node", F.lit(0.0).alias("so_far"), F.lit(1.0).alias("left"), F.lit(0.5).alias("shorter"),
+                                "zeros", "ones", "own")
+    for depth in range(DEPTH + 1):
+        seen = F.col("zeros") + F.col("ones")
+        estimate = F.when(seen > 0, (F.col("ones") + 0.5) / (seen + 1)).otherwise(F.col("shorter"))
+        mixed = mixed.withColumn("estimate", estimate).select(
+            F.col("node").alias("up"), (F.col("so_far") + F.col("left") * F.col("own") * F.col("estimate")).alias("so_far"),
+            (F.col("left") * (1 - F.col("own"))).alias("left"), F.col("estimate").alias("shorter"))
+        if depth < DEPTH:
+            mixed = levels.pop().withColumn("up", _at_depth(F.col("node"), depth)).join(mixed, "up").drop("up", "whole")
+    one = mixed.select(F.col("up").alias("node"), F.col("so_far").alias("one"))
+    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
+    return _decisions(sequences.filter("wanted")).join(one, "node").groupBy("key").agg(
+        F.sum(F.log10(chance)).alias("log10p"))
+
+
+def _tree_scores(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``row`` and ``score`` of texts in chunks, whose ``sequences`` together list what each chunk holds."""
+
+    def look_up(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known.column("key").to_numpy())
+        keys, logs = known.column("key").to_numpy()[order], known.column("log10p").to_numpy()[order]
+        scores = []
+        for batch in slices(chunk.to_batches()):
+            _, stream, starts = _streams(batch)
+            found, text = _sequences(stream, starts)
+            # In order, so that neighbours are looked up together.
+            order = np.argsort(found)
+            scores.append(np.bincount(text[order], logs[np.searchsorted(keys, found[order])], len(starts)))
+        return pa.table({"row": chunk.column("row"), "score": np.concatenate(scores)})
+
+    wanted = written(texts.select("chunk", F.explode("sequences").alias("key")), "chunk-sequences")
+    known = wanted.join(written(sequence_scores(counts, wanted), "sequence-scores"), "key")
+    return texts.select("chunk", "row", "text").groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
+        look_up, "row long, score double")
+
+
+def score_texts(docs: DataFrame, counts: DataFrame, common_words: int = 2_000_000) -> DataFrame:
+    """Score every whole text by the context tree and by add-one unigrams of the counted words.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
     ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (the
@@ -233,13 +213,14 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: ContextTree, common_wo
     corpus = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     tokens, unit = corpus["tokens"], math.log10(corpus["tokens"] + corpus["distinct"] + 1)
     top = words.filter(F.col("n") * common_words >= tokens).toPandas()
-    shared = spark.sparkContext.broadcast((tree, top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
+    shared = spark.sparkContext.broadcast((top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, seen = shared.value
+        keys, seen = shared.value
         logs = dict(zip(keys.tolist(), np.log10(seen + 1.0).tolist(), strict=True))
         known: dict[bytes, float | None] = {}
-        row = TaskContext.get().partitionId() << 40
+        row = chunk = TaskContext.get().partitionId() << 40
+        size, listed = 0, np.empty(0, np.int64)
         for batch in slices(batches):
             if len(known) > 500_000:
                 known.clear()
@@ -256,19 +237,29 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: ContextTree, common_wo
                 sums.append(sum(values))
                 others.append([] if len(values) == len(found) else [
                     _signed(xxhash.xxh64_intdigest(word)) for word in found if known[word] is None])
+            if size > CHUNK_BYTES:
+                chunk, size, listed = row, 0, listed[:0]
+            size += len(stream)
+            # The last text of a batch lists the sequences that are new to the chunk.
+            fresh = np.setdiff1d(_sequences(stream, starts)[0], listed)
+            listed = np.concatenate([listed, fresh])
+            ends = np.zeros(len(texts) + 1, np.int32)
+            ends[-1] = len(fresh)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(texts))), batch.column("doc_id"), pa.array(n_tokens, pa.int64()),
-                 pa.array(n_common, pa.int64()), pa.array(sums, pa.float64()),
-                 pa.array(model.score(stream, starts)), pa.array(others, pa.list_(pa.int64()))],
-                names=["row", "doc_id", "n_tokens", "n_common", "common", "score", "others"])
+                [pa.array(np.arange(row, row + len(texts))), pa.array(np.full(len(texts), chunk)),
+                 batch.column("doc_id"), batch.column("text"), pa.array(n_tokens, pa.int64()),
+                 pa.array(n_common, pa.int64()), pa.array(sums, pa.float64()), pa.array(others, pa.list_(pa.int64())),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(fresh))],
+                names=["row", "chunk", "doc_id", "text", "n_tokens", "n_common", "common", "others", "sequences"])
             row += len(texts)
 
     scored = written(docs.select("doc_id", "text").mapInArrow(
-        score, "row long, doc_id long, n_tokens long, n_common long, common double, score double, "
-               "others array<long>"), "scored")
+        score, "row long, chunk long, doc_id long, text string, n_tokens long, n_common long, common double, "
+               "others array<long>, sequences array<long>"), "scored")
     rare = (scored.select("row", F.explode("others").alias("key")).join(words, "key")
             .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare")))
-    return scored.drop("others").join(rare, "row", "left").select(
+    return scored.drop("others", "sequences", "text", "chunk").join(_tree_scores(scored, counts), "row").join(
+        rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("common") + F.coalesce("rare", F.lit(0.0)) - F.col("n_tokens") * F.lit(unit)).alias("base_score"),

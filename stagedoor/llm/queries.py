@@ -94,5 +94,5 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a context tree learned from six sevenths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(7, 2)
     counts = written(context_tree.corpus_counts(docs.filter(~held_out)), "corpus-counts")
-    scores = context_tree.score_texts(docs, counts, context_tree.fit_context_tree(counts))
+    scores = context_tree.score_texts(docs, counts)
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")

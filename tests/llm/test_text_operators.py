@@ -208,18 +208,66 @@ def test_learned_formats_add_secrets_that_no_pattern_announces(spark, nothing):
 def test_scores_are_probabilities_and_words_are_counted_exactly(docs, nothing, texts):
     train = docs.filter("doc_id < 50")
     counts = written(context_tree.corpus_counts(train), "test-counts")
-    tree = context_tree.fit_context_tree(counts)
-    assert np.allclose((10.0 ** tree.log10p.astype(float)).sum(1), 1, atol=1e-4)
+    # Every next byte after a context of the corpus, and after one it never holds.
+    after = [int.from_bytes(context[::-1], "little") << 8 for context in (b"\0\0\0\0\0", b"g the", b"\1\2\3\4\5")]
+    wanted = docs.sparkSession.createDataFrame([(context + byte,) for context in after for byte in range(256)], "key long")
+    chances = context_tree.sequence_scores(counts, wanted).groupBy(F.shiftright("key", 8)).agg(
+        F.sum(F.pow(F.lit(10.0), "log10p")), F.count("*")).collect()
+    assert len(chances) == 3 and all(n == 256 and total == pytest.approx(1) for _, total, n in chances)
     words = lambda text: [w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", re.sub(
         "[A-Z]", lambda m: m[0].lower(), text or ""))] + [None]
     seen = Counter(w for doc_id, text, *_ in texts if doc_id is not None and doc_id < 50 for w in words(text))
     total, base = sum(seen.values()), {}
     for doc_id, text, *_ in texts:
         base[doc_id] = sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in words(text))
-    found = context_tree.score_texts(docs, counts, tree, common_words=20).collect()
+    found = context_tree.score_texts(docs, counts, common_words=20).collect()
     assert len(found) == len(texts)
     for row in found:
         assert row.base_score == pytest.approx(base[row.doc_id]) and row.train_tokens == total and row.score < 0
-    assert context_tree.score_texts(nothing, counts, tree).isEmpty()
+    assert context_tree.score_texts(nothing, counts).isEmpty()
     empty = written(context_tree.corpus_counts(nothing), "test-counts")
-    assert context_tree.score_texts(docs, empty, context_tree.fit_context_tree(empty)).filter("base_score != 0").isEmpty()
+    assert context_tree.score_texts(docs, empty).filter("base_score != 0").isEmpty()
+
+
+def test_rare_contexts_count_as_in_a_tree_of_all_contexts(spark):
+    """A context that is one of very many still tells what follows it, as in a tree worked out node by node."""
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=400)) for _ in range(100)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = written(context_tree.corpus_counts(table), "test-counts")
+    seen: dict = {}
+    for text in texts:
+        stream = bytes(5) + text.encode() + b"\0"
+        for at in range(5, len(stream)):
+            for i in range(8):
+                node, bit = (256 | stream[at]) >> (8 - i), stream[at] >> (7 - i) & 1
+                for depth in range(6):
+                    seen.setdefault((stream[at - depth:at], node), [0, 0])[bit] += 1
+    own, whole, below = {}, {}, Counter()
+    for context, node in sorted(seen, key=lambda x: -len(x[0])):
+        a, b = seen[context, node]
+        alone = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.log(math.pi) - math.lgamma(a + b + 1)
+        rest = below[context, node] if len(context) < 5 else alone
+        whole[context, node] = np.logaddexp(alone, rest) - math.log(2)
+        own[context, node] = math.exp(alone - math.log(2) - whole[context, node]) if len(context) < 5 else 1.0
+        if context:
+            below[context[1:], node] += whole[context, node]
+
+    def chance(context: bytes, node: int) -> float:
+        mixed, left, estimate = 0.0, 1.0, 0.5
+        for depth in range(6):
+            key = context[5 - depth:], node
+            if key not in seen:
+                break
+            estimate = (seen[key][1] + 0.5) / (sum(seen[key]) + 1)
+            mixed, left = mixed + left * own[key] * estimate, left * (1 - own[key])
+        return mixed + left * estimate
+
+    new = spark.createDataFrame([(0, texts[0]), (1, "never " + texts[1][:50])], "doc_id long, text string")
+    for row in context_tree.score_texts(new, counts).join(new, "doc_id").collect():
+        stream, wanted = bytes(5) + row.text.encode() + b"\0", 0.0
+        for at in range(5, len(stream)):
+            for i in range(8):
+                one = chance(stream[at - 5:at], (256 | stream[at]) >> (8 - i))
+                wanted += math.log10(one if stream[at] >> (7 - i) & 1 else 1 - one)
+        assert row.score == pytest.approx(wanted, rel=1e-6)
