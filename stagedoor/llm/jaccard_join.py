@@ -26,6 +26,8 @@ from stagedoor.llm.graph import connected_components
 
 WIDTH = 5
 SKETCH = 128
+# Sets of up to so many runs are compared by their runs at a path's end: a sketch of them would lose similar pairs.
+SMALL = 100
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -94,8 +96,13 @@ def sketch(members: np.ndarray) -> bytes:
     return ((spread[first][nearest] + (away.astype(np.uint64) * _MIX)) >> np.uint64(20)).astype(np.uint8).tobytes()
 
 
+def short_list(members: np.ndarray) -> bytes:
+    """The members of a set of at most ``SMALL`` in four bytes each, none of them 0; nothing for a larger set."""
+    return ((members >> np.uint64(32)) | np.uint64(1)).astype(np.uint32).tobytes() if len(members) <= SMALL else b""
+
+
 def _read_sets(texts: DataFrame, similarity: float, depth: int, runs: int) -> DataFrame:
-    """For each row the hash of its word runs, their sketch and its path ends; nothing for a text without words."""
+    """For each row the hash of its word runs, their sketch, short list and path ends; nothing for a text without words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
@@ -107,14 +114,15 @@ def _read_sets(texts: DataFrame, similarity: float, depth: int, runs: int) -> Da
                 members = word_runs(text or "", known)
                 if len(members):
                     found.append((row, xxhash.xxh3_128_digest(members.tobytes()), sketch(members),
-                                  path_ends(members, similarity, depth, runs).view(np.int64)))
-            columns = list(zip(*found, strict=True)) or [[]] * 4
-            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+                                  short_list(members), path_ends(members, similarity, depth, runs).view(np.int64)))
+            columns = list(zip(*found, strict=True)) or [[]] * 5
+            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["row", "same", "sketch", "ends"])
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                names=["row", "same", "sketch", "short", "ends"])
 
     return texts.select("row_number", "text").mapInArrow(
-        read, "row long, same binary, sketch binary, ends array<long>")
+        read, "row long, same binary, sketch binary, short binary, ends array<long>")
 
 
 def _in_block_pairs(members: DataFrame, blocks: Column) -> DataFrame:
@@ -130,22 +138,29 @@ def _in_block_pairs(members: DataFrame, blocks: Column) -> DataFrame:
             .drop("blocks", "other"))
 
 
-def _forest(rows: np.ndarray, sketches: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
-    """Links of a spanning forest over the rows whose sketches agree in ``least`` places or more."""
-    rest = np.arange(len(rows))
+def _forest(rows: np.ndarray, sketches: np.ndarray, short: np.ndarray, least: int,
+            similarity: float) -> Iterator[tuple[int, int]]:
+    """Links of a spanning forest over the rows that are similar by their short lists or alike in ``least`` places."""
+    rest, sizes = np.arange(len(rows)), np.count_nonzero(short, axis=1)
     while len(rest):
         todo, rest = [rest[0]], rest[1:]
         while todo and len(rest):
             at = todo.pop()
             alike = np.count_nonzero(sketches[rest] == sketches[at], axis=1) >= least
+            size, others = sizes[at], sizes[rest]
+            listed = np.flatnonzero(~alike & (np.minimum(size, others) >= similarity * np.maximum(size, others) - 1e-9)
+                                    & (others > 0))
+            if size and len(listed):
+                shared = np.isin(short[rest[listed]], short[at, :size]).sum(1)
+                alike[listed] = shared >= similarity * (size + others[listed] - shared) - 1e-9
             found, rest = rest[alike], rest[~alike]
             for other in found.tolist():
                 yield rows[at], rows[other]
                 todo.append(other)
 
 
-def _met(members: DataFrame, likely: float) -> DataFrame:
-    """Links that keep together the documents of each path end whose sketches are alike.
+def _met(members: DataFrame, similarity: float, likely: float) -> DataFrame:
+    """Links that keep together the documents of each path end whose short lists or sketches are alike.
 
     Every document is compared until it is linked, and only the links of a
     spanning forest are passed on, fewer than the documents that came. Most
@@ -164,8 +179,11 @@ def _met(members: DataFrame, likely: float) -> DataFrame:
             rows = table.column("row").to_numpy()[:done]
             sketches = np.frombuffer(b"".join(table.column("sketch").slice(0, done).to_pylist()), np.uint8)
             sketches = sketches.reshape(-1, SKETCH)
+            short = np.frombuffer(b"".join(
+                [x.ljust(4 * SMALL, b"\0") for x in table.column("short").slice(0, done).to_pylist()]), np.uint32)
+            short = short.reshape(-1, SMALL)
             links = [link for a, b in zip(bounds, bounds[1:], strict=False) if b - a > 1
-                     for link in _forest(rows[a:b], sketches[a:b], least)]
+                     for link in _forest(rows[a:b], sketches[a:b], short[a:b], least, similarity)]
             return links, table.slice(done)
 
         held = None
@@ -178,7 +196,7 @@ def _met(members: DataFrame, likely: float) -> DataFrame:
         if held is not None and held.num_rows:
             yield _edges(linked(held, keep_last=False)[0])
 
-    return members.repartition(*key).sortWithinPartitions(*key, "row").select(*key, "row", "sketch").mapInArrow(
+    return members.repartition(*key).sortWithinPartitions(*key, "row").select(*key, "row", "sketch", "short").mapInArrow(
         compare, "src long, dst long")
 
 
@@ -229,8 +247,8 @@ def _similar_rows(rows: DataFrame, similarity: float, recall: float, block_chars
     copies = written(read.groupBy("same").agg(F.min("row").alias("row")), "texts")
     ends = read.join(copies.select("row"), "row", "left_semi").select("row", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.count("*").alias("n")).filter("n > 1")
-    met = ends.join(shared, "end").join(read.select("row", "sketch"), "row")
-    links = _met(_in_block_pairs(met, F.ceil(F.col("n") / block_rows)), 0.8 * similarity)
+    met = ends.join(shared, "end").join(read.select("row", "sketch", "short"), "row")
+    links = _met(_in_block_pairs(met, F.ceil(F.col("n") / block_rows)), similarity, 0.8 * similarity)
     groups = written(connected_components(links), "groups").toDF("row", "group")
 
     texts = written(rows.select(F.col("row_number").alias("row"), "text").join(groups, "row"), "candidates")

@@ -85,6 +85,16 @@ def test_near_duplicates_match_brute_force(docs, nothing, texts):
     assert jaccard_join.similar_documents(nothing).isEmpty()
 
 
+def test_short_near_copies_meet_as_often_as_long_ones(spark):
+    draw = random.Random(8)
+    rows = []
+    for i in range(400):  # Made-up texts of 8 runs, each with a copy two words longer: 8 of 10 runs are shared.
+        words = [f"w{draw.randrange(10 ** 9)}" for _ in range(14)]
+        rows += [(2 * i, " ".join(words[:12])), (2 * i + 1, " ".join(words))]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.filter("n_links = 1").count() >= 0.99 * len(rows)
+
+
 def test_blocks_give_the_same_links_as_one_task(docs):
     whole = jaccard_join.similar_documents(docs).select("doc_id", "class_id", "n_links").collect()
     cut = jaccard_join.similar_documents(docs, block_chars=200, block_rows=1).select("doc_id", "class_id", "n_links").collect()
