@@ -1,8 +1,8 @@
 """Quality rules: fixed measures of each text, and lines that too many documents of a host share.
 
 Boilerplate shows as lines that recur across a host's documents. Lines are
-normalised and hashed, each is counted in the host's different texts, and lines
-above the limit are taken as removed. A document that loses most of its text
+normalised and hashed, each is counted in the host's documents, copies included,
+and lines above the limit are taken as removed from all but the first of them. A document that loses most of its text
 that way is rejected.
 """
 
@@ -77,18 +77,23 @@ def measures(docs: DataFrame, host: str) -> DataFrame:
 
 
 def _lost_chars(rows: DataFrame, line_limit: int) -> DataFrame:
-    """Characters each row loses with the lines that over ``line_limit`` texts of its host have."""
-    # Equal texts of a host are one witness, so copies alone never make a line common.
-    texts = rows.groupBy("host", "content").agg(F.min("row_number").alias("row_number")).select("row_number")
-    line = rows.select("row_number", "host", "content", F.explode("lines").alias("x")).select(
-        "row_number", "host", "content", "x.*").filter("chars > 0")
-    common = line.join(texts, "row_number", "left_semi").select("row_number", "host", "content", "line").distinct() \
-        .groupBy("host", "line").agg(F.count("*").alias("n"), F.min_by("content", "row_number").alias("keeper")) \
+    """Characters each row loses with the lines that over ``line_limit`` documents of its host have."""
+    # Repeated rows are one document; each row without an id is its own.
+    rows = rows.withColumn("document", F.coalesce(
+        F.col("doc_id").cast("string"), F.concat(F.lit("row "), F.col("row_number").cast("string"))))
+    # The lines of equal texts are counted once, with the number of documents as weight.
+    texts = rows.groupBy("host", "content", "document").agg(F.min("row_number").alias("row_number")) \
+        .groupBy("host", "content").agg(F.min("row_number").alias("row_number"), F.count("*").alias("documents")) \
+        .select("row_number", "documents")
+    line = rows.select("row_number", "host", "content", "document", F.explode("lines").alias("x")).select(
+        "row_number", "host", "content", "document", "x.*").filter("chars > 0")
+    common = line.join(texts, "row_number").drop("chars").distinct().groupBy("host", "line").agg(
+        F.sum("documents").alias("n"), F.min_by(F.struct("content", "document"), "row_number").alias("keeper")) \
         .filter(F.col("n") > line_limit).select(F.col("host").alias("of"), "line", "keeper")
     common = written(common, "common-lines")
-    # The first text with a line keeps it: of near copies one stays whole.
+    # The first document with a line keeps it: of copies and near copies one stays whole.
     return line.join(common, (line["host"].eqNullSafe(common["of"])) & (line["line"] == common["line"])
-                     & (line["content"] != common["keeper"])).groupBy("row_number").agg(F.sum("chars").alias("lost"))
+                     & ((line["content"] != common["keeper.content"]) | (line["document"] != common["keeper.document"]))).groupBy("row_number").agg(F.sum("chars").alias("lost"))
 
 
 def judge_quality(docs: DataFrame, host: str = "source", line_limit: int = 50, least_left: float = 0.3) -> DataFrame:

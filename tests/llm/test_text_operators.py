@@ -147,6 +147,15 @@ def test_lines_that_many_documents_share_reject_all_but_the_first(spark):
     assert kept.filter("kept").count() == 2 and kept.filter("doc_id = 99 AND kept").count() == 1
 
 
+def test_lines_of_exact_copies_are_counted_in_every_copy(spark):
+    page = made_up_text(random.Random(9), words=40)
+    rows = [(i, page, "h") for i in range(12)] + [(0, page, "h")] + [(100 + i, page, "few") for i in range(10)]
+    kept = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"), line_limit=10)
+    found = Counter(row.doc_id for row in kept.filter("kept").collect())
+    # The first document stays with its repeated row, and so do all of the host with few copies.
+    assert len([i for i in found if i < 100]) == 1 and len([i for i in found if i >= 100]) == 10
+
+
 def test_blocks_reach_aliases_unless_allowed(spark):
     rules = [url_blocks.Rule("block", "bad.com"), url_blocks.Rule("allow", "bad.com", "/ok/")]
     urls = ["http://WWW.Bad.com/x?q", "http://alias.org/a", "http://other.org/", "http://m.bad.com/ok/1", "no address",
