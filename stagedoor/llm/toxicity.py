@@ -91,7 +91,9 @@ def _telling_signs(rows: DataFrame, max_signs: int, min_docs: int) -> list[str]:
     expected = held * F.lit(toxic / n)
     gain = F.col("toxic") * F.log(F.col("toxic") / expected) \
         + F.when(F.col("other") > 0, F.col("other") * F.log(F.col("other") / (held - expected))).otherwise(0.0)
-    top = (_sign_counts(rows).filter((F.col("toxic") >= min_docs) & (F.col("toxic") > 2 * expected))
+    # Twice the odds of all labels, which a sign can reach however many labels are toxic.
+    favoured = F.col("toxic") * F.lit(n - toxic) > 2 * F.col("other") * F.lit(toxic)
+    top = (_sign_counts(rows).filter((F.col("toxic") >= min_docs) & favoured)
            .select("sign", gain.alias("gain")).filter("gain > 8").orderBy(F.desc("gain"), "sign").limit(max_signs))
     return [row["sign"] for row in top.collect()]
 

@@ -200,6 +200,16 @@ def test_toxic_sentences_are_found_from_document_labels(spark, nothing):
     assert toxicity.score_toxicity(nothing, model).isEmpty()
 
 
+def test_toxic_documents_are_found_where_most_labels_are_toxic(spark):
+    draw = random.Random(3)
+    rows = []
+    for i in range(200):  # A made-up insult in three documents of four.
+        rows.append((i, ("You zorgling. " if i % 4 else "") + made_up_text(draw, words=20), int(i % 4 > 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_sentence_model(table, table.select("doc_id", "toxic"))
+    assert all((row.score >= 0.5) == (row.doc_id % 4 > 0) for row in toxicity.score_toxicity(table, model).collect())
+
+
 def test_language_is_told_on_held_out_texts(docs, nothing):
     known = language_id.language_dictionaries(docs.filter("doc_id % 2 = 0"))
     found = language_id.identify_language(docs, known).join(docs.select("doc_id", "lang", "text"), "doc_id")
