@@ -1,15 +1,16 @@
 """Mixing documents to target weights of domains they belong to in part.
 
 A classifier learned from labelled texts gives each document a probability for
-every domain. Projected gradient least squares then finds how often each
-document should be used, so that the expected tokens of each domain meet their
-targets. A step needs only the sums over domains, so one aggregation over the
-documents serves each, and a document's rate follows from its own
-probabilities and the short list of steps.
+every domain. Least squares then finds how often each document should be used:
+the rates nearest to 1, none under a bound, with which the expected tokens of
+each domain meet their targets. Such rates follow from one number a domain,
+its pull, found by Newton steps. A step needs only sums over domains, so one
+aggregation over the documents serves each.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,65 +80,81 @@ def fit_domains(docs: DataFrame, domains: DataFrame, max_texts: int = 20_000) ->
     return DomainModel(names, prior, logs - logs.mean(0) if names else logs)
 
 
-def _rate(steps: list[np.ndarray], lowest: float, highest: float) -> Column:
-    """A document's rate after ``steps``: each lowers it by the mean of the step over its domains, within bounds."""
-    rate = F.lit(1.0)
-    if steps:
-        move = lambda step: F.aggregate(F.zip_with("p", step, lambda p, y: p * y), F.lit(0.0), lambda s, x: s + x)
-        size = len(steps[0])
-        flat = _numbers(np.concatenate(steps))
-        rate = F.aggregate(F.sequence(F.lit(0), F.lit(len(steps) - 1)), rate, lambda r, k: F.greatest(
-            F.lit(lowest), F.least(F.lit(highest), r - move(F.slice(flat, k * size + 1, F.lit(size))))))
-    return rate
+def _pulled(pull: np.ndarray) -> Column:
+    """The mean pull of a document's domains."""
+    return F.aggregate(F.zip_with("p", _numbers(pull), lambda p, y: p * y), F.lit(0.0), lambda s, x: s + x)
+
+
+def _rate(pull: np.ndarray, lowest: float) -> Column:
+    return F.greatest(F.lit(float(lowest)), 1 - _pulled(pull)) if pull.any() else F.lit(1.0)
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Rates that bring the expected domain totals to their targets."""
+    """Rates that bring the expected domain totals to their wanted shares, and the totals they reach."""
 
     model: DomainModel
-    steps: list[np.ndarray]
+    pull: np.ndarray
     lowest: float
-    highest: float
     totals: dict[str, float]
-    targets: dict[str, float]
 
     def rate(self) -> Column:
         """The rate of a document from its probabilities ``p``."""
-        return _rate(self.steps, self.lowest, self.highest)
+        return _rate(self.pull, self.lowest)
 
 
 def fit_rates(members: DataFrame, model: DomainModel, weights: dict[str, float], lowest: float = 0.0,
-              highest: float = 8.0, close: float = 1e-3, most_steps: int = 60) -> Mixture:
-    """Find rates from ``lowest`` to ``highest`` for documents with ``n_tokens`` and ``p``.
-
-    ``weights`` are the wanted shares of the model's domains. The total is that
-    of the documents as they are, or as much more as a ``lowest`` above 0 needs.
-    Steps end when every domain is within ``close`` of its target.
+              close: float = 1e-3, most_passes: int = 200) -> Mixture:
+    """Find rates of ``lowest`` or more for documents with ``n_tokens`` and ``p``.
+
+    ``weights`` are the wanted shares of the model's domains. With ``lowest`` 0
+    the total stays that of the documents as they are. Above 0 it grows as far
+    as needed, and the shares are those among the wanted domains, as no document
+    can be left out. Passes end when every domain is within ``close`` of its
+    target. Where no rates reach that, a warning tells the totals reached.
     """
     size = len(model.domains)
     column = lambda i: F.col("p")[i]
-    row = members.agg(*[F.sum(F.col("n_tokens") * column(i)) for i in range(size)], *[
-        F.sum(F.col("n_tokens") * column(i) * column(j)) for i in range(size) for j in range(size)], F.lit(0)).first()
-    totals = np.array([x or 0.0 for x in row[:size]])
+
+    def measured(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Totals, their products over the documents above the bound, and the value of the least-squares dual."""
+        rated = members.select("n_tokens", "p", _rate(pull, lowest).alias("r"), _pulled(pull).alias("y"))
+        free = F.when(F.col("r") > lowest, F.col("n_tokens")).otherwise(0)
+        row = rated.agg(F.sum(F.expr("n_tokens * ((r - 1) * (r - 1) / 2 + r * y)")), *[
+            F.sum(F.col("n_tokens") * F.col("r") * column(i)) for i in range(size)], *[
+            F.sum(free * column(i) * column(j)) for i in range(size) for j in range(size)]).first()
+        found = np.array([x or 0.0 for x in row], float)
+        return found[1:size + 1], found[size + 1:].reshape(size, size), found[0]
+
     share = np.array([weights.get(domain, 0.0) for domain in model.domains])
+    pull = np.zeros(size)
+    totals, met, value = measured(pull) if size else (pull, np.zeros((0, 0)), 0.0)
     if not totals.sum() or not share.sum():
-        return Mixture(model, [], lowest, highest, dict(zip(model.domains, totals)), {})
+        return Mixture(model, pull, lowest, dict(zip(model.domains, totals.tolist())))
     share /= share.sum()
-    present = share > 0
-    total = max(totals.sum(), lowest * (totals[present] / share[present]).max())
+    wanted = (share > 0).astype(float)
+    # What must vanish: ``sums @ totals - target``.
+    sums = np.diag(wanted) - np.outer(share, wanted) if lowest > 0 else np.eye(size)
+    target = np.zeros(size) if lowest > 0 else share * totals.sum()
     # A domain that is not wanted still has a small target, by which its error is measured.
-    target, unit = share * total, np.maximum(share * total, 1e-3 * total)
-    met = np.array(row[size:size + size * size], float).reshape(size, size)
-    pace = 1 / np.linalg.eigvalsh(met / np.sqrt(unit[:, None] * unit[None, :])).max()
-    steps: list[np.ndarray] = []
-    while np.abs((totals - target) / unit).max() > close and len(steps) < most_steps:
-        steps.append(pace * (totals - target) / unit)
-        rated = members.select("n_tokens", "p", _rate(steps, lowest, highest).alias("rate"))
-        row = rated.agg(*[F.sum(F.col("n_tokens") * F.col("rate") * column(i)) for i in range(size)]).first()
-        totals = np.array(row[:size], float)
-    return Mixture(model, steps, lowest, highest, dict(zip(model.domains, totals.tolist())),
-                   dict(zip(model.domains, target.tolist())))
+    error = lambda: np.abs((sums @ totals - target) / (np.maximum(share, 1e-3) * totals.sum())).max()
+    price, passes = np.zeros(size), 0
+    while error() > close and passes < most_passes:
+        gap, curve = sums @ totals - target, sums @ met @ sums.T
+        move = np.linalg.solve(curve + 1e-9 * totals.sum() * np.eye(size), gap)
+        pace = 1.0
+        while passes < most_passes:
+            passes += 1
+            tried = price + pace * move
+            found = measured(sums.T @ tried)
+            if found[2] - tried @ target >= value - price @ target + 1e-4 * pace * (gap @ move) - 1e-12 * abs(value):
+                price, (totals, met, value) = tried, found
+                break
+            pace /= 2
+    reached = dict(zip(model.domains, totals.tolist()))
+    if error() > close:
+        warnings.warn(f"No rates found that meet the wanted shares {weights}; tokens reached: {reached}", stacklevel=2)
+    return Mixture(model, sums.T @ price, lowest, reached)
 
 
 def _chance() -> Column:

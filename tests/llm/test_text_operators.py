@@ -183,6 +183,18 @@ def test_mixture_meets_its_targets(docs, nothing):
     assert mixing.mix_documents(docs, domains.limit(0), {"en": 1.0}).filter("rate != 1").isEmpty()
 
 
+def test_a_rare_domain_reaches_a_large_share(spark):
+    draw = random.Random(7)
+    rows = [(i, made_up_text(draw, "en" if i < 3 else "fr"), "en" if i < 3 else "fr") for i in range(150)]
+    table = written(spark.createDataFrame(rows, "doc_id long, text string, domain string"), "test-docs")
+    model = mixing.fit_domains(table, table.select("doc_id", "domain"))
+    members = written(model.read(table), "test-members")
+    for lowest in (0.0, 1.0):
+        mixture = mixing.fit_rates(members, model, {"en": 0.4, "fr": 0.6}, lowest)
+        assert mixture.totals["en"] / sum(mixture.totals.values()) == pytest.approx(0.4, abs=0.002)
+        assert members.filter(mixture.rate() < lowest).isEmpty()
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark, nothing):
     draw = random.Random(2)
     rows = []
