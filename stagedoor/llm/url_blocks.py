@@ -51,14 +51,38 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` segments followed."""
+    last = F.regexp_extract(path, r"([^/]*)$", 1)
+    closed = F.when(last.isin(".", ".."), F.concat(path, F.lit("/"))).otherwise(path)
+    followed = F.aggregate(
+        F.slice(F.split(closed, "/"), 2, 1_000_000), F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    return F.concat(F.lit("/"), F.array_join(followed, "/"))
+
+
+def resolved(url: Column, target: Column) -> Column:
+    """The address that ``target`` means on the page ``url``."""
+    site = F.regexp_extract(url, r"^((?s:.*?)://[^/?#]*)", 1)
+    path = path_of(url)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"^(.*/)", 1))
+    own, rest = F.regexp_extract(target, r"^([^?#]*)", 1), F.regexp_extract(target, r"^[^?#]*(.*)$", 1)
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"^([^:/]*:)", 1), target))
+            .when(own == "", F.concat(site, path, rest))
+            .otherwise(F.concat(site, _without_dots(F.when(own.startswith("/"), own).otherwise(F.concat(folder, own))), rest)))
+
+
 def links_in_html(pages: DataFrame) -> DataFrame:
     """Canonical links and immediate redirects that ``html`` declares, as ``url`` and ``target``."""
     href = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']([^"']+)["']"""
     refresh = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*([^"'>\s]+)"""
     # Pages without either word, nearly all, are passed over without a search for the tags.
-    told = pages.filter(F.col("html").contains("canonical") | F.lower("html").contains("refresh"))
+    told = pages.filter(F.lower("html").contains("canonical") | F.lower("html").contains("refresh"))
     targets = F.explode(F.array(F.regexp_extract("html", href, 1), F.regexp_extract("html", refresh, 1)))
-    return told.select("url", targets.alias("target")).filter("target LIKE '%://%'")
+    return told.select("url", targets.alias("target")).filter("target != ''").select(
+        "url", resolved(F.col("url"), F.col("target")).alias("target")).filter("target LIKE '%://%'")
 
 
 def filter_urls(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFrame:

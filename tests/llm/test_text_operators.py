@@ -172,6 +172,16 @@ def test_blocks_reach_aliases_unless_allowed(spark):
     assert {r.page_id: r.verdict for r in url_blocks.filter_urls(pages, only, rules).collect()}[1] == "block"
 
 
+def test_links_are_read_in_any_case_and_relative_to_the_page(spark):
+    from urllib.parse import urljoin
+
+    url = "http://a.org/x/y?q"
+    targets = ["/en/page", "next", "../up?z=1", "./", "//b.org/p", "https://c.org/", "?r"]
+    pages = [(url, f'<LINK REL="CANONICAL" HREF="{target}">') for target in targets] + [(url, "<p>canonical</p>")]
+    found = url_blocks.links_in_html(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(row.target for row in found) == sorted(urljoin(url, target) for target in targets)
+
+
 def test_mixture_meets_its_targets(docs, nothing):
     domains = docs.select("doc_id", F.col("lang").alias("domain"))
     mixed = mixing.mix_documents(docs, domains, {"en": 0.3, "fr": 0.7})
