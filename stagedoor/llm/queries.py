@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagedoor.llm import context_tree, jaccard_join, language_id, mixing, packing, quality_rules, secrets, toxicity
+from stagedoor.llm import (context_tree, jaccard_join, language_id, licenses, mixing, packing, quality_rules, secrets,
+                           toxicity)
 from stagedoor.llm.frames import read_table, written
 from stagedoor.llm.topk_search import largest_inner_products
 
@@ -96,3 +97,16 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = written(context_tree.corpus_counts(docs.filter(~held_out)), "corpus-counts")
     scores = context_tree.score_texts(docs, counts)
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses each document names or is put under; the score is 1 for a named one, else the closest notice's share."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents"))
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    named = F.size("phrases") > 0
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.when(named, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"))
