@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.functions.codes import INCIDENT_TYPE_SET, INJURY_CUTOFF, INJURY_TYPE, codes_of_set, folded
 from stagedoor.functions.text import fold
-from stagedoor.operators.tickets import distinct_tickets, incident_links, premium_orders
+from stagedoor.operators.tickets import incident_links, linked_tickets, premium_orders
 from stagedoor.sources.tables import Tables
 
 
@@ -38,12 +38,10 @@ def incident_type_counts(t: Tables) -> DataFrame:
 def vip_links(t: Tables, links: DataFrame | None = None) -> DataFrame:
     """Links whose ticket exists and was bought in a VIP or VVIP order.
 
-    Links meet the de-duplicated tickets on ticket_id, the key those are
-    already partitioned by, and only the linked tickets' orders meet the order
-    table; the ticket table is never shuffled by order.
+    Only the linked tickets are cleaned of copies and meet the order table.
     """
     links = incident_links(t) if links is None else links
-    tickets = distinct_tickets(t.ticket.select("ticket_id", "order_id"))
+    tickets = linked_tickets(t, links, "order_id")
     # order_id is unique in ticket_order, so an inner join keeps each link at
     # most once; unlike a semi join, the optimizer does not push it below the
     # links join onto the whole ticket table.
@@ -100,7 +98,7 @@ def injury_share_per_seller(t: Tables) -> DataFrame:
     sellers = t.event_seller.select("event_seller_id", "ticket_seller_id", "event_id").join(
         early_events, "event_id", "left_semi"
     )
-    tickets = distinct_tickets(t.ticket.select("ticket_id", "event_seller_id"))
+    tickets = linked_tickets(t, typed, "event_seller_id")
     # Links are counted per event seller before meeting the seller table, so an
     # event seller holding a large share of all tickets is one row at that join.
     per_event_seller = (

@@ -141,21 +141,70 @@ def resolve_event_by_dates(t: Tables, requests: DataFrame | None = None) -> Data
     return _resolved(out, "k", "event_id")
 
 
+# What each key kind is: the requests that carry it and the fields it is made of.
+KEY_FIELDS = {
+    "performer_type": ("performer", ["performer_type_name"]),
+    "event_by_name": ("performance", ["event_name"]),
+    "performer": ("performance", ["performer_name"]),
+    "stage": ("performance", ["stage_name"]),
+    "ticket_seller": ("event_seller", ["ticket_seller_name", "ticket_seller_country"]),
+    "event_by_dates": ("event_seller", ["event_name", "begin_date", "end_date"]),
+}
+_KEY_PARTS = ["_name", "_country", "_begin", "_end"]
+
+
+def _tagged_key(kind: str, name: Column, country: Column | None = None, begin: Column | None = None,
+                end: Column | None = None) -> Column:
+    """A key of any kind in one shape: the parts it lacks are blank, and a part that is NULL leaves it without a match."""
+    date = lambda part: F.lit("") if part is None else part.cast("string")
+    return F.struct(F.lit(kind).alias("key_kind"), fold(name).alias("_name"),
+                    (F.lit("") if country is None else fold(country)).alias("_country"),
+                    date(begin).alias("_begin"), date(end).alias("_end"))
+
+
+def _tagged_rows(rows: DataFrame, keys: list[Column], *columns: str | Column) -> DataFrame:
+    """One row per key of each row, so that a table with keys of several kinds is read once."""
+    return rows.select(*columns, F.explode(F.array(*keys)).alias("_key")).select("*", "_key.*").drop("_key")
+
+
+def all_keys(t: Tables) -> DataFrame:
+    """The natural keys of all kinds: smallest id ``_id`` and number of rows ``_n`` of each."""
+    events = _tagged_rows(t.live_event, [
+        _tagged_key("event_by_name", F.col("event_name")),
+        _tagged_key("event_by_dates", F.col("event_name"), begin=F.col("begin_date"), end=F.col("end_date")),
+    ], F.col("event_id").alias("_id"))
+    performers = _tagged_rows(t.performer, [_tagged_key("performer", F.col("performer_name"))],
+                              F.col("performer_id").alias("_id"))
+    sellers = _tagged_rows(t.ticket_seller, [
+        _tagged_key("ticket_seller", F.col("ticket_seller_name"), F.col("ticket_seller_country"))],
+        F.col("ticket_seller_id").alias("_id"))
+    kind_of_set = F.when(F.col("code_set") == STAGE_SET, F.lit("stage")).otherwise(F.lit("performer_type"))
+    codes = _tagged_rows(t.code_value.where(F.col("code_set").isin(STAGE_SET, PERFORMER_TYPE_SET)), [
+        _tagged_key("", F.col("code_name"))], F.col("code_id").alias("_id"), kind_of_set.alias("_set")).withColumn(
+        "key_kind", F.col("_set")).drop("_set")
+    tagged = reduce(DataFrame.unionByName, [events, performers, sellers, codes])
+    return tagged.dropna(subset=_KEY_PARTS).groupBy("key_kind", *_KEY_PARTS).agg(
+        F.min("_id").alias("_id"), F.count(F.lit(1)).alias("_n"))
+
+
 def resolve_request_keys(t: Tables) -> DataFrame:
-    """Every natural key of every request, one row per (request_id, key_kind)."""
-    parts = [
-        ("performer_type", resolve_performer_type(t), "performer_type_id"),
-        ("event_by_name", resolve_event_by_name(t), "event_id"),
-        ("performer", resolve_performer(t), "performer_id"),
-        ("stage", resolve_stage(t), "stage_id"),
-        ("ticket_seller", resolve_ticket_seller(t), "ticket_seller_id"),
-        ("event_by_dates", resolve_event_by_dates(t), "event_id"),
-    ]
-    frames = [
-        frame.select("request_id", F.lit(kind).alias("key_kind"), "status", F.col(id_col).alias("resolved_id"))
-        for kind, frame, id_col in parts
-    ]
-    return reduce(DataFrame.unionByName, frames)
+    """Every natural key of every request, one row per (request_id, key_kind).
+
+    The feed is read once: each request yields a row per key it carries, and
+    these rows meet the keys of all kinds in one join.
+    """
+    def carried(kind: str) -> Column:
+        request, fields = KEY_FIELDS[kind]
+        name, *rest = [F.col(f"{request}_request.{field}") for field in fields]
+        return _tagged_key(kind, name, *rest) if len(rest) < 2 else _tagged_key(kind, name, None, *rest)
+
+    of_request = lambda request: F.when(F.col("request_kind") == request, F.array(*[
+        carried(kind) for kind, (carrier, _) in KEY_FIELDS.items() if carrier == request]))
+    keys = F.coalesce(*[of_request(request) for request in ("performer", "performance", "event_seller")])
+    rows = t.write_request.select("request_id", F.explode(keys).alias("_key")).select("request_id", "_key.*")
+    status = F.when(F.col("_n").isNull(), F.lit(MISSING)).when(F.col("_n") == 1, F.lit(OK)).otherwise(F.lit(AMBIGUOUS))
+    return spread_left_join(rows, all_keys(t), ["key_kind", *_KEY_PARTS], "request_id").select(
+        "request_id", "key_kind", status.alias("status"), F.when(F.col("_n") == 1, F.col("_id")).alias("resolved_id"))
 
 
 # Reference SQL: each request joined to every matching row and the matches

@@ -31,6 +31,7 @@ from stagedoor.operators.keys import (
     ticket_seller_keys,
 )
 from stagedoor.operators.ranking import dense_positions
+from stagedoor.session import snapshot
 from stagedoor.sources.tables import Tables
 
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -78,23 +79,23 @@ def _resolved_event_sellers(t: Tables, req: DataFrame) -> DataFrame:
     return resolved.withColumn("reason", first_failure(["ticket_seller", "event"]))
 
 
-def _number_accepted(resolved: DataFrame, id_name: str, base_id: int, bounds_from: DataFrame) -> DataFrame:
-    judged = resolved.withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-    )
-    numbered = dense_positions(
-        judged, "request_id", "_pos", bounds_from=bounds_from, counted=F.col("status") == ACCEPTED
-    )
+def _number_accepted(t: Tables, kind: str, resolved: DataFrame, high_id: int | None) -> DataFrame:
+    """Judge resolved requests and number the accepted ones above ``high_id``, by default their table's largest id.
+
+    The resolved requests are written once, so that numbering them does not look their keys up again.
+    """
+    judged = snapshot(resolved.withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))), "resolved-requests")
+    id_name = f"{kind}_id"
+    base_id = current_max(t[kind], id_name) if high_id is None else high_id
+    numbered = dense_positions(judged, "request_id", "_pos", counted=F.col("status") == ACCEPTED)
     return numbered.withColumn(id_name, (F.lit(base_id) + F.col("_pos")).cast("bigint")).drop("_pos")
 
 
-def load_performers(t: Tables, requests: DataFrame | None = None) -> DataFrame:
+def load_performers(t: Tables, requests: DataFrame | None = None, high_id: int | None = None) -> DataFrame:
     """Performer requests → (request_id, status, reason, performer_id, performer_type_id, performer_name)."""
     req = requests_of(t, "performer") if requests is None else requests
-    out = _number_accepted(
-        _resolved_performers(t, req), "performer_id",
-        current_max(t.performer, "performer_id"), req.select("request_id"),
-    )
+    out = _number_accepted(t, "performer", _resolved_performers(t, req), high_id)
     return out.select(
         "request_id", "status", "reason", "performer_id",
         F.when(F.col("status") == ACCEPTED, F.col("performer_type_id")).alias("performer_type_id"),
@@ -102,13 +103,10 @@ def load_performers(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     )
 
 
-def load_performances(t: Tables, requests: DataFrame | None = None) -> DataFrame:
+def load_performances(t: Tables, requests: DataFrame | None = None, high_id: int | None = None) -> DataFrame:
     """Performance requests → new performance rows; event, performer and stage are checked in that order."""
     req = requests_of(t, "performance") if requests is None else requests
-    out = _number_accepted(
-        _resolved_performances(t, req), "performance_id",
-        current_max(t.performance, "performance_id"), req.select("request_id"),
-    )
+    out = _number_accepted(t, "performance", _resolved_performances(t, req), high_id)
     accepted = F.col("status") == ACCEPTED
     return out.select(
         "request_id", "status", "reason", "performance_id",
@@ -117,13 +115,10 @@ def load_performances(t: Tables, requests: DataFrame | None = None) -> DataFrame
     )
 
 
-def load_event_sellers(t: Tables, requests: DataFrame | None = None) -> DataFrame:
+def load_event_sellers(t: Tables, requests: DataFrame | None = None, high_id: int | None = None) -> DataFrame:
     """Event-seller requests → new event_seller rows; the seller is checked before the event."""
     req = requests_of(t, "event_seller") if requests is None else requests
-    out = _number_accepted(
-        _resolved_event_sellers(t, req), "event_seller_id",
-        current_max(t.event_seller, "event_seller_id"), req.select("request_id"),
-    )
+    out = _number_accepted(t, "event_seller", _resolved_event_sellers(t, req), high_id)
     accepted = F.col("status") == ACCEPTED
     return out.select(
         "request_id", "status", "reason", "event_seller_id",
@@ -132,6 +127,14 @@ def load_event_sellers(t: Tables, requests: DataFrame | None = None) -> DataFram
     )
 
 
+def unknown_requests(t: Tables) -> DataFrame:
+    """Outcome of the requests whose kind no load knows: all rejected."""
+    known = F.coalesce(F.col("request_kind").isin(list(LOAD_KINDS)), F.lit(False))
+    return t.write_request.where(~known).select(
+        "request_id", "request_kind", F.lit(REJECTED).alias("status"), F.lit(UNKNOWN_KIND).alias("reason"),
+        F.lit(None).cast("bigint").alias("new_id"))
+
+
 def assign_ids(t: Tables) -> DataFrame:
     """Fresh dense ids for performer requests: current max performer_id + position by request_id."""
     req = requests_of(t, "performer").select("request_id")
@@ -140,23 +143,6 @@ def assign_ids(t: Tables) -> DataFrame:
     return numbered.select("request_id", (F.lit(base) + F.col("_pos")).cast("bigint").alias("new_id"))
 
 
-def load_write_requests(t: Tables) -> DataFrame:
-    """Every request of the feed through the load of its kind: (request_id, request_kind, status, reason, new_id)."""
-    parts = [
-        load_performers(t).select("request_id", F.lit("performer").alias("request_kind"), "status", "reason",
-                                  F.col("performer_id").alias("new_id")),
-        load_performances(t).select("request_id", F.lit("performance").alias("request_kind"), "status", "reason",
-                                    F.col("performance_id").alias("new_id")),
-        load_event_sellers(t).select("request_id", F.lit("event_seller").alias("request_kind"), "status", "reason",
-                                     F.col("event_seller_id").alias("new_id")),
-        t.write_request.where(~F.col("request_kind").isin(list(LOAD_KINDS)) | F.col("request_kind").isNull()).select(
-            "request_id", "request_kind", F.lit(REJECTED).alias("status"), F.lit(UNKNOWN_KIND).alias("reason"),
-            F.lit(None).cast("bigint").alias("new_id"),
-        ),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def load_rejection_summary(t: Tables) -> DataFrame:
     """Rejected requests of the three loads counted by (request_kind, reason); no ids are given out for it."""
     resolvers = {"performer": _resolved_performers, "performance": _resolved_performances,

@@ -25,6 +25,15 @@ def performances_at_events(t: Tables) -> DataFrame:
     )
 
 
+def performances_per_event(t: Tables) -> DataFrame:
+    """(event_id, performer_id, times): how often each performer plays at each existing event."""
+    return (
+        t.performance.where(F.col("event_id").isNotNull() & F.col("performer_id").isNotNull())
+        .groupBy("event_id", "performer_id").agg(F.count(F.lit(1)).alias("times"))
+        .join(t.live_event.select("event_id"), "event_id", "left_semi")
+    )
+
+
 def performer_totals(t: Tables, per_event: DataFrame | None = None) -> DataFrame:
     """(performer_id, num_of_event, num_of_ticket) for performers with a performance at an existing event.
 
@@ -32,11 +41,7 @@ def performer_totals(t: Tables, per_event: DataFrame | None = None) -> DataFrame
     computed from ``t.ticket`` when not given.
     """
     # One row per event and performer before any join, so an event with very many performances stays small.
-    played = (
-        t.performance.where(F.col("event_id").isNotNull() & F.col("performer_id").isNotNull())
-        .groupBy("event_id", "performer_id").agg(F.count(F.lit(1)).alias("times"))
-        .join(t.live_event.select("event_id"), "event_id", "left_semi")
-    )
+    played = performances_per_event(t)
     per_event = tickets_per_event(t) if per_event is None else per_event
     return (
         played.join(per_event, "event_id", "left")
@@ -64,10 +69,14 @@ def performer_ticket_counts(t: Tables) -> DataFrame:
     return _named(t, totals).select("performer_id", "performer_name", "num_of_ticket")
 
 
-def performer_ticket_rank(t: Tables, per_event: DataFrame | None = None) -> DataFrame:
+def performer_ticket_rank(t: Tables) -> DataFrame:
     """Performers with performances and tickets, ranked by tickets descending with gaps after ties."""
-    totals = performer_totals(t, per_event).where(F.col("num_of_ticket") > 0)
-    ranked = rank_values(_named(t, totals), "num_of_ticket", "performer_ticket_rank", descending=True)
+    return rank_by_tickets(_named(t, performer_totals(t).where(F.col("num_of_ticket") > 0)))
+
+
+def rank_by_tickets(totals: DataFrame) -> DataFrame:
+    """The ranking over each performer's name, performances and tickets."""
+    ranked = rank_values(totals, "num_of_ticket", "performer_ticket_rank", descending=True)
     return ranked.select("performer_id", "performer_name", "num_of_event", "num_of_ticket", "performer_ticket_rank")
 
 

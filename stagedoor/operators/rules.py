@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stagedoor.functions.codes import (
     ATTENDANCE_LIMIT,
@@ -33,6 +34,7 @@ from stagedoor.operators.events import performances_by_type, security_gigs_per_e
 from stagedoor.operators.keys import spread_left_join
 from stagedoor.operators.loads import LOAD_PERFORMANCES_SQL
 from stagedoor.operators.tickets import tickets_per_order_seller
+from stagedoor.session import snapshot
 from stagedoor.sources.tables import Tables
 
 ORDER_COLUMNS = ["order_id", "cust_id", "cust_fname", "cust_lname"]
@@ -47,21 +49,47 @@ def nonbinary_orders(t: Tables) -> DataFrame:
     return t.ticket_order.select("order_id", "cust_id").join(patrons, "cust_id", "left_semi").select("order_id")
 
 
+RULE_SALES_SCHEMA = StructType([
+    StructField("event_seller_id", LongType()), StructField("nonbinary", LongType()), StructField("minors", LongType())])
+
+
+def rule_sales(t: Tables, as_of: dt.date) -> DataFrame:
+    """Tickets per event seller bought by patrons neither Male nor Female, and by patrons under 18 on ``as_of``.
+
+    Both rules that judge sales need no more than these totals, so tickets are
+    cleaned of copies and meet their orders once. Event sellers with neither are absent.
+    """
+    judged = nonbinary_orders(t).withColumn("_nonbinary", F.lit(1)).join(
+        minor_orders(t, as_of).withColumn("_minor", F.lit(1)), "order_id", "full")
+    return (
+        tickets_per_order_seller(t)
+        .join(judged, "order_id")
+        .groupBy("event_seller_id")
+        .agg(F.coalesce(F.sum(F.col("num_tickets") * F.col("_nonbinary")), F.lit(0)).alias("nonbinary"),
+             F.coalesce(F.sum(F.col("num_tickets") * F.col("_minor")), F.lit(0)).alias("minors"))
+    )
+
+
 def rule_attendance_threshold(t: Tables, limit: int = ATTENDANCE_LIMIT) -> DataFrame:
     """Event-name groups with more than ``limit`` tickets bought by patrons neither Male nor Female.
 
     Events are pooled by folded name; only per-name totals leave the job.
     """
-    orders = nonbinary_orders(t)
     per_seller = (
         tickets_per_order_seller(t)
-        .join(orders, "order_id", "left_semi")
+        .join(nonbinary_orders(t), "order_id", "left_semi")
         .groupBy("event_seller_id")
-        .agg(F.sum("num_tickets").alias("_n"))
+        .agg(F.sum("num_tickets").alias("nonbinary"))
     )
+    return names_over_limit(t, per_seller, limit)
+
+
+def names_over_limit(t: Tables, sales: DataFrame, limit: int = ATTENDANCE_LIMIT) -> DataFrame:
+    """The attendance rule over ``sales``, the ``nonbinary`` tickets per event seller."""
     events = t.live_event.select("event_id", "event_name")
     return (
-        per_seller.join(t.event_seller.select("event_seller_id", "event_id"), "event_seller_id")
+        sales.where(F.col("nonbinary") > 0).select("event_seller_id", F.col("nonbinary").alias("_n"))
+        .join(t.event_seller.select("event_seller_id", "event_id"), "event_seller_id")
         .join(events, "event_id")
         .groupBy(fold("event_name").alias("_name"))
         .agg(F.min("event_name").alias("event_name"), F.sum("_n").cast("bigint").alias("num_tickets"))
@@ -129,9 +157,15 @@ def rule_seller_sold_to_minor(t: Tables, as_of: dt.date) -> DataFrame:
     sold = (
         tickets_per_order_seller(t).select("order_id", "event_seller_id")
         .join(minor_orders(t, as_of), "order_id", "left_semi")
-        .select("event_seller_id")
+        .select("event_seller_id", F.lit(1).alias("minors"))
         .distinct()
     )
+    return sellers_to_minors(t, sold)
+
+
+def sellers_to_minors(t: Tables, sales: DataFrame) -> DataFrame:
+    """The rule on minors over ``sales``, the tickets per event seller that ``minors`` bought."""
+    sold = sales.where(F.col("minors") > 0).select("event_seller_id")
     sellers = t.event_seller.select("event_seller_id", "ticket_seller_id").join(sold, "event_seller_id", "left_semi")
     return t.ticket_seller.join(sellers.select("ticket_seller_id"), "ticket_seller_id", "left_semi").select(
         "ticket_seller_id", "ticket_seller_name"
@@ -139,12 +173,14 @@ def rule_seller_sold_to_minor(t: Tables, as_of: dt.date) -> DataFrame:
 
 
 # Rule name → (host table, how to build its violations).
-def rule_catalog(t: Tables, as_of: dt.date, limit: int = ATTENDANCE_LIMIT) -> dict[str, tuple[str, DataFrame]]:
+def rule_catalog(
+    t: Tables, as_of: dt.date, sales: DataFrame, limit: int = ATTENDANCE_LIMIT
+) -> dict[str, tuple[str, DataFrame]]:
     return {
-        "attendance_threshold": ("live_event", rule_attendance_threshold(t, limit)),
+        "attendance_threshold": ("live_event", names_over_limit(t, sales, limit)),
         "musician_security": ("performance", rule_musician_security(t)),
         "vip_min_age": ("ticket_order", rule_vip_min_age(t, as_of)),
-        "seller_sold_to_minor": ("ticket_seller", rule_seller_sold_to_minor(t, as_of)),
+        "seller_sold_to_minor": ("ticket_seller", sellers_to_minors(t, sales)),
         "musician_security_by_event": ("performance", rule_musician_security_by_event(t)),
         "customer_min_age": ("ticket_order", rule_customer_min_age(t, as_of)),
     }
@@ -157,8 +193,11 @@ ALL_RULES = ENFORCED_RULES + ("musician_security_by_event", "customer_min_age")
 def audit_rules(
     t: Tables, as_of: dt.date, limit: int = ATTENDANCE_LIMIT, rules: tuple[str, ...] = ENFORCED_RULES
 ) -> DataFrame:
-    """One verdict row per rule, passing rules included: violation count and flag."""
-    catalog = rule_catalog(t, as_of, limit)
+    """One verdict row per rule, passing rules included: violation count and flag.
+
+    The rules on sales share one count of the tickets.
+    """
+    catalog = rule_catalog(t, as_of, snapshot(rule_sales(t, as_of), "rule-sales"), limit)
     verdicts = [
         catalog[name][1].agg(F.count(F.lit(1)).alias("num_violations")).select(
             F.lit(name).alias("rule"), F.lit(catalog[name][0]).alias("host_table"), "num_violations"
@@ -192,21 +231,6 @@ def gate_orders(t: Tables, batch: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def gate_orders_globally(t: Tables, batch: DataFrame, as_of: dt.date) -> tuple[DataFrame, bool]:
-    """Judge a batch all or nothing: any VIP age violation among existing plus new orders rejects it.
-
-    ``t.ticket_order`` must hold the existing and the new orders. Returns the
-    per-order verdict and whether the batch was rejected.
-    """
-    rejected = not rule_vip_min_age(t, as_of).isEmpty()
-    verdict = batch.select(
-        "order_id",
-        F.lit("rejected" if rejected else "accepted").alias("status"),
-        F.lit("vip_min_age" if rejected else None).cast("string").alias("reason"),
-    )
-    return verdict, rejected
-
-
 def gate_performances(t: Tables, batch: DataFrame, minimum: int = MIN_SECURITY_GIGS) -> DataFrame:
     """Judge new performances on the security rule by their own event.
 

@@ -22,6 +22,16 @@ def distinct_tickets(ticket: DataFrame) -> DataFrame:
     return ticket.dropDuplicates(["ticket_id"])
 
 
+def linked_tickets(t: Tables, links: DataFrame, column: str) -> DataFrame:
+    """(ticket_id, ``column``) of the tickets that ``links`` name, once each.
+
+    Incidents name few tickets. Cutting the feed down to them before copies are
+    removed keeps all other tickets out of the shuffle.
+    """
+    named = links.select("ticket_id").distinct()
+    return distinct_tickets(t.ticket.select("ticket_id", column).join(named, "ticket_id", "left_semi"))
+
+
 def tickets_per_event_seller(t: Tables) -> DataFrame:
     """(event_seller_id, num_tickets): distinct tickets sold through each event seller."""
     return (

@@ -28,7 +28,7 @@ from stagedoor.operators import (
     tickets,
 )
 from stagedoor.plans import writes
-from stagedoor.plans.store import TableStore
+from stagedoor.plans.runs import RunTables
 from stagedoor.session import fresh_folder
 from stagedoor.sources.tables import Tables
 
@@ -44,8 +44,8 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables.from_folder(spark, data_dir)
 
 
-def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, fresh_folder(spark, job))
+def _new_tables(spark: SparkSession, job: str) -> RunTables:
+    return RunTables(spark, fresh_folder(spark, job))
 
 
 # Key resolution
@@ -77,40 +77,36 @@ def resolve_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.resolve_request_keys(_tables(spark, data_dir))
 
 
-# Loads. ``store`` is the lasting table store to load into, by default a new one that starts from the
-# tables of ``data_dir``. A load repeated under its ``run`` name gives the same outcome and replaces its rows.
-def _load_job(spark: SparkSession, data_dir: str, kind: str, store: TableStore | None, run: str) -> DataFrame:
-    store = store or _store(spark, f"load_{kind}s")
-    table = writes.target_table(kind)
-    writes.register_base(store, data_dir, table)
-    t = writes.store_tables(store, _tables(spark, data_dir), table, until=f"load-{run}")
-    return writes.apply_load(store, t, kind, run)
+# Loads. ``tables`` holds what earlier runs added to the tables of ``data_dir``, by default nothing. A load that is
+# repeated under its ``run`` name gives the same outcome and replaces its rows.
+def _load_job(spark: SparkSession, data_dir: str, kind: str, tables: RunTables | None, run: str) -> DataFrame:
+    tables, run = tables or _new_tables(spark, f"load_{kind}s"), f"load-{run}"
+    return writes.apply_load(tables, writes.tables_before(tables, _tables(spark, data_dir), run), kind, run)
 
 
-def load_performers(spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly") -> DataFrame:
-    return _load_job(spark, data_dir, "performer", store, run)
+def load_performers(
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "nightly"
+) -> DataFrame:
+    return _load_job(spark, data_dir, "performer", tables, run)
 
 
 def load_performances(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly"
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "nightly"
 ) -> DataFrame:
-    return _load_job(spark, data_dir, "performance", store, run)
+    return _load_job(spark, data_dir, "performance", tables, run)
 
 
 def load_event_sellers(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly"
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "nightly"
 ) -> DataFrame:
-    return _load_job(spark, data_dir, "event_seller", store, run)
+    return _load_job(spark, data_dir, "event_seller", tables, run)
 
 
 def load_write_requests(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly"
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "nightly"
 ) -> DataFrame:
-    store = store or _store(spark, "load_write_requests")
-    tables = [writes.target_table(kind) for kind in writes.LOAD_KINDS]
-    writes.register_base(store, data_dir, *tables)
-    t = writes.store_tables(store, _tables(spark, data_dir), *tables, until=f"load-{run}")
-    return writes.apply_write_requests(store, t, run)
+    tables, run = tables or _new_tables(spark, "load_write_requests"), f"load-{run}"
+    return writes.apply_write_requests(tables, writes.tables_before(tables, _tables(spark, data_dir), run), run)
 
 
 def load_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,11 +117,11 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.assign_ids(_tables(spark, data_dir))
 
 
-def append_rows(spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "append") -> DataFrame:
-    """Load performer requests, append the accepted rows and return the performer table as written."""
-    store = store or _store(spark, "append_rows")
-    load_performers(spark, data_dir, store, run)
-    return store.read("performer", schemas.PERFORMER)
+def append_rows(spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "nightly") -> DataFrame:
+    """Load performer requests, append the accepted rows and return the performer table as it then stands."""
+    tables = tables or _new_tables(spark, "append_rows")
+    load_performers(spark, data_dir, tables, run)
+    return writes.table_with_added(tables, _tables(spark, data_dir), "performer")
 
 
 def sample_event_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,19 +159,19 @@ def seller_injury_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.seller_injury_share(_tables(spark, data_dir))
 
 
-def enrich_performers(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def enrich_performers(spark: SparkSession, data_dir: str, tables: RunTables | None = None) -> DataFrame:
     frame = performers.performer_singer_musician_count(_tables(spark, data_dir))
-    return writes.publish(store or _store(spark, "enrich_performers"), frame, "performer_enriched")
+    return (tables or _new_tables(spark, "enrich_performers")).write(frame, "performer_enriched")
 
 
-def enrich_events(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def enrich_events(spark: SparkSession, data_dir: str, tables: RunTables | None = None) -> DataFrame:
     frame = events.enrich_events(_tables(spark, data_dir))
-    return writes.publish(store or _store(spark, "enrich_events"), frame, "live_event_enriched")
+    return (tables or _new_tables(spark, "enrich_events")).write(frame, "live_event_enriched")
 
 
-def enrich_ticket_sellers(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def enrich_ticket_sellers(spark: SparkSession, data_dir: str, tables: RunTables | None = None) -> DataFrame:
     frame = incidents.seller_injury_share(_tables(spark, data_dir))
-    return writes.publish(store or _store(spark, "enrich_ticket_sellers"), frame, "ticket_seller_enriched")
+    return (tables or _new_tables(spark, "enrich_ticket_sellers")).write(frame, "ticket_seller_enriched")
 
 
 def incident_ticket_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,9 +189,9 @@ def patron_age(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dedupe_ticket_feed(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def dedupe_ticket_feed(spark: SparkSession, data_dir: str, tables: RunTables | None = None) -> DataFrame:
     frame = tickets.distinct_tickets(_tables(spark, data_dir).ticket)
-    return writes.publish(store or _store(spark, "dedupe_ticket_feed"), frame, "ticket_clean")
+    return (tables or _new_tables(spark, "dedupe_ticket_feed")).write(frame, "ticket_clean")
 
 
 # Rules, verdicts and gates
@@ -223,101 +219,117 @@ def rule_seller_sold_to_minor(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_seller_sold_to_minor(_tables(spark, data_dir), AS_OF)
 
 
-def audit_rules(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def audit_rules(spark: SparkSession, data_dir: str, tables: RunTables | None = None) -> DataFrame:
     frame = rules.audit_rules(_tables(spark, data_dir), AS_OF)
-    return writes.publish(store or _store(spark, "audit_rules"), frame, "rule_verdicts")
+    return (tables or _new_tables(spark, "audit_rules")).write(frame, "rule_verdicts")
 
 
-def audit_rules_all(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def audit_rules_all(spark: SparkSession, data_dir: str, tables: RunTables | None = None) -> DataFrame:
     frame = rules.audit_rules(_tables(spark, data_dir), AS_OF, rules=rules.ALL_RULES)
-    return writes.publish(store or _store(spark, "audit_rules_all"), frame, "rule_verdicts")
+    return (tables or _new_tables(spark, "audit_rules_all")).write(frame, "rule_verdicts")
 
 
 def _gate_orders(
-    spark: SparkSession, data_dir: str, scope: str, store: TableStore, run: str, since: dt.datetime, as_of: dt.date
+    spark: SparkSession, data_dir: str, scope: str, tables: RunTables, run: str, since: dt.datetime, as_of: dt.date
 ) -> DataFrame:
-    """Orders placed from ``since`` on are the batch. Earlier ones are the order table a new store starts from."""
+    """Orders placed from ``since`` on are the batch; earlier ones are the order table as it was."""
     t = _tables(spark, data_dir)
     new = F.coalesce(F.col("ordered_at") >= F.lit(since), F.lit(False))
-    if not store.has_part("ticket_order", "base"):
-        store.write(t.ticket_order.where(~new), "ticket_order", "base")
-    existing = writes.store_tables(store, t, "ticket_order", until=f"batch-{run}")
-    return writes.gate_order_batch(store, existing, t.ticket_order.where(new), as_of, run, scope)
+    orders, run = t.ticket_order, f"gate-{run}"
+    earlier = t.with_table("ticket_order", orders.where(~new))
+    existing = earlier.with_table("ticket_order", writes.table_with_added(tables, earlier, "ticket_order", run))
+    return writes.gate_order_batch(tables, existing, orders.where(new), as_of, run, scope)
 
 
 def enforce_order_rules(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly",
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "nightly",
     since: dt.datetime = BATCH_START, as_of: dt.date = AS_OF,
 ) -> DataFrame:
-    return _gate_orders(spark, data_dir, "row", store or _store(spark, "enforce_order_rules"), run, since, as_of)
+    tables = tables or _new_tables(spark, "enforce_order_rules")
+    return _gate_orders(spark, data_dir, "row", tables, run, since, as_of)
 
 
 def enforce_order_rules_global(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly",
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "nightly",
     since: dt.datetime = BATCH_START, as_of: dt.date = AS_OF,
 ) -> DataFrame:
-    return _gate_orders(
-        spark, data_dir, "table", store or _store(spark, "enforce_order_rules_global"), run, since, as_of)
+    tables = tables or _new_tables(spark, "enforce_order_rules_global")
+    return _gate_orders(spark, data_dir, "table", tables, run, since, as_of)
 
 
-def enforce_performance_rules(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    store = store or _store(spark, "enforce_performance_rules")
-    writes.register_base(store, data_dir, "performance")
-    t = writes.store_tables(store, _tables(spark, data_dir), "performance", until="load-nightly")
-    return writes.gate_performance_load(store, t, run="nightly")
+def enforce_performance_rules(
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "nightly"
+) -> DataFrame:
+    """Load performance requests and append those whose event has guards enough for a Musician act."""
+    tables, run = tables or _new_tables(spark, "enforce_performance_rules"), f"gate-{run}"
+    return writes.gate_performance_load(tables, writes.tables_before(tables, _tables(spark, data_dir), run), run)
 
 
 def enforce_performance_rules_global(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly"
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "nightly"
 ) -> DataFrame:
     """Append the loaded performances only if no performance, old or new, breaks the security rule."""
-    store = store or _store(spark, "enforce_performance_rules_global")
-    writes.register_base(store, data_dir, "performance")
-    t = writes.store_tables(store, _tables(spark, data_dir), "performance", until=f"load-{run}")
-    _, loaded = writes.stage_and_read(store, loads.load_performances(t), "performance_load_outcome", run)
-    batch = loaded.where(F.col("status") == loads.ACCEPTED).drop("status", "reason")
+    tables, run = tables or _new_tables(spark, "enforce_performance_rules_global"), f"gate-{run}"
+    t = writes.tables_before(tables, _tables(spark, data_dir), run)
+    batch = loads.load_performances(t).where(F.col("status") == loads.ACCEPTED)
     after = t.with_table("performance", t.performance.unionByName(batch.select(*schemas.PERFORMANCE.names)))
-    return writes.gate_table(store, "performance", batch, ["request_id", "performance_id"], "musician_security",
-                             rules.rule_musician_security(after), f"load-{run}")
+    return writes.gate_table(tables, "performance", batch, ["request_id", "performance_id"], "musician_security",
+                             rules.rule_musician_security(after), run)
+
+
+def enforce_event_seller_rules(
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "nightly", as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Load event-seller requests and append those whose ticket seller has not sold to a minor."""
+    tables, run = tables or _new_tables(spark, "enforce_event_seller_rules"), f"gate-{run}"
+    t = writes.tables_before(tables, _tables(spark, data_dir), run)
+    return writes.gate_event_seller_load(tables, t, rules.sellers_to_minors(t, kept_sales(tables, t, as_of)), run)
+
+
+def kept_sales(tables: RunTables, t: Tables, as_of: dt.date, refresh: bool = False) -> DataFrame:
+    """Tickets sold per event seller that the rules on sellers and events judge, counted once and then kept.
+
+    Gates read these totals instead of all tickets. ``refresh`` counts anew, as is due after new tickets came in.
+    """
+    name = f"rule_sales_{as_of:%Y%m%d}"
+    kept = tables.read(name, rules.RULE_SALES_SCHEMA)
+    return tables.write(rules.rule_sales(t, as_of), name) if refresh or kept.isEmpty() else kept
 
 
 def _gate_new_rows(
-    spark: SparkSession, data_dir: str, table: str, key: str, rule: str, violations, first_new_id: int | None,
-    store: TableStore, run: str,
+    spark: SparkSession, data_dir: str, table: str, rule: str, violations, first_new_id: int | None,
+    tables: RunTables, run: str, as_of: dt.date,
 ) -> DataFrame:
     """Rows of ``table`` with ids from ``first_new_id`` on, by default the last tenth of the ids, are the batch."""
-    t = _tables(spark, data_dir)
+    t, key, run = _tables(spark, data_dir), schemas.KEYS[table], f"gate-{run}"
     if first_new_id is None:
-        first_new_id = (t[table].agg(F.max(key)).first()[0] or 0) * 9 // 10 + 1
+        first_new_id = loads.current_max(t[table], key) * 9 // 10 + 1
     new = F.coalesce(F.col(key) >= first_new_id, F.lit(False))
-    if not store.has_part(table, "base"):
-        store.write(t[table].where(~new), table, "base")
-    batch = t[table].where(new)
-    existing = store.read(table, schemas.TABLES[table], until=f"batch-{run}")
+    batch, earlier = t[table].where(new), t.with_table(table, t[table].where(~new))
+    existing = writes.table_with_added(tables, earlier, table, run)
     after = t.with_table(table, existing.unionByName(batch))
-    return writes.gate_table(store, table, batch, [key], rule, violations(after), f"batch-{run}")
+    return writes.gate_table(tables, table, batch, [key], rule, violations(after, kept_sales(tables, t, as_of)), run)
 
 
 def enforce_ticket_seller_rules_global(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly",
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "nightly",
     first_new_id: int | None = None, as_of: dt.date = AS_OF,
 ) -> DataFrame:
     """Append new ticket sellers only if no seller, old or new, sold to a minor."""
     return _gate_new_rows(
-        spark, data_dir, "ticket_seller", "ticket_seller_id", "seller_sold_to_minor",
-        lambda t: rules.rule_seller_sold_to_minor(t, as_of), first_new_id,
-        store or _store(spark, "enforce_ticket_seller_rules_global"), run)
+        spark, data_dir, "ticket_seller", "seller_sold_to_minor", rules.sellers_to_minors, first_new_id,
+        tables or _new_tables(spark, "enforce_ticket_seller_rules_global"), run, as_of)
 
 
 def enforce_event_rules_global(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, run: str = "nightly",
-    first_new_id: int | None = None, limit: int = rules.ATTENDANCE_LIMIT,
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "nightly",
+    first_new_id: int | None = None, limit: int = rules.ATTENDANCE_LIMIT, as_of: dt.date = AS_OF,
 ) -> DataFrame:
     """Append new events only if no event name, old and new events pooled, is over the attendance limit."""
     return _gate_new_rows(
-        spark, data_dir, "live_event", "event_id", "attendance_threshold",
-        lambda t: rules.rule_attendance_threshold(t, limit), first_new_id,
-        store or _store(spark, "enforce_event_rules_global"), run)
+        spark, data_dir, "live_event", "attendance_threshold",
+        lambda t, sales: rules.names_over_limit(t, sales, limit), first_new_id,
+        tables or _new_tables(spark, "enforce_event_rules_global"), run, as_of)
 
 
 def security_staffing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,8 +391,8 @@ REPORTS = (
 )
 
 
-def publish_reports(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Write the six reports as tables in one commit and return each one's row count."""
+def publish_reports(spark: SparkSession, data_dir: str, tables: RunTables | None = None) -> DataFrame:
+    """Write the six reports as tables and return each one's row count."""
     t = _tables(spark, data_dir)
     frames = {
         "performer_event_counts": performers.performer_event_counts(t),
@@ -390,7 +402,7 @@ def publish_reports(spark: SparkSession, data_dir: str, store: TableStore | None
         "incident_type_vip_counts": incidents.incident_type_vip_counts(t),
         "incident_type_dense_rank": incidents.incident_type_dense_rank(t),
     }
-    written = writes.publish_all(store or _store(spark, "publish_reports"), frames)
+    written = writes.publish_all(tables or _new_tables(spark, "publish_reports"), frames)
     counts = [
         written[name].agg(F.count(F.lit(1)).alias("num_rows")).select(F.lit(name).alias("report_name"), "num_rows")
         for name in REPORTS

@@ -1,8 +1,10 @@
-"""Jobs that write: loads that append, published tables, verdicts and gated batches.
+"""Jobs that write: loads and gates that add rows to a table run by run, and published tables.
 
-Each job stages every table it writes and commits them together at the end, so
-a run that fails writes nothing visible, and re-running a run under the same
-``run`` name replaces its own parts instead of appending twice.
+A table of the source folder is never changed. Rows added to table ``x`` are kept in
+``x_added``, one partition per run: every row a load or gate judged, with its status
+and reason. The table as it stands is the source's rows and the accepted ones
+(``table_with_added``). One write per table so holds both the new rows and the
+rejected ones, and repeating a run replaces its rows instead of adding them twice.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stagedoor import schemas
 from stagedoor.operators import loads, rules
-from stagedoor.plans.store import Staged, TableStore
-from stagedoor.sources.tables import Tables, table_path
+from stagedoor.plans.runs import RUN, RunTables
+from stagedoor.sources.tables import Tables
 
 OUTCOME_SCHEMA = StructType(
     [
@@ -29,197 +31,159 @@ OUTCOME_SCHEMA = StructType(
         StructField("new_id", LongType()),
     ]
 )
+UNKNOWN_REQUESTS = "unknown_request"
+LOAD_KINDS = loads.LOAD_KINDS
 
 
-def register_base(store: TableStore, folder: str, *names: str) -> None:
-    """Make existing source tables the ``base`` part of the store's tables, without copying them."""
-    store.commit(*[Staged(name, "base", table_path(folder, name)) for name in names if not store.has_part(name, "base")])
-
-
-def store_tables(store: TableStore, t: Tables, *names: str, until: str | None = None) -> Tables:
-    """``t`` with ``names`` read from the store as committed before the part ``until`` first came."""
-    for name in names:
-        t = t.with_table(name, store.read(name, schemas.TABLES[name], until=until))
-    return t
-
-
-def _stage_read(store: TableStore, frame: DataFrame, table: str, part: str, schema: StructType) -> tuple[Staged, DataFrame]:
-    staged = store.stage(frame, table, part)
-    return staged, store.spark.read.schema(schema).parquet(staged.path)
-
-
-def stage_and_read(store: TableStore, frame: DataFrame, table: str, part: str) -> tuple[Staged, DataFrame]:
-    """Stage ``frame`` as ``part`` of ``table`` and return it read back from the staged files."""
-    return _stage_read(store, frame, table, part, frame.schema)
-
-
+def target_id(kind: str) -> str:
+    """Surrogate key column of the table that the load of ``kind`` adds to, which is named after the kind."""
+    return f"{kind}_id"
 
-_TARGETS = {
-    "performer": ("performer", "performer_id", ["performer_id", "performer_type_id", "performer_name"]),
-    "performance": ("performance", "performance_id",
-                    ["performance_id", "event_id", "performer_id", "stage_id", "perform_start_us", "perform_end_us"]),
-    "event_seller": ("event_seller", "event_seller_id", ["event_seller_id", "ticket_seller_id", "event_id"]),
-}
 
+def added_schema(table: str) -> StructType:
+    """Columns of ``{table}_added``: those of the table, the request a row came by, and its verdict."""
+    return StructType([StructField("request_id", LongType()), *schemas.TABLES[table].fields,
+                       StructField("status", StringType()), StructField("reason", StringType())])
 
-LOAD_KINDS = loads.LOAD_KINDS
 
+def add_rows(tables: RunTables, table: str, judged: DataFrame, run: str) -> DataFrame:
+    """Keep the judged rows of one run; accepted ones are part of ``table`` from then on. Returns them as written."""
+    columns = [F.col(f.name) if f.name in judged.columns else F.lit(None).cast(f.dataType).alias(f.name)
+               for f in added_schema(table)]
+    return tables.write(judged.select(*columns), f"{table}_added", run)
 
-def target_table(kind: str) -> str:
-    """Table that the load of ``kind`` appends to."""
-    return _TARGETS[kind][0]
 
+def table_with_added(tables: RunTables, t: Tables, table: str, before: str | None = None) -> DataFrame:
+    """Rows of ``table`` in ``t`` and those that runs added.
 
-def target_id(kind: str) -> str:
-    """Surrogate key column of the table that the load of ``kind`` appends to."""
-    return _TARGETS[kind][1]
+    With ``before``, the rows as that run sees them: without its own, and, if it
+    gave out ids in an earlier try, without any from its first id on. A repeated
+    run so sees what it saw at first and gives out the same ids.
+    """
+    key, columns = schemas.TABLES[table].names[0], schemas.TABLES[table].names
+    added = tables.read_runs(f"{table}_added", added_schema(table)).where(F.col("status") == loads.ACCEPTED)
+    if before is None:
+        return t[table].select(*columns).unionByName(added.select(*columns))
+    own = F.col("request_id").isNotNull() & (F.col(RUN) == before)
+    first = added.where(own).agg(F.min(key)).first()[0]
+    rows = t[table].select(*columns).unionByName(added.where(F.col(RUN) != before).select(*columns))
+    return rows if first is None else rows.where(F.col(key) < first)
+
+
+def tables_before(tables: RunTables, t: Tables, run: str) -> Tables:
+    """``t`` with the tables that loads add to as ``run`` sees them."""
+    for table in LOAD_KINDS:
+        t = t.with_table(table, table_with_added(tables, t, table, run))
+    return t
 
 
-def _load(kind: str, t: Tables) -> DataFrame:
-    return {"performer": loads.load_performers, "performance": loads.load_performances,
-            "event_seller": loads.load_event_sellers}[kind](t)
+_LOADS = {"performer": loads.load_performers, "performance": loads.load_performances,
+          "event_seller": loads.load_event_sellers}
 
 
-def apply_load(store: TableStore, t: Tables, kind: str, run: str) -> DataFrame:
-    """Run the load of ``kind``; append accepted rows to its table and keep rejected requests with reasons.
+def apply_load(tables: RunTables, t: Tables, kind: str, run: str, high_id: int | None = None) -> DataFrame:
+    """Run the load of ``kind`` and keep its outcome per request; accepted rows are part of its table from then on.
 
-    ``t`` must show the tables as they were before this run. Returns the
-    per-request outcome as written.
+    ``t`` must show the tables as they were before this run.
     """
-    table, _, columns = _TARGETS[kind]
-    outcome = _load(kind, t)
-    staged_outcome, written = _stage_read(store, outcome, f"{kind}_load_outcome", run, outcome.schema)
-    accepted = written.where(F.col("status") == loads.ACCEPTED).select(*columns)
-    rejected = written.where(F.col("status") == loads.REJECTED)
-    staged = [staged_outcome, store.stage(accepted, table, f"load-{run}"), store.stage(rejected, f"{kind}_rejects", run)]
-    store.commit(*staged)
-    return written
-
-
-def _stage_kind(
-    store: TableStore, t: Tables, run: str, kind: str, id_tables: dict[str, DataFrame] | None
-) -> tuple[list[Staged], DataFrame]:
-    """Run the load of one kind and stage its outcome, appended rows and rejects (uncommitted)."""
-    table, id_col, columns = _TARGETS[kind]
-    seen = t if not id_tables or kind not in id_tables else t.with_table(table, id_tables[kind])
-    outcome = _load(kind, seen)
-    part, written = _stage_read(store, outcome, f"{kind}_load_outcome", run, outcome.schema)
-    staged = [
-        part,
-        store.stage(written.where(F.col("status") == loads.ACCEPTED).select(*columns), table, f"load-{run}"),
-        store.stage(written.where(F.col("status") == loads.REJECTED), f"{kind}_rejects", run),
-    ]
-    return staged, written.select("request_id", F.lit(kind).alias("request_kind"), "status", "reason",
-                                  F.col(id_col).alias("new_id"))
+    outcome = _LOADS[kind](t, high_id=high_id)
+    return add_rows(tables, kind, outcome, run).select(*outcome.columns)
 
 
 def apply_write_requests(
-    store: TableStore, t: Tables, run: str, id_tables: dict[str, DataFrame] | None = None
+    tables: RunTables, t: Tables, run: str, high_ids: dict[str, int] | None = None
 ) -> DataFrame:
-    """Apply every request of the feed through its load in one commit; returns the outcome per request.
+    """Apply every request of the feed through its load; returns the outcome per request.
 
-    Keys resolve against ``t``. New ids of a kind go above the largest id of
-    ``id_tables[kind]`` when given, else above that of the target table in
-    ``t``. The three kinds write disjoint tables, so their Spark jobs are
-    submitted side by side from one thread each; nothing is visible until the
-    single commit at the end.
+    Keys resolve against ``t``. New ids of a kind go above ``high_ids[kind]`` when
+    given, else above the largest id of the target table in ``t``. The three kinds
+    add to different tables, so their Spark jobs are submitted side by side.
     """
-    with ThreadPoolExecutor(max_workers=len(loads.LOAD_KINDS)) as pool:
-        per_kind = list(pool.map(lambda kind: _stage_kind(store, t, run, kind, id_tables), loads.LOAD_KINDS))
-    staged = [part for parts, _ in per_kind for part in parts]
-    outcomes = [outcome for _, outcome in per_kind]
-    unknown = t.write_request.where(
-        ~F.col("request_kind").isin(list(loads.LOAD_KINDS)) | F.col("request_kind").isNull()
-    ).select("request_id", "request_kind", F.lit(loads.REJECTED).alias("status"),
-             F.lit(loads.UNKNOWN_KIND).alias("reason"), F.lit(None).cast("bigint").alias("new_id"))
-    staged.append(store.stage(unknown, "unknown_kind_rejects", run))
-    combined = reduce(DataFrame.unionByName, outcomes + [unknown])
-    staged_all, result = _stage_read(store, combined, "write_request_outcome", run, OUTCOME_SCHEMA)
-    staged.append(staged_all)
-    store.commit(*staged)
-    return result
-
-
-def publish(store: TableStore, frame: DataFrame, table: str) -> DataFrame:
-    """Replace the published version of ``table`` with ``frame``; returns the table as written."""
-    staged, written = _stage_read(store, frame, table, "main", frame.schema)
-    store.commit(staged)
-    return written
-
-
-def publish_all(store: TableStore, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Publish several tables so that they replace their earlier versions together or not at all."""
-    staged, written = [], {}
-    for name, frame in frames.items():
-        part, read_back = _stage_read(store, frame, name, "main", frame.schema)
-        staged.append(part)
-        written[name] = read_back
-    store.commit(*staged)
-    return written
+    with ThreadPoolExecutor(max_workers=len(LOAD_KINDS)) as pool:
+        outcomes = list(pool.map(
+            lambda kind: apply_load(tables, t, kind, run, (high_ids or {}).get(kind)), LOAD_KINDS))
+    unknown = tables.write(loads.unknown_requests(t), UNKNOWN_REQUESTS, run)
+    return reduce(DataFrame.unionByName, [
+        outcome.select("request_id", F.lit(kind).alias("request_kind"), "status", "reason",
+                       F.col(target_id(kind)).alias("new_id"))
+        for kind, outcome in zip(LOAD_KINDS, outcomes, strict=True)] + [unknown])
+
+
+def request_outcomes(tables: RunTables) -> DataFrame:
+    """Outcome of every request that any run has applied."""
+    known = [
+        tables.read(f"{kind}_added", added_schema(kind)).select(
+            "request_id", F.lit(kind).alias("request_kind"), "status", "reason", F.col(target_id(kind)).alias("new_id"))
+        for kind in LOAD_KINDS
+    ]
+    return reduce(DataFrame.unionByName, known + [tables.read(UNKNOWN_REQUESTS, OUTCOME_SCHEMA)])
+
+
+def publish_all(tables: RunTables, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace the published version of each table; returns the tables as written."""
+    return {name: tables.write(frame, name) for name, frame in frames.items()}
 
 
 def gate_order_batch(
-    store: TableStore, t: Tables, batch: DataFrame, as_of: dt.date, run: str, scope: str = "row"
+    tables: RunTables, t: Tables, batch: DataFrame, as_of: dt.date, run: str, scope: str = "row"
 ) -> DataFrame:
-    """Gate new orders on the age rules and append the accepted ones to the order table.
+    """Gate new orders on the age rules and add the accepted ones to the order table.
 
     ``t.ticket_order`` holds the existing orders. With ``scope='row'`` each order
-    is judged alone, accepted orders are appended and rejected ones quarantined
-    with their reason. With ``scope='table'`` the VIP age rule is checked over
-    existing plus new orders, and any violation rejects the whole batch, which
-    then writes nothing.
+    is judged alone; rejected orders are kept aside with their reason. With
+    ``scope='table'`` the VIP age rule is checked over existing plus new orders,
+    and any violation rejects the whole batch, which then writes nothing.
     """
     if scope == "row":
-        verdict = rules.gate_orders(t, batch, as_of)
-        staged_verdict, written = _stage_read(store, verdict, "order_gate_outcome", run, verdict.schema)
-        judged = batch.join(written, "order_id")
-        accepted = judged.where(F.col("status") == loads.ACCEPTED).select(*schemas.TICKET_ORDER.names)
-        quarantined = judged.where(F.col("status") == loads.REJECTED).select(*schemas.TICKET_ORDER.names, "reason")
-        store.commit(staged_verdict, store.stage(accepted, "ticket_order", f"batch-{run}"),
-                     store.stage(quarantined, "ticket_order_quarantine", run))
-        return written
+        judged = batch.join(rules.gate_orders(t, batch, as_of), "order_id")
+        return add_rows(tables, "ticket_order", judged, run).select("order_id", "status", "reason")
     if scope != "table":
         raise ValueError("scope must be 'row' or 'table'")
-    combined = t.with_table("ticket_order", t.ticket_order.unionByName(batch))
-    verdict, rejected = rules.gate_orders_globally(combined, batch, as_of)
-    if rejected:
-        return verdict
-    staged_verdict, written = _stage_read(store, verdict, "order_gate_outcome", run, verdict.schema)
-    store.commit(staged_verdict, store.stage(batch.select(*schemas.TICKET_ORDER.names), "ticket_order", f"batch-{run}"))
-    return written
+    after = t.with_table("ticket_order", t.ticket_order.unionByName(batch))
+    return gate_table(tables, "ticket_order", batch, ["order_id"], "vip_min_age", rules.rule_vip_min_age(after, as_of), run)
 
 
 def gate_table(
-    store: TableStore, table: str, batch: DataFrame, key: list[str], rule: str, violations: DataFrame, part: str
+    tables: RunTables, table: str, batch: DataFrame, key: list[str], rule: str, violations: DataFrame, run: str
 ) -> DataFrame:
-    """Append ``batch`` to ``table`` as ``part`` only if ``violations`` is empty; the verdict of each row by ``key``.
+    """Add ``batch`` to ``table`` only if ``violations`` is empty; the verdict of each row by ``key``.
 
     ``violations`` are those of the table with the batch in it. A rejected batch writes nothing.
     """
     rejected = not violations.isEmpty()
-    if not rejected:
-        store.write(batch.select(*schemas.TABLES[table].names), table, part)
-    return batch.select(
-        *key,
-        F.lit("rejected" if rejected else "accepted").alias("status"),
+    judged = batch.drop("status", "reason").select(
+        "*",
+        F.lit(loads.REJECTED if rejected else loads.ACCEPTED).alias("status"),
         F.lit(rule if rejected else None).cast("string").alias("reason"),
     )
+    return (judged if rejected else add_rows(tables, table, judged, run)).select(*key, "status", "reason")
+
+
+def _add_judged(tables: RunTables, table: str, loaded: DataFrame, verdict: DataFrame, run: str) -> DataFrame:
+    """Keep loaded requests, those rejected that ``verdict`` (request_id, broken) names; returns rows the load accepted."""
+    judged = loaded.join(verdict, "request_id", "left").withColumn(
+        "status", F.when(F.col("broken").isNotNull(), F.lit(loads.REJECTED)).otherwise(F.col("status"))
+    ).withColumn("reason", F.coalesce("broken", "reason"))
+    return add_rows(tables, table, judged, run).where(F.col(schemas.KEYS[table]).isNotNull())
 
 
-def gate_performance_load(store: TableStore, t: Tables, run: str) -> DataFrame:
-    """Load performance requests, gate the accepted ones on the security rule, append those that pass."""
+def gate_performance_load(tables: RunTables, t: Tables, run: str) -> DataFrame:
+    """Load performance requests and add those that also pass the security rule; returns the rule's verdicts.
+
+    Requests that the load itself rejects are kept with its reason, but have no verdict of the rule.
+    """
     loaded = loads.load_performances(t)
-    staged_load, written_load = _stage_read(store, loaded, "performance_load_outcome", run, loaded.schema)
-    batch = written_load.where(F.col("status") == loads.ACCEPTED)
-    verdict = rules.gate_performances(t, batch)
-    staged_verdict, written = _stage_read(store, verdict, "performance_gate_outcome", run, verdict.schema)
-    judged = batch.drop("status", "reason").join(written.drop("performance_id"), "request_id")
-    columns = _TARGETS["performance"][2]
-    store.commit(
-        staged_load,
-        staged_verdict,
-        store.stage(judged.where(F.col("status") == loads.ACCEPTED).select(*columns), "performance", f"load-{run}"),
-        store.stage(judged.where(F.col("status") == loads.REJECTED).select(*columns, "reason"),
-                    "performance_rejects", run),
-    )
-    return written
+    verdict = rules.gate_performances(t, loaded.where(F.col("status") == loads.ACCEPTED)).select(
+        "request_id", F.col("reason").alias("broken"))
+    return _add_judged(tables, "performance", loaded, verdict, run).select(
+        "request_id", "performance_id", "status", "reason")
+
+
+def gate_event_seller_load(tables: RunTables, t: Tables, barred: DataFrame, run: str) -> DataFrame:
+    """Load event-seller requests and add those whose ticket seller is not among ``barred``; returns the verdicts."""
+    loaded = loads.load_event_sellers(t)
+    verdict = loaded.where(F.col("status") == loads.ACCEPTED).join(
+        barred.select("ticket_seller_id"), "ticket_seller_id", "left_semi"
+    ).select("request_id", F.lit("seller_sold_to_minor").alias("broken"))
+    return _add_judged(tables, "event_seller", loaded, verdict, run).select(
+        "request_id", "event_seller_id", "ticket_seller_id", "status", "reason")

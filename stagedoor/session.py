@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.stagedoor.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -76,3 +76,11 @@ def warehouse_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the warehouse root."""
     return f"{warehouse_root(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def snapshot(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` once and return it as read back, so that steps after it share one computation."""
+    spark = frame.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/snapshots/{name}-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -142,14 +142,17 @@ def test_loads_reject_with_first_failure_and_number_accepted(t):
 def test_order_gates_row_and_table_scope(spark, t):
     from golden import T0
     from stagedoor import schemas
+    from stagedoor.plans import writes
+    from stagedoor.plans.runs import RunTables
+    from stagedoor.session import fresh_folder
 
     batch = spark.createDataFrame([(6, 1, 31, T0), (7, 3, 31, T0)], schemas.TICKET_ORDER)
     row = {r.order_id: (r.status, r.reason) for r in rules.gate_orders(t, batch, AS_OF).collect()}
     assert row == {6: ("accepted", None), 7: ("rejected", "vip_min_age")}
-    combined = t.with_table("ticket_order", t.ticket_order.unionByName(batch))
-    verdict, rejected = rules.gate_orders_globally(combined, batch, AS_OF)
-    assert rejected
+    tables = RunTables(spark, fresh_folder(spark, "gate"))
+    verdict = writes.gate_order_batch(tables, t, batch, AS_OF, "first", scope="table")
     assert {r.status for r in verdict.collect()} == {"rejected"}
+    assert tables.read("ticket_order_added", batch.schema).isEmpty()
 
 
 def test_event_scorecard(t):

@@ -44,3 +44,18 @@ def test_flagship_reads_only_the_ticket_columns_it_counts(spark, data_root):
     plan = plan_of(jobs.performer_ticket_rank(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<ticket_id:bigint,event_seller_id:bigint>" in plan
     assert "order_id" not in plan
+
+
+def test_only_linked_tickets_are_shuffled(spark, data_root):
+    for job in (jobs.seller_injury_share, jobs.incident_type_vip_counts):
+        plan = plan_of(job(spark, os.path.join(data_root, "sf0.001")))
+        tickets = next(line for line in plan.splitlines() if "FileScan" in line and "/ticket.parquet" in line)
+        above = plan.splitlines()[:plan.splitlines().index(tickets)][::-1]
+        semi = next(i for i, line in enumerate(above) if "LeftSemi" in line)
+        assert not any("Exchange hashpartitioning" in line for line in above[:semi])
+
+
+def test_the_request_feed_is_read_once(spark, data_root):
+    plan = plan_of(jobs.resolve_request_keys(spark, os.path.join(data_root, "sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 5 and sum("/write_request.parquet" in line for line in scans) == 1

@@ -16,7 +16,6 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from compare import spark_rows
 from stagedoor import schemas
@@ -128,16 +127,25 @@ def test_vip_counts_per_event_do_not_double_count(spark, tmp_path, data_dir, t):
     target = fresh_target(spark, "test_event_vip_ticket_count")
     run_in_two_starts(feed, lambda s: ops.start_event_vip_ticket_count(s, t, target), target.checkpoint)
     want = events.vip_tickets_per_event(t).where(F.col("num_vip_tickets") > 0)
-    got = target.store.read("event_vip_ticket_count", want.schema)
+    got = target.tables.read_state("event_vip_ticket_count", want.schema)
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_vip_counts_leave_out_events_that_do_not_exist(spark, data_dir, t):
+    known = t.live_event.where(F.col("event_id") % 2 == 0)
+    target = fresh_target(spark, "test_vip_known_events")
+    drain(ops.start_event_vip_ticket_count(
+        read_feed(spark, data_dir, "ticket"), t.with_table("live_event", known), target))
+    want = events.vip_tickets_per_event(t).where((F.col("num_vip_tickets") > 0) & (F.col("event_id") % 2 == 0))
+    assert spark_rows(target.tables.read_state("event_vip_ticket_count", want.schema)) == spark_rows(want)
+
+
 def test_performer_rank_stream_equals_batch_ranking(spark, tmp_path, data_dir, t):
     feed = make_feed(spark, tmp_path, data_dir, "ticket", parts=4, copies=0.3)
     target = fresh_target(spark, "test_performer_ticket_rank")
     run_in_two_starts(feed, lambda s: ops.start_performer_ticket_rank(s, t, target), target.checkpoint)
     want = performers.performer_ticket_rank(t)
-    got = target.store.read("performer_ticket_rank", want.schema)
+    got = target.tables.read_state("performer_ticket_rank", want.schema)
     assert spark_rows(got) == spark_rows(want)
 
 
@@ -146,14 +154,14 @@ def test_incident_rank_stream_equals_batch_ranking(spark, tmp_path, data_dir, t)
     target = fresh_target(spark, "test_incident_type_dense_rank")
     run_in_two_starts(feed, lambda s: ops.start_incident_type_dense_rank(s, t, target), target.checkpoint)
     want = incidents.incident_type_dense_rank(t)
-    assert spark_rows(target.store.read("incident_type_dense_rank", want.schema)) == spark_rows(want)
+    assert spark_rows(target.tables.read_state("incident_type_dense_rank", want.schema)) == spark_rows(want)
 
     counts_target = fresh_target(spark, "test_incident_type_counts")
     counts_feed = Feed(spark, tmp_path / "feed2", "incident", feed.files)
     run_in_two_starts(counts_feed, lambda s: ops.start_incident_type_counts(s, t, counts_target),
                       counts_target.checkpoint)
     want = incidents.incident_type_counts(t)
-    assert spark_rows(counts_target.store.read("incident_type_counts", want.schema)) == spark_rows(want)
+    assert spark_rows(counts_target.tables.read_state("incident_type_counts", want.schema)) == spark_rows(want)
 
 
 def test_attendance_alerts_fire_once_per_name(spark, tmp_path, data_dir, t):
@@ -161,9 +169,9 @@ def test_attendance_alerts_fire_once_per_name(spark, tmp_path, data_dir, t):
     target = fresh_target(spark, "test_attendance_threshold")
     run_in_two_starts(feed, lambda s: ops.start_attendance_threshold(s, t, target), target.checkpoint)
     want = spark_rows(rules.rule_attendance_threshold(t))
-    flags = target.store.read(ops.ATTENDANCE_FLAGS, ops.ALERT_SCHEMA).select("event_name", "num_tickets")
+    flags = target.tables.read_state(ops.ATTENDANCE_FLAGS, ops.ALERT_SCHEMA).select("event_name", "num_tickets")
     assert spark_rows(flags) == want
-    alerts = target.store.read(ops.ATTENDANCE_ALERTS, ops.ALERT_SCHEMA)
+    alerts = target.tables.read_state(ops.ATTENDANCE_ALERTS, ops.ALERT_SCHEMA)
     assert alerts.count() == len(want)
     assert alerts.select("name_key").distinct().count() == len(want)
 
@@ -172,7 +180,7 @@ def test_minor_seller_alerts_fire_once_per_seller(spark, tmp_path, data_dir, t):
     feed = make_feed(spark, tmp_path, data_dir, "ticket", parts=4, copies=0.3)
     target = fresh_target(spark, "test_seller_sold_to_minor")
     run_in_two_starts(feed, lambda s: ops.start_seller_sold_to_minor(s, t, target, AS_OF), target.checkpoint)
-    got = target.store.read(ops.SELLER_ALERTS, ops.SELLER_SCHEMA)
+    got = target.tables.read_state(ops.SELLER_ALERTS, ops.SELLER_SCHEMA)
     assert spark_rows(got) == spark_rows(rules.rule_seller_sold_to_minor(t, AS_OF))
 
 
@@ -181,20 +189,16 @@ def test_order_gate_judges_every_order_once(spark, tmp_path, data_dir, t):
     target = fresh_target(spark, "test_order_age_gate")
     run_in_two_starts(feed, lambda s: ops.start_order_age_gate(s, t, target, AS_OF), target.checkpoint)
     want = rules.gate_orders(t, t.ticket_order, AS_OF)
-    assert spark_rows(target.store.read("order_gate_outcome", want.schema)) == spark_rows(want)
-    accepted = target.store.read("ticket_order", schemas.TICKET_ORDER)
-    quarantine_schema = StructType(schemas.TICKET_ORDER.fields + [StructField("reason", StringType())])
-    quarantined = target.store.read("ticket_order_quarantine", quarantine_schema)
-    assert accepted.count() + quarantined.count() == t.ticket_order.count()
+    judged = target.tables.read("ticket_order_added", writes.added_schema("ticket_order"))
+    assert spark_rows(judged.select(want.columns)) == spark_rows(want)
 
 
 def test_write_requests_stream_judges_like_the_batch_loads(spark, tmp_path, data_dir, t):
     feed = make_feed(spark, tmp_path, data_dir, "write_request", parts=4)
     target = fresh_target(spark, "test_ingest_write_requests")
-    writes.register_base(target.store, data_dir, "performer", "performance", "event_seller")
     run_in_two_starts(feed, lambda s: ops.start_ingest_write_requests(s, t, target), target.checkpoint)
 
-    got = target.store.read("write_request_outcome", writes.OUTCOME_SCHEMA)
+    got = writes.request_outcomes(target.tables)
     want = jobs.load_write_requests(spark, data_dir)
     judged = ["request_id", "request_kind", "status", "reason"]
     assert spark_rows(got.select(*judged)) == spark_rows(want.select(*judged))
@@ -207,7 +211,7 @@ def test_write_requests_stream_judges_like_the_batch_loads(spark, tmp_path, data
         ids = [r.new_id for r in got.where((F.col("request_kind") == kind) & (F.col("status") == "accepted")).collect()]
         assert len(ids) == len(set(ids))
         assert all(i > start for i in ids)
-        appended = target.store.read(table, schemas.TABLES[table])
+        appended = writes.table_with_added(target.tables, t, table)
         assert appended.count() == t[table].count() + len(ids)
     assert got.where((F.col("status") == "rejected") & F.col("new_id").isNotNull()).count() == 0
 
@@ -244,4 +248,4 @@ def test_hot_copy_group_streams_to_the_same_results(spark, tmp_path, data_dir, t
     run_in_two_starts(rank_feed, lambda s: ops.start_performer_ticket_rank(s, t, rank_target),
                       rank_target.checkpoint)
     want = performers.performer_ticket_rank(t)
-    assert spark_rows(rank_target.store.read("performer_ticket_rank", want.schema)) == spark_rows(want)
+    assert spark_rows(rank_target.tables.read_state("performer_ticket_rank", want.schema)) == spark_rows(want)
