@@ -2,16 +2,17 @@
 
 Documents are tokenized, closed with an end id, and cut only where one alone is
 longer than a sequence. Pieces are dealt to partitions of bounded size and
-packed there by best-fit decreasing. Dual-feasible functions give a lower bound
-on the number of sequences a set of pieces needs; while the packing uses more
-than its bound, the pieces of poorly filled sequences are dealt anew across
-partitions and packed again.
+packed there by best-fit decreasing. Dual-feasible functions give each partition a
+lower bound on the number of sequences its pieces need. Partitions that use more
+exchange the pieces of their poorly filled sequences and pack them again.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 from stagedoor.llm.frames import slices, texts_of, written
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PACKED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long, used long"
+PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
+# ``gap``: sequences that the partition used beyond its lower bound.
+PACKED_SCHEMA = PIECE_SCHEMA + ", row long, sequence_id long, offset long, used long, gap long"
 
 END_ID = 0
 # Words a worker remembers with their ids; at the limit it starts over.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 1_000_000
 # ASCII signs that, at the end of a word, are a token group of their own.
 _TAIL = '.,;:!?|%$#*&"()'
 # Signs that str.split() takes for white space and tokenizers do not.
@@ -50,6 +53,13 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {}
+        # Whether each id ends a word; empty if the tokenizer does not mark ends.
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1 if suffix else 0, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        upper, lower = self._encode([string.ascii_uppercase, string.ascii_lowercase])
+        self.ignores_case = upper == lower
 
     @classmethod
     def load(cls, path: str) -> "WordTokenizer":
@@ -63,20 +73,39 @@ class WordTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.asarray(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """As ``_encode``, for words of letters alone: encoded as one text, which is cut after each id that ends a word."""
+        if words and len(self.ends_word):
+            [found] = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.asarray(found.ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(words):
+                joined = ids.tobytes()
+                return [joined[a:b] for a, b in zip([0, *ends], ends)]
+        return self._encode(words)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
         split = [None if _UNUSUAL_SPACE.search(text) else text.split() for text in texts]
-        unknown = {word for words in split if words for word in words}.difference(self.words)
+        unknown = set().union(*filter(None, split)).difference(self.words)
         parts = {}
         for word in unknown:
             core = word.rstrip(_TAIL)
-            parts[word] = (core, word[len(core):]) if core.isalpha() and len(core) < len(word) else (word,)
-        fresh = list({part for split_word in parts.values() for part in split_word}.difference(self.words))
-        self.words.update(zip(fresh, self._encode(fresh), strict=True))
+            tail = word[len(core):]
+            if core.isalpha():
+                core = core.lower() if self.ignores_case and core.isascii() else core
+                parts[word] = (core, tail) if tail else (core,)
+            else:
+                parts[word] = (word,)
+        fresh = {part for split_word in parts.values() for part in split_word}.difference(self.words)
+        letters = [part for part in fresh if part.isalpha()]
+        others = list(fresh.difference(letters))
+        self.words.update(zip(letters, self._encode_letters(letters), strict=True))
+        self.words.update(zip(others, self._encode(others), strict=True))
         for word, split_word in parts.items():
-            if len(split_word) > 1:
+            if split_word != (word,):
                 self.words[word] = b"".join([self.words[part] for part in split_word])
         get = self.words.__getitem__
         return [self._encode([text])[0] if words is None else b"".join(map(get, words))
@@ -156,50 +185,47 @@ def _pack_once(pieces: DataFrame, capacity: int, partition_rows: int, number: in
     parts = max(1, -(-number // partition_rows))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset, used = best_fit_decreasing(group["length"].to_numpy(), capacity)
+        lengths = group["length"].to_numpy()
+        sequence, offset, used = best_fit_decreasing(lengths, capacity)
         first = (turn << 56) + (int(group["part"].iloc[0]) << 28)
-        return group.drop(columns="part").assign(sequence_id=first + sequence, offset=offset, used=used[sequence])
+        gap = len(used) - least_sequences(np.bincount(lengths, minlength=capacity + 1))
+        return group.drop(columns="part").assign(
+            sequence_id=first + sequence, offset=offset, used=used[sequence], gap=gap)
 
-    part = F.pmod(F.xxhash64(F.lit(turn), *PIECE_COLUMNS), F.lit(parts))
+    part = F.pmod(F.xxhash64(F.lit(turn), "row"), F.lit(parts))
     return pieces.withColumn("part", part).groupBy("part").applyInPandas(pack, PACKED_SCHEMA)
 
 
-PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
-
-
-def _bound_and_count(packed: DataFrame, capacity: int) -> tuple[int, int, int]:
-    """Lower bound, sequences used, and pieces, from one row per length."""
-    rows = packed.groupBy("length").agg(
-        F.count("*").alias("n"), F.sum(F.when(F.col("offset") == 0, 1).otherwise(0)).alias("first")).collect()
-    counts = np.zeros(capacity + 1, np.int64)
-    for row in rows:
-        counts[row["length"]] = row["n"]
-    return least_sequences(counts), sum(row["first"] for row in rows), int(counts.sum())
+def _sequences_and_pieces(packed: DataFrame) -> tuple[int, int]:
+    return tuple(packed.agg(F.count_if(F.col("offset") == 0), F.count("*")).first())
 
 
 def pack_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, partition_rows: int = 100_000,
-                   well_filled: float = 0.98, turns: int = 4) -> DataFrame:
+                   well_filled: float = 0.98) -> DataFrame:
     """Pack all documents into as few sequences of ``capacity`` ids as the method finds.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null or
     empty text is its end id alone. Repeated rows are packed once each, with
     equal piece columns and a place of their own. A null ``doc_id`` stays null.
     An empty table gives no rows. Returns one row per piece with
-    ``sequence_id`` and ``offset``; ``used`` is the length used of its sequence.
+    ``sequence_id`` and ``offset``; ``used`` is the length used of its sequence, and ``gap``
+    how many sequences the partition that packed it used beyond its lower bound.
 
-    Sequences filled to less than ``well_filled`` are repacked across partitions
-    until the count meets its lower bound, a turn saves nothing, or ``turns`` end.
+    Partitions with a gap exchange the pieces of sequences filled to less than
+    ``well_filled``; all others add what is at most half full, one sequence each. This
+    goes on until no sequence is saved.
     """
-    pieces = written(token_pieces(docs, tokenizer_path, capacity), "pieces")
+    pieces = written(token_pieces(docs, tokenizer_path, capacity).withColumn(
+        "row", F.monotonically_increasing_id()), "pieces")
     packed = written(_pack_once(pieces, capacity, partition_rows, pieces.count(), 0), "packed")
-    for turn in range(1, turns):
-        bound, used, _ = _bound_and_count(packed, capacity)
-        if used <= bound:
+    loose = ((F.col("gap") > 0) & (F.col("used") < int(well_filled * capacity))) | (F.col("used") <= capacity // 2)
+    for turn in itertools.count(1):
+        before, number = _sequences_and_pieces(packed.filter(loose))
+        if before < 2:
             break
-        loose = packed.filter(F.col("used") < int(well_filled * capacity))
-        _, before, number = _bound_and_count(loose, capacity)
-        again = written(_pack_once(loose.select(*PIECE_COLUMNS), capacity, partition_rows, number, turn), "repacked")
-        if _bound_and_count(again, capacity)[1] >= before:
+        again = written(_pack_once(
+            packed.filter(loose).select(pieces.columns), capacity, partition_rows, number, turn), "repacked")
+        if _sequences_and_pieces(again)[0] >= before:
             break
-        packed = packed.filter(F.col("used") >= int(well_filled * capacity)).unionByName(again)
-    return packed
+        packed = packed.filter(~loose).unionByName(again)
+    return packed.drop("row")

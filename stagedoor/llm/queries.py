@@ -62,7 +62,7 @@ def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces packed into training sequences."""
     return packing.pack_sequences(
-        read_table(spark, data_dir, "documents"), tokenizer_file(), SEQUENCE_TOKENS).drop("used")
+        read_table(spark, data_dir, "documents"), tokenizer_file(), SEQUENCE_TOKENS).drop("used", "gap")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

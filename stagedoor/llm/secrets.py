@@ -32,6 +32,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Whatever may be a credential: long runs of the characters they are made of.
 RUN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+# What the parts of a run look like if it is no credential: a number, or a word in usual case that may end in a few digits.
+PLAIN_PART = re.compile(r"[0-9]+|[A-Z]+[0-9]{0,3}|[A-Za-z][a-z]*[0-9]{0,3}")
 LONGEST_TAUGHT = 128
 
 Span = tuple[int, int, int]
@@ -173,7 +175,7 @@ class Formats:
 
 
 def example_values(docs: DataFrame, examples: int) -> list[tuple[int, str]]:
-    """Up to ``examples`` distinct values for each kind, and as many ordinary runs, chosen by hash over all texts."""
+    """Up to ``examples`` distinct values for each kind, and as many plain runs, chosen by hash over all texts."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, int], tuple[int, str]] = {}
@@ -181,7 +183,7 @@ def example_values(docs: DataFrame, examples: int) -> list[tuple[int, str]]:
             for text in texts_of(batch):
                 spans = announced(text)
                 values = [(kind, ASSIGN.match(text, a, b)[2] if kind == 0 else text[a:b]) for kind, a, b in spans]
-                values += [(len(KINDS), text[a:b]) for a, b in unannounced(text, spans)]
+                values += [(len(KINDS), text[a:b]) for a, b in unannounced(text, spans) if is_plain(text[a:b])]
                 for kind, value in values:
                     if len(value) <= LONGEST_TAUGHT:
                         h = xxhash.xxh64_intdigest(value) >> 1
@@ -205,14 +207,19 @@ def unannounced(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
             yield m.span()
 
 
+def is_plain(run: str) -> bool:
+    """Whether a run is made of words and numbers alone, as host names, paths and card numbers are."""
+    return all(PLAIN_PART.fullmatch(part) for part in re.split(r"[+/_.=-]+", run) if part)
+
+
 def learn_formats(docs: DataFrame, examples: int = 2_000, fewest: int = 30, least_bits: float = 20.0) -> Formats:
     """Infer the formats of the credentials that the fixed patterns find in ``docs``.
 
     At most ``examples`` values per kind reach the driver. A kind with under
-    ``fewest`` teaches nothing, nor does any kind if there are as few ordinary
+    ``fewest`` teaches nothing, nor does any kind if there are as few plain
     runs to tell it from. A credential must be ahead by ``least_bits`` more than
-    all but a thousandth of the ordinary runs are, or all but one: unknown
-    credentials are among them.
+    any plain run is. Plain runs hold no credentials, so neither what counts as
+    ordinary nor the bar depends on how many unknown credentials the texts hold.
     """
     values: dict[int, list[str]] = {}
     for kind, value in example_values(docs, examples):
@@ -221,8 +228,7 @@ def learn_formats(docs: DataFrame, examples: int = 2_000, fewest: int = 30, leas
     if len(plain) < fewest:
         return Formats({}, learn_format([]))
     learned = Formats({k: learn_format(v) for k, v in values.items() if len(v) >= fewest}, learn_format(plain))
-    leads = sorted(learned.lead(value)[0] for value in plain)
-    return Formats(learned.kinds, learned.ordinary, least_bits + max(0.0, leads[-1 - max(1, len(leads) // 1000)]))
+    return Formats(learned.kinds, learned.ordinary, least_bits + max(0.0, *[learned.lead(value)[0] for value in plain]))
 
 
 def find_secrets(text: str, formats: Formats) -> tuple[list[Span], list[Span]]:
