@@ -1,8 +1,8 @@
 """The text operators applied to a folder of corpus tables, as ``query(spark, data_dir)``.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``),
-``labels`` (``doc_id``, ``quality``, ``toxic``) and ``embeddings`` (``vec_id``,
-``embedding``). Models that are measured on held-out documents never learn
+``labels`` (``doc_id``, ``quality``, ``toxic``), ``embeddings`` (``vec_id``,
+``embedding``) and ``pages`` (``page_id``, ``url``, ``html``). Models that are measured on held-out documents never learn
 from them: a document's fold is the CRC-32 of its ``doc_id`` as text.
 """
 
@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagedoor.llm import (context_tree, jaccard_join, language_id, licenses, mixing, packing, quality_rules, secrets,
-                           toxicity)
+                           toxicity, url_blocks)
 from stagedoor.llm.frames import read_table, written
 from stagedoor.llm.topk_search import largest_inner_products
+from stagedoor.llm.url_blocks import Rule
 
 # Share of the corpus wanted in each language.
 LANGUAGE_SHARES = {"en": 0.50, "de": 0.20, "fr": 0.17, "es": 0.13}
 SEQUENCE_TOKENS = 2048
+URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"),
+             Rule("allow", "org", "/fr/")]
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -78,6 +81,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
 
 
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is blocked, by rules and by the links that pages declare."""
+    pages = read_table(spark, data_dir, "pages")
+    links = url_blocks.links_in_html(pages).union(url_blocks.secure_forms(pages))
+    return url_blocks.filter_urls(pages, links, URL_RULES)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates each document is in, and its number of similar texts."""
     found = jaccard_join.similar_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -9,6 +9,7 @@ locate the offending sentences.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -42,8 +43,12 @@ class SentenceModel:
     bias: float
     weights: dict[str, float]
 
-    def telling(self, text: str, known: dict[str, float]) -> Iterator[tuple[int, int, float]]:
-        """Start, end and log-odds of each sentence with a telling word; ``known`` keeps words' weights."""
+    def judge(self, text: str, known: dict[str, float]) -> tuple[float, list[tuple[int, int, float]]]:
+        """The noisy-or of all sentences, and start, end and score of those that hold a telling word.
+
+        Sentences score alike if they hold none. ``known`` keeps words' weights.
+        """
+        plain, told, clean = 0, [], 0.0
         for match in SENTENCE.finditer(text):
             total = 0.0
             for word in dict.fromkeys(WORD.findall(match[0].lower())):
@@ -52,7 +57,17 @@ class SentenceModel:
                     weight = known[word] = sum(self.weights.get(sign, 0.0) for sign in signs_of(word))
                 total += weight
             if total:
-                yield match.start(), match.end(), self.bias + total
+                unlikely = _softplus(self.bias + total)
+                clean += unlikely
+                told.append((match.start(), match.end(), -math.expm1(-unlikely)))
+            else:
+                plain += 1
+        return -math.expm1(-clean - plain * _softplus(self.bias)), told
+
+
+def _softplus(z: float) -> float:
+    """log(1 + exp(z)): minus the log-probability that a sentence of log-odds ``z`` is clean."""
+    return z + math.log1p(math.exp(-z)) if z > 0 else math.log1p(math.exp(z))
 
 
 def _sign_counts(rows: DataFrame) -> DataFrame:
@@ -170,7 +185,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
 
     Returns ``doc_id``, ``score`` from 0 to 1, and ``sentences``: code-point
     start, end and score of each sentence that alone scores 0.5 or more. A null
-    or empty text has no telling sentence and scores 0. Repeated rows are scored
+    or empty text has no sentence and scores 0. Repeated rows are scored
     alike, an empty table gives no rows, and other columns are ignored.
     """
 
@@ -181,10 +196,9 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
                 known.clear()
             scores, located = [], []
             for text in texts_of(batch):
-                told = [(a, b, float(np.logaddexp(0, z))) for a, b, z in model.telling(text, known)]
-                scores.append(float(-np.expm1(-sum(x for _, _, x in told))) + 0.0)
-                located.append([{"start": a, "end": b, "score": p} for a, b, x in told
-                                if (p := float(-np.expm1(-x))) >= 0.5])
+                total, told = model.judge(text, known)
+                scores.append(total)
+                located.append([{"start": a, "end": b, "score": p} for a, b, p in told if p >= 0.5])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(located, kind)],
@@ -202,8 +216,7 @@ def drop_toxic(docs: DataFrame, model: SentenceModel, limit: float = 0.5) -> Dat
         for batch in slices(batches):
             if len(known) > 500_000:
                 known.clear()
-            clean = [-np.expm1(-sum(np.logaddexp(0, z) for _, _, z in model.telling(text or "", known))) < limit
-                     for text in batch.column(at).to_pylist()]
+            clean = [model.judge(text or "", known)[0] < limit for text in batch.column(at).to_pylist()]
             yield batch.filter(pa.array(clean, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

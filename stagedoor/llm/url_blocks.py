@@ -85,6 +85,12 @@ def links_in_html(pages: DataFrame) -> DataFrame:
         "url", resolved(F.col("url"), F.col("target")).alias("target")).filter("target LIKE '%://%'")
 
 
+def secure_forms(pages: DataFrame) -> DataFrame:
+    """A link from each plain ``http`` address to the same one under ``https``, as ``url`` and ``target``."""
+    plain = pages.filter(F.col("url").rlike("^[Hh][Tt][Tt][Pp]://"))
+    return plain.select("url", F.concat(F.lit("https"), F.substring("url", 5, 2_000_000_000)).alias("target"))
+
+
 def filter_urls(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFrame:
     """Judge every page's ``url``.
 
