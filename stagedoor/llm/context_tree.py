@@ -5,11 +5,14 @@ it by Krichevsky-Trofimov estimates of all context lengths at once, mixed by
 how well each length explained the training text. The score of a text is its
 log10 probability, which is its code length with the sign turned.
 
-Every context of the corpus is a node of the tree. The tree is a table that
-grows with the corpus: one grouped aggregation a depth weights it from the
-longest contexts up, one join a depth mixes the estimates back down. Texts are
-scored in chunks, each of which is sent the predictions of the distinct
-sequences it holds. Words are scored beside it by add-one unigram counts.
+Every context of the corpus is a node of the tree. Sequences are dealt to
+partitions by the ``SHARED`` bytes nearest to the predicted one, so all nodes of
+longer contexts lie in one partition, which weights them in one pass. Only the
+totals of shorter contexts, whose number the byte alphabet bounds, are added up
+over partitions. A second pass mixes the estimates of all lengths for the
+sequences that texts hold. Texts are scored in chunks, each of which is sent the
+predictions of its distinct sequences. Words are scored beside it by add-one
+unigram counts.
 """
 
 from __future__ import annotations
@@ -22,12 +25,16 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagedoor.llm.frames import slices, written
 
 DEPTH = 5
+# Nearest bytes that all sequences of a partition have in common with others of their tree branch.
+SHARED = 2
+# Sequences a partition of the tree is meant to hold.
+PARTITION_SEQUENCES = 2_000_000
 # Distinct sequences or words a task holds before it passes its counts on.
 HELD = 2_000_000
 # Bytes of text that share one list of predictions.
@@ -105,74 +112,157 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, COUNTS_SCHEMA).groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def _log_gamma(x: Column) -> Column:
-    """Natural logarithm of the gamma function for x > 0, by Stirling's series eight steps up."""
-    y, shift = x + 8, x
-    for i in range(1, 8):
-        shift = shift * (x + i)
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(shift)
+_SMALL = np.arange(4096)
+_LOG_GAMMA = {shift: np.array([math.lgamma(x + shift) for x in _SMALL]) for shift in (0.5, 1.0)}
 
 
-def _at_depth(node: Column, depth: int) -> Column:
-    """The node that a longer context's ``node`` lies under at ``depth``."""
-    return node.bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+def _log_gamma(n: np.ndarray, shift: float) -> np.ndarray:
+    """Natural logarithm of the gamma function at ``n + shift``, from a table for small whole ``n``."""
+    found = _LOG_GAMMA[shift][np.minimum(n, len(_SMALL) - 1).astype(np.int64)]
+    large = n >= len(_SMALL)
+    if large.any():
+        x = n[large] + shift
+        found[large] = (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x)
+    return found
 
 
-def _decisions(sequences: DataFrame) -> DataFrame:
-    """The eight decisions of each sequence's last byte: ``node`` is the context over the bits decided so far."""
-    byte = F.col("key").bitwiseAND(F.lit(255))
-    decided = lambda i: F.shiftright(byte.bitwiseOR(F.lit(256)), 8 - i)
-    steps = F.array(*[F.struct(
-        (F.col("key") - byte + decided(i)).alias("node"),
-        F.shiftright(byte, 7 - i).bitwiseAND(F.lit(1)).alias("bit")) for i in range(8)])
-    return sequences.select("key", "n", F.explode(steps).alias("step")).select("key", "n", "step.*")
+def _evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log-probability that the Krichevsky-Trofimov estimate gives to so many zeros and ones in turn."""
+    return _log_gamma(zeros, 0.5) + _log_gamma(ones, 0.5) - math.log(math.pi) - _log_gamma(zeros + ones, 1.0)
 
 
-def _weighted(seen: DataFrame, longest: bool) -> DataFrame:
-    """Add to nodes the log evidence of their subtree, ``whole``, and the belief in their ``own`` estimate."""
-    zeros, ones = F.col("zeros"), F.col("ones")
-    seen = seen.withColumn("evidence", _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi)
-                           - _log_gamma(zeros + ones + 1.0))
-    if longest:
-        return seen.select("node", "zeros", "ones", F.col("evidence").alias("whole"), F.lit(1.0).alias("own"))
-    # Half the belief in a node's own estimate, half in its children's.
-    ahead = F.col("below") - F.col("evidence")
-    whole = F.greatest("evidence", "below") + F.log1p(F.exp(-F.abs(ahead))) - math.log(2)
-    return seen.select("node", "zeros", "ones", whole.alias("whole"), (1 / (1 + F.exp(ahead))).alias("own"))
+def _belief(evidence: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log evidence of a subtree, and the belief in its node's own estimate: half in that, half in its children's."""
+    whole = np.logaddexp(evidence, below) - math.log(2)
+    return whole, np.exp(evidence - math.log(2) - whole)
+
+
+def _mixed(state: list[np.ndarray], zeros: np.ndarray, ones: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
+    """What the estimates so far give a one, the belief left, and the last estimate, one context length further on."""
+    so_far, left, shorter = state
+    seen = zeros + ones
+    estimate = np.where(seen > 0, (ones + 0.5) / (seen + 1), shorter)
+    return [so_far + left * own * estimate, left * (1 - own), estimate]
+
+
+class _Branches:
+    """The tree nodes under contexts of ``SHARED`` bytes, for sequences that hold all there are of these contexts.
+
+    ``entries[d]`` lists the distinct sequences of the nearest ``DEPTH - d`` context bytes,
+    nearest first, and the predicted one. A node is a context and the bits decided
+    so far, so its entries lie in a row.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        context = (keys >> 8).astype(np.uint64).byteswap() >> np.uint64(64 - 8 * DEPTH)
+        nearest_first = (context.astype(np.int64) << 8) | (keys & 255)
+        found, self.of_key = np.unique(nearest_first, return_inverse=True)
+        self.entries, self.ups = [found], []
+        self.counts = [np.bincount(self.of_key, counts, len(found))]
+        for _ in range(DEPTH - SHARED):
+            shorter, up = np.unique((self.entries[-1] >> 16 << 8) | (self.entries[-1] & 255), return_inverse=True)
+            self.entries.append(shorter)
+            self.ups.append(up)
+            self.counts.append(np.bincount(up, self.counts[-1], len(shorter)))
+
+    def levels(self, bit: int) -> list[dict[str, np.ndarray]]:
+        """Nodes of the ``bit``-th decision of a byte, the longest contexts first."""
+        levels = []
+        for depth, (entries, counts) in enumerate(zip(self.entries, self.counts, strict=True)):
+            nodes = (entries >> 8 << 8) | ((entries & 255 | 256) >> (8 - bit))
+            starts = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
+            of_entry = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(nodes))))
+            ones = np.bincount(of_entry, counts * (entries >> (7 - bit) & 1), len(starts))
+            zeros = np.bincount(of_entry, counts, len(starts)) - ones
+            level = {"node": nodes[starts], "of_entry": of_entry, "zeros": zeros, "ones": ones}
+            evidence = _evidence(zeros, ones)
+            if depth:
+                longer = levels[-1]
+                longer["up"] = of_entry[self.ups[depth - 1][longer["start"]]]
+                level["whole"], level["own"] = _belief(evidence, np.bincount(longer["up"], longer["whole"], len(starts)))
+            else:
+                level["whole"], level["own"] = evidence, np.ones(len(starts))
+            levels.append(level | {"start": starts})
+        return levels
+
+
+def _up(node: np.ndarray) -> np.ndarray:
+    """The node of the context one byte shorter."""
+    return (node >> 16 << 8) | (node & 255)
+
+
+def _whole_partition(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
+    held = [batch for batch in batches if batch.num_rows]
+    return pa.Table.from_batches(held) if held else None
+
+
+def _short_contexts(sequences: DataFrame) -> list[np.ndarray]:
+    """The mixture after contexts of ``SHARED - 1`` bytes, for each such node; their totals alone reach the driver."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if table := _whole_partition(batches):
+            tree = _Branches(table["key"].to_numpy(), table["n"].to_numpy())
+            for bit in range(8):
+                level = tree.levels(bit)[-1]
+                nodes, of = np.unique(_up(level["node"]), return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes), *[pa.array(np.bincount(of, level[name], len(nodes))) for name in ("zeros", "ones", "whole")]],
+                    names=["node", "zeros", "ones", "whole"])
+
+    found = sequences.mapInArrow(add_up, "node long, zeros double, ones double, whole double").groupBy("node").agg(
+        *[F.sum(name).alias(name) for name in ("zeros", "ones", "whole")]).toPandas()
+    # All nodes there can be of each length, from the longest of these contexts to none.
+    level = [np.bincount(found["node"].to_numpy(np.int64), found[name].to_numpy(float), 256 ** SHARED)
+             for name in ("zeros", "ones", "whole")]
+    levels = []
+    for _ in range(SHARED):
+        whole, own = _belief(_evidence(level[0], level[1]), level[2])
+        levels.append((level[0], level[1], own))
+        up = _up(np.arange(len(whole)))
+        level = [np.bincount(up, values, len(whole) // 256) for values in (level[0], level[1], whole)]
+    state = [np.zeros(256), np.ones(256), np.full(256, 0.5)]
+    for zeros, ones, own in reversed(levels):
+        state = _mixed([values[_up(np.arange(len(own)))] if len(own) > 256 else values for values in state], zeros, ones, own)
+    return state
 
 
 def sequence_scores(counts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``key`` and ``log10p``, the last byte's log10 probability after the others, of each distinct ``wanted`` key.
+    """``wanted`` with ``log10p``, the log10 probability of the last byte of its ``key`` after the others.
 
     ``counts`` are those of ``corpus_counts``. All contexts it holds are used. A
-    decision that a context never saw is left to the shorter ones.
+    decision that a context never saw is left to the shorter ones. ``wanted`` may
+    have a ``chunk`` besides its ``key``.
     """
-    sequences = written(
-        counts.filter(F.col("kind") == _SEQUENCE).select("key", "n", F.lit(False).alias("wanted"))
-        .unionAll(wanted.select("key", F.lit(0).cast("long"), F.lit(True)))
-        .groupBy("key").agg(F.sum("n").alias("n"), F.max("wanted").alias("wanted")), "sequences")
-    ones = F.col("n") * F.col("bit")
-    level = _decisions(sequences).groupBy("node").agg(F.sum(F.col("n") - ones).alias("zeros"), F.sum(ones).alias("ones"))
-    levels = [written(_weighted(level, longest=True), "contexts")]
-    for depth in range(DEPTH - 1, -1, -1):
-        level = levels[-1].groupBy(_at_depth(F.col("node"), depth).alias("node")).agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("whole").alias("below"))
-        levels.append(written(_weighted(level, longest=False), "contexts"))
-    # From the root down: what each longer context adds to the mixture.
-    mixed = levels.pop().select("node", F.lit(0.0).alias("so_far"), F.lit(1.0).alias("left"), F.lit(0.5).alias("shorter"),
-                                "zeros", "ones", "own")
-    for depth in range(DEPTH + 1):
-        seen = F.col("zeros") + F.col("ones")
-        estimate = F.when(seen > 0, (F.col("ones") + 0.5) / (seen + 1)).otherwise(F.col("shorter"))
-        mixed = mixed.withColumn("estimate", estimate).select(
-            F.col("node").alias("up"), (F.col("so_far") + F.col("left") * F.col("own") * F.col("estimate")).alias("so_far"),
-            (F.col("left") * (1 - F.col("own"))).alias("left"), F.col("estimate").alias("shorter"))
-        if depth < DEPTH:
-            mixed = levels.pop().withColumn("up", _at_depth(F.col("node"), depth)).join(mixed, "up").drop("up", "whole")
-    one = mixed.select(F.col("up").alias("node"), F.col("so_far").alias("one"))
-    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return _decisions(sequences.filter("wanted")).join(one, "node").groupBy("key").agg(
-        F.sum(F.log10(chance)).alias("log10p"))
+    spark = counts.sparkSession
+    chunk = F.col("chunk") if "chunk" in wanted.columns else F.lit(0).cast("long")
+    known = counts.filter(F.col("kind") == _SEQUENCE).select("key", "n")
+    branch = F.shiftright("key", 8).bitwiseAND(F.lit(256 ** SHARED - 1))
+    parts = max(1, -(-known.count() // PARTITION_SEQUENCES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shorter = spark.sparkContext.broadcast(_short_contexts(known.repartition(parts, branch)))
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if table := _whole_partition(batches):
+            keys, asked = table["key"].to_numpy(), table["chunk"].is_valid().to_numpy()
+            tree = _Branches(keys, table["n"].to_numpy())
+            logs = np.zeros(len(tree.entries[0]))
+            for bit in range(8):
+                levels = tree.levels(bit)
+                above = _up(levels[-1]["node"])
+                state = [values[above] for values in shorter.value]
+                for level in reversed(levels):
+                    if "up" in level:
+                        state = [values[level["up"]] for values in state]
+                    state = _mixed(state, level["zeros"], level["ones"], level["own"])
+                one = state[0][levels[0]["of_entry"]]
+                logs += np.log10(np.where(tree.entries[0] >> (7 - bit) & 1, one, 1 - one))
+            found = pa.table({"chunk": table["chunk"].filter(pa.array(asked)), "key": keys[asked],
+                              "log10p": logs[tree.of_key[asked]]})
+            yield from found.to_batches(max_chunksize=100_000)
+
+    rows = known.select(F.lit(None).cast("long").alias("chunk"), "key", "n").unionAll(
+        wanted.select(chunk, "key", F.lit(0).cast("long")))
+    return rows.repartition(parts, branch).mapInArrow(predict, "chunk long, key long, log10p double").select(
+        *wanted.columns, "log10p")
 
 
 def _tree_scores(texts: DataFrame, counts: DataFrame) -> DataFrame:
@@ -190,9 +280,8 @@ def _tree_scores(texts: DataFrame, counts: DataFrame) -> DataFrame:
             scores.append(np.bincount(text[order], logs[np.searchsorted(keys, found[order])], len(starts)))
         return pa.table({"row": chunk.column("row"), "score": np.concatenate(scores)})
 
-    wanted = written(texts.select("chunk", F.explode("sequences").alias("key")), "chunk-sequences")
-    known = wanted.join(written(sequence_scores(counts, wanted), "sequence-scores"), "key")
-    return texts.select("chunk", "row", "text").groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
+    known = sequence_scores(counts, texts.select("chunk", F.explode("sequences").alias("key")))
+    return texts.filter("row IS NOT NULL").select("chunk", "row", "text").groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
         look_up, "row long, score double")
 
 
@@ -220,7 +309,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, common_words: int = 2_000_00
         logs = dict(zip(keys.tolist(), np.log10(seen + 1.0).tolist(), strict=True))
         known: dict[bytes, float | None] = {}
         row = chunk = TaskContext.get().partitionId() << 40
-        size, listed = 0, np.empty(0, np.int64)
+        size, held = 0, []
         for batch in slices(batches):
             if len(known) > 500_000:
                 known.clear()
@@ -238,27 +327,37 @@ def score_texts(docs: DataFrame, counts: DataFrame, common_words: int = 2_000_00
                 others.append([] if len(values) == len(found) else [
                     _signed(xxhash.xxh64_intdigest(word)) for word in found if known[word] is None])
             if size > CHUNK_BYTES:
-                chunk, size, listed = row, 0, listed[:0]
+                yield sequences_of(chunk, held)
+                chunk, size, held = row, 0, []
             size += len(stream)
-            # The last text of a batch lists the sequences that are new to the chunk.
-            fresh = np.setdiff1d(_sequences(stream, starts)[0], listed)
-            listed = np.concatenate([listed, fresh])
-            ends = np.zeros(len(texts) + 1, np.int32)
-            ends[-1] = len(fresh)
+            held.append(np.unique(_sequences(stream, starts)[0]))
+            if sum(map(len, held)) > 2 * HELD:
+                held = [np.unique(np.concatenate(held))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(texts))), pa.array(np.full(len(texts), chunk)),
                  batch.column("doc_id"), batch.column("text"), pa.array(n_tokens, pa.int64()),
                  pa.array(n_common, pa.int64()), pa.array(sums, pa.float64()), pa.array(others, pa.list_(pa.int64())),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(fresh))],
-                names=["row", "chunk", "doc_id", "text", "n_tokens", "n_common", "common", "others", "sequences"])
+                 pa.nulls(len(texts), pa.list_(pa.int64()))], names=columns)
             row += len(texts)
+        if held:
+            yield sequences_of(chunk, held)
+
+    columns = ["row", "chunk", "doc_id", "text", "n_tokens", "n_common", "common", "others", "sequences"]
+
+    def sequences_of(chunk: int, held: list[np.ndarray]) -> pa.RecordBatch:
+        """A row of its own with the distinct sequences of a chunk."""
+        found = np.unique(np.concatenate(held))
+        kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(1, pa.int64()), pa.array([chunk]), *[pa.nulls(1, kind) for kind in kinds],
+             pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), pa.array(found))], names=columns)
 
     scored = written(docs.select("doc_id", "text").mapInArrow(
         score, "row long, chunk long, doc_id long, text string, n_tokens long, n_common long, common double, "
                "others array<long>, sequences array<long>"), "scored")
     rare = (scored.select("row", F.explode("others").alias("key")).join(words, "key")
             .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare")))
-    return scored.drop("others", "sequences", "text", "chunk").join(_tree_scores(scored, counts), "row").join(
+    return scored.filter("row IS NOT NULL").drop("others", "sequences", "text", "chunk").join(_tree_scores(scored, counts), "row").join(
         rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
