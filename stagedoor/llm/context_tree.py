@@ -256,12 +256,12 @@ def sequence_scores(counts: DataFrame, wanted: DataFrame) -> DataFrame:
                 one = state[0][levels[0]["of_entry"]]
                 logs += np.log10(np.where(tree.entries[0] >> (7 - bit) & 1, one, 1 - one))
             found = pa.table({"chunk": table["chunk"].filter(pa.array(asked)), "key": keys[asked],
-                              "log10p": logs[tree.of_key[asked]]})
+                              "log10p": logs[tree.of_key[asked]].astype(np.float32)})
             yield from found.to_batches(max_chunksize=100_000)
 
     rows = known.select(F.lit(None).cast("long").alias("chunk"), "key", "n").unionAll(
         wanted.select(chunk, "key", F.lit(0).cast("long")))
-    return rows.repartition(parts, branch).mapInArrow(predict, "chunk long, key long, log10p double").select(
+    return rows.repartition(parts, branch).mapInArrow(predict, "chunk long, key long, log10p float").select(
         *wanted.columns, "log10p")
 
 
@@ -354,7 +354,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, common_words: int = 2_000_00
 
     scored = written(docs.select("doc_id", "text").mapInArrow(
         score, "row long, chunk long, doc_id long, text string, n_tokens long, n_common long, common double, "
-               "others array<long>, sequences array<long>"), "scored")
+               "others array<long>, sequences array<long>"), "scored", compression="zstd")
     rare = (scored.select("row", F.explode("others").alias("key")).join(words, "key")
             .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare")))
     return scored.filter("row IS NOT NULL").drop("others", "sequences", "text", "chunk").join(_tree_scores(scored, counts), "row").join(

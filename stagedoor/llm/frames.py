@@ -15,14 +15,14 @@ from stagedoor.session import ensure_checkpoint_dir
 ROWS_AT_A_TIME = 512
 
 
-def written(frame: DataFrame, name: str) -> DataFrame:
+def written(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``frame`` once to the cluster's shared folder and return it as read from there.
 
     The copy cuts lineage: later steps read files that outlive any executor.
     """
     spark = frame.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 
