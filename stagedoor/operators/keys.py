@@ -44,14 +44,18 @@ def spread_left_join(rows: DataFrame, keys: DataFrame, on: list[str], spread_by:
         keys.withColumn("_salt", salts), ["_salt", *on], "left").drop("_salt")
 
 
+def outcome(prefix: str) -> tuple[Column, Column]:
+    """``{prefix}_status`` and ``{prefix}_id`` from the matches of a key, ``_n`` in number, the smallest being ``_id``."""
+    n = F.coalesce("_n", F.lit(0))
+    status = F.when(n == 0, F.lit(MISSING)).when(n == 1, F.lit(OK)).otherwise(F.lit(AMBIGUOUS))
+    return status.alias(f"{prefix}_status"), F.when(n == 1, F.col("_id")).alias(f"{prefix}_id")
+
+
 def attach_key(requests: DataFrame, key_parts: list[Column], keys: DataFrame, prefix: str) -> DataFrame:
     """Add ``{prefix}_status`` and ``{prefix}_id`` to every request row, which has a ``request_id``."""
     names = [f"_k{i}" for i in range(len(key_parts))]
     with_keys = requests.select("*", *[part.alias(name) for part, name in zip(key_parts, names)])
-    status = F.when(F.col("_n").isNull(), F.lit(MISSING)).when(F.col("_n") == 1, F.lit(OK)).otherwise(F.lit(AMBIGUOUS))
-    return spread_left_join(with_keys, keys, names, "request_id").select(
-        *requests.columns, status.alias(f"{prefix}_status"), F.when(F.col("_n") == 1, F.col("_id")).alias(f"{prefix}_id")
-    )
+    return spread_left_join(with_keys, keys, names, "request_id").select(*requests.columns, *outcome(prefix))
 
 
 def _code_keys(t: Tables, code_set: str) -> DataFrame:

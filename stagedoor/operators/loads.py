@@ -57,19 +57,21 @@ def first_failure(prefixes: list[str]) -> Column:
     return reason
 
 
-def _resolved_performers(t: Tables, req: DataFrame) -> DataFrame:
+def resolved_performers(t: Tables, req: DataFrame) -> DataFrame:
     resolved = attach_key(req, [fold("performer_type_name")], performer_type_keys(t), "performer_type")
     return resolved.withColumn("reason", first_failure(["performer_type"]))
 
 
-def _resolved_performances(t: Tables, req: DataFrame) -> DataFrame:
+def resolved_performances(t: Tables, req: DataFrame) -> DataFrame:
+    """Requests with their keys and the first failure; performers are looked up unless ``req`` tells them already."""
     resolved = attach_key(req, [fold("event_name")], event_name_keys(t), "event")
-    resolved = attach_key(resolved, [fold("performer_name")], performer_keys(t), "performer")
+    if "performer_status" not in req.columns:
+        resolved = attach_key(resolved, [fold("performer_name")], performer_keys(t), "performer")
     resolved = attach_key(resolved, [fold("stage_name")], stage_keys(t), "stage")
     return resolved.withColumn("reason", first_failure(["event", "performer", "stage"]))
 
 
-def _resolved_event_sellers(t: Tables, req: DataFrame) -> DataFrame:
+def resolved_event_sellers(t: Tables, req: DataFrame) -> DataFrame:
     resolved = attach_key(
         req, [fold("ticket_seller_name"), fold("ticket_seller_country")], ticket_seller_keys(t), "ticket_seller"
     )
@@ -95,7 +97,7 @@ def _number_accepted(t: Tables, kind: str, resolved: DataFrame, high_id: int | N
 def load_performers(t: Tables, requests: DataFrame | None = None, high_id: int | None = None) -> DataFrame:
     """Performer requests → (request_id, status, reason, performer_id, performer_type_id, performer_name)."""
     req = requests_of(t, "performer") if requests is None else requests
-    out = _number_accepted(t, "performer", _resolved_performers(t, req), high_id)
+    out = _number_accepted(t, "performer", resolved_performers(t, req), high_id)
     return out.select(
         "request_id", "status", "reason", "performer_id",
         F.when(F.col("status") == ACCEPTED, F.col("performer_type_id")).alias("performer_type_id"),
@@ -106,7 +108,7 @@ def load_performers(t: Tables, requests: DataFrame | None = None, high_id: int |
 def load_performances(t: Tables, requests: DataFrame | None = None, high_id: int | None = None) -> DataFrame:
     """Performance requests → new performance rows; event, performer and stage are checked in that order."""
     req = requests_of(t, "performance") if requests is None else requests
-    out = _number_accepted(t, "performance", _resolved_performances(t, req), high_id)
+    out = _number_accepted(t, "performance", resolved_performances(t, req), high_id)
     accepted = F.col("status") == ACCEPTED
     return out.select(
         "request_id", "status", "reason", "performance_id",
@@ -118,7 +120,7 @@ def load_performances(t: Tables, requests: DataFrame | None = None, high_id: int
 def load_event_sellers(t: Tables, requests: DataFrame | None = None, high_id: int | None = None) -> DataFrame:
     """Event-seller requests → new event_seller rows; the seller is checked before the event."""
     req = requests_of(t, "event_seller") if requests is None else requests
-    out = _number_accepted(t, "event_seller", _resolved_event_sellers(t, req), high_id)
+    out = _number_accepted(t, "event_seller", resolved_event_sellers(t, req), high_id)
     accepted = F.col("status") == ACCEPTED
     return out.select(
         "request_id", "status", "reason", "event_seller_id",
@@ -145,8 +147,8 @@ def assign_ids(t: Tables) -> DataFrame:
 
 def load_rejection_summary(t: Tables) -> DataFrame:
     """Rejected requests of the three loads counted by (request_kind, reason); no ids are given out for it."""
-    resolvers = {"performer": _resolved_performers, "performance": _resolved_performances,
-                 "event_seller": _resolved_event_sellers}
+    resolvers = {"performer": resolved_performers, "performance": resolved_performances,
+                 "event_seller": resolved_event_sellers}
     reasons = [
         resolve(t, requests_of(t, kind)).where(F.col("reason").isNotNull())
         .select(F.lit(kind).alias("request_kind"), "reason")

@@ -88,6 +88,7 @@ def dense_positions(
     bounds_from: DataFrame | None = None,
     num_buckets: int | None = None,
     counted: Column | None = None,
+    first_by: Column | None = None,
 ) -> DataFrame:
     """Add ``out_col``: 1-based position of each row in ascending ``key_col`` order.
 
@@ -96,7 +97,8 @@ def dense_positions(
     ``key_col`` in ``bounds_from`` (default ``frame``), which may be any superset
     of the keys; they only balance the work, the positions are exact.
 
-    With ``counted``, only rows where it is true are numbered, 1..M among
+    With ``first_by``, an expression of few distinct values, rows are ordered by it
+    before ``key_col``. With ``counted``, only rows where it is true are numbered, 1..M among
     themselves; other rows get NULL.
     """
     spark = frame.sparkSession
@@ -109,6 +111,8 @@ def dense_positions(
         bounds = []
     key = F.col(key_col)
     bucket = _quantile_bucket(key, bounds) if bounds else F.lit(0)
+    if first_by is not None:
+        bucket = F.struct(first_by, bucket)
     if counted is None:
         placed = _before_in_order(frame, bucket, key.asc(), F.lit(1).cast("bigint"))
         return placed.withColumn(out_col, F.col("_before") + 1).drop("_before")

@@ -27,7 +27,7 @@ from stagedoor.operators import (
     sellers,
     tickets,
 )
-from stagedoor.plans import writes
+from stagedoor.plans import nightly, writes
 from stagedoor.plans.runs import RunTables
 from stagedoor.session import fresh_folder
 from stagedoor.sources.tables import Tables
@@ -109,6 +109,14 @@ def load_write_requests(
     return writes.apply_write_requests(tables, writes.tables_before(tables, _tables(spark, data_dir), run), run)
 
 
+def nightly_write_runs(
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, since: dt.date | None = None,
+    until: dt.date | None = None,
+) -> DataFrame:
+    """Apply the request feed night by night, each seeing what earlier nights added."""
+    return nightly.apply_nights(tables or _new_tables(spark, "nightly_write_runs"), _tables(spark, data_dir), since, until)
+
+
 def load_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_rejection_summary(_tables(spark, data_dir))
 

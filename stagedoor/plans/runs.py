@@ -30,10 +30,13 @@ class RunTables:
 
     def write(self, frame: DataFrame, table: str, run: str = CURRENT) -> DataFrame:
         """Write ``frame`` as the rows of ``run``, in place of those an earlier try left; returns them as written."""
-        frame.withColumn(RUN, F.lit(run)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(self.path(table))
+        self.write_runs(frame.withColumn(RUN, F.lit(run)), table)
         return self.read(table, frame.schema, run)
 
+    def write_runs(self, frame: DataFrame, table: str) -> None:
+        """Write the rows of several runs, each under the name in its ``run`` column."""
+        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(self.path(table))
+
     def read(self, table: str, schema: StructType, run: str | None = None) -> DataFrame:
         """The rows of one run, or of all runs; none if nothing has been written yet."""
         rows = self.read_runs(table, schema)
