@@ -1,11 +1,11 @@
 """Mixing documents to target weights of domains they belong to in part.
 
 A classifier learned from labelled texts gives each document a probability for
-every domain. Least squares then finds how often each document should be used:
-the rates nearest to 1, none under a bound, with which the expected tokens of
-each domain meet their targets. Such rates follow from one number a domain,
-its pull, found by Newton steps. A step needs only sums over domains, so one
-aggregation over the documents serves each.
+every domain. Projected gradient steps then fit how often each document should
+be used: least squares of the gaps between the expected tokens of each domain
+and their targets, over rates that start at 1 and never fall under a bound. The
+gradient of a document follows from its probabilities and one number a domain,
+so a step needs one aggregation over the documents and no rates are stored.
 """
 
 from __future__ import annotations
@@ -80,13 +80,13 @@ def fit_domains(docs: DataFrame, domains: DataFrame, max_texts: int = 20_000) ->
     return DomainModel(names, prior, logs - logs.mean(0) if names else logs)
 
 
-def _pulled(pull: np.ndarray) -> Column:
-    """The mean pull of a document's domains."""
-    return F.aggregate(F.zip_with("p", _numbers(pull), lambda p, y: p * y), F.lit(0.0), lambda s, x: s + x)
-
-
-def _rate(pull: np.ndarray, lowest: float) -> Column:
-    return F.greatest(F.lit(float(lowest)), 1 - _pulled(pull)) if pull.any() else F.lit(1.0)
+def _rate(steps: tuple[np.ndarray, ...], lowest: float) -> Column:
+    """The rate of a document after ``steps``, each of which takes its domains' mean pull off and keeps the bound."""
+    if not steps:
+        return F.lit(1.0)
+    pulled = lambda pull: F.aggregate(F.zip_with("p", pull, lambda p, y: p * y), F.lit(0.0), lambda s, x: s + x)
+    return F.aggregate(F.array(*map(_numbers, steps)), F.lit(1.0),
+                       lambda rate, pull: F.greatest(F.lit(float(lowest)), rate - pulled(pull)))
 
 
 @dataclass(frozen=True)
@@ -94,13 +94,13 @@ class Mixture:
     """Rates that bring the expected domain totals to their wanted shares, and the totals they reach."""
 
     model: DomainModel
-    pull: np.ndarray
+    steps: tuple[np.ndarray, ...]
     lowest: float
     totals: dict[str, float]
 
     def rate(self) -> Column:
         """The rate of a document from its probabilities ``p``."""
-        return _rate(self.pull, self.lowest)
+        return _rate(self.steps, self.lowest)
 
 
 def fit_rates(members: DataFrame, model: DomainModel, weights: dict[str, float], lowest: float = 0.0,
@@ -115,22 +115,20 @@ def fit_rates(members: DataFrame, model: DomainModel, weights: dict[str, float],
     """
     size = len(model.domains)
     column = lambda i: F.col("p")[i]
+    of_tokens = lambda part: F.sum(F.col("n_tokens") * part)
 
-    def measured(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """Totals, their products over the documents above the bound, and the value of the least-squares dual."""
-        rated = members.select("n_tokens", "p", _rate(pull, lowest).alias("r"), _pulled(pull).alias("y"))
-        free = F.when(F.col("r") > lowest, F.col("n_tokens")).otherwise(0)
-        row = rated.agg(F.sum(F.expr("n_tokens * ((r - 1) * (r - 1) / 2 + r * y)")), *[
-            F.sum(F.col("n_tokens") * F.col("r") * column(i)) for i in range(size)], *[
-            F.sum(free * column(i) * column(j)) for i in range(size) for j in range(size)]).first()
+    def measured(steps: tuple[np.ndarray, ...]) -> tuple[np.ndarray, float]:
+        """Tokens of each domain after ``steps``, and the squared way that the last one moved the rates."""
+        rated = members.select("n_tokens", "p", _rate(steps, lowest).alias("r"), _rate(steps[:-1], lowest).alias("was"))
+        row = rated.agg(of_tokens(F.pow(F.col("r") - F.col("was"), F.lit(2))),
+                        *[of_tokens(F.col("r") * column(i)) for i in range(size)]).first()
         found = np.array([x or 0.0 for x in row], float)
-        return found[1:size + 1], found[size + 1:].reshape(size, size), found[0]
+        return found[1:], found[0]
 
     share = np.array([weights.get(domain, 0.0) for domain in model.domains])
-    pull = np.zeros(size)
-    totals, met, value = measured(pull) if size else (pull, np.zeros((0, 0)), 0.0)
+    totals = measured(())[0] if size else np.zeros(0)
     if not totals.sum() or not share.sum():
-        return Mixture(model, pull, lowest, dict(zip(model.domains, totals.tolist())))
+        return Mixture(model, (), lowest, dict(zip(model.domains, totals.tolist())))
     share /= share.sum()
     wanted = (share > 0).astype(float)
     # What must vanish: ``sums @ totals - target``.
@@ -138,23 +136,31 @@ def fit_rates(members: DataFrame, model: DomainModel, weights: dict[str, float],
     target = np.zeros(size) if lowest > 0 else share * totals.sum()
     # A domain that is not wanted still has a small target, by which its error is measured.
     error = lambda: np.abs((sums @ totals - target) / (np.maximum(share, 1e-3) * totals.sum())).max()
-    price, passes = np.zeros(size), 0
-    while error() > close and passes < most_passes:
-        gap, curve = sums @ totals - target, sums @ met @ sums.T
-        move = np.linalg.solve(curve + 1e-9 * totals.sum() * np.eye(size), gap)
-        pace = 1.0
-        while passes < most_passes:
-            passes += 1
-            tried = price + pace * move
-            found = measured(sums.T @ tried)
-            if found[2] - tried @ target >= value - price @ target + 1e-4 * pace * (gap @ move) - 1e-12 * abs(value):
-                price, (totals, met, value) = tried, found
-                break
-            pace /= 2
+    # Gaps are weighed by how hard the documents make it to close them, so that no domain lags behind.
+    shared = np.array(members.agg(*[of_tokens(column(i) * column(j)) for i in range(size) for j in range(size)]).first())
+    ease = np.linalg.pinv(sums @ shared.astype(float).reshape(size, size) @ sums.T, rcond=1e-9, hermitian=True)
+    steps, gap, pace = (), sums @ totals - target, 1.0
+    losses = [gap @ ease @ gap]
+    for _ in range(most_passes):
+        if error() <= close:
+            break
+        tried = (*steps, pace * (sums.T @ ease @ gap))
+        found, moved = measured(tried)
+        if moved <= 1e-12 * totals.sum():
+            break  # No rate can move any closer.
+        change = sums @ found - target - gap
+        loss = (gap + change) @ ease @ (gap + change)
+        if loss > max(losses[-5:]) - 1e-4 * moved / pace:
+            pace /= 4
+            continue
+        # The next step is as long as the slope along this one allows.
+        pace = moved / max(change @ ease @ change, 1e-30)
+        steps, totals, gap = tried, found, gap + change
+        losses.append(loss)
     reached = dict(zip(model.domains, totals.tolist()))
     if error() > close:
         warnings.warn(f"No rates found that meet the wanted shares {weights}; tokens reached: {reached}", stacklevel=2)
-    return Mixture(model, sums.T @ price, lowest, reached)
+    return Mixture(model, steps, lowest, reached)
 
 
 def _chance() -> Column:

@@ -205,6 +205,34 @@ def test_a_rare_domain_reaches_a_large_share(spark):
         assert members.filter(mixture.rate() < lowest).isEmpty()
 
 
+def test_rates_follow_from_projected_gradient_steps(spark):
+    """Rates told by the fitted steps equal those of the same steps taken one by one over all documents."""
+    draw = np.random.default_rng(4)
+    p = draw.dirichlet(np.full(3, 0.4), 400)
+    tokens = draw.integers(0, 500, 400)
+    members = spark.createDataFrame(
+        [(i, int(n), x.tolist()) for i, (n, x) in enumerate(zip(tokens, p))], "doc_id long, n_tokens long, p array<double>")
+    model = mixing.DomainModel(["a", "b", "c"], np.zeros(3), np.zeros((3, 1)))
+    for lowest, weights in ((0.0, {"a": 0.8, "b": 0.15, "c": 0.05}), (1.0, {"a": 0.5, "b": 0.3, "c": 0.2})):
+        mixture = mixing.fit_rates(members, model, weights, lowest)
+        rates = np.ones(400)
+        for pull in mixture.steps:
+            rates = np.maximum(lowest, rates - p @ pull)
+        told = [row.r for row in members.select("doc_id", mixture.rate().alias("r")).orderBy("doc_id").collect()]
+        assert mixture.steps and np.allclose(told, rates) and (rates >= lowest).all()
+        totals = (tokens * rates) @ p
+        assert np.allclose(totals, [mixture.totals[name] for name in "abc"])
+        assert totals / totals.sum() == pytest.approx([weights[name] for name in "abc"], abs=2e-3)
+
+
+def test_shares_that_no_rates_meet_are_told(spark):
+    members = spark.createDataFrame([(5, [0.5, 0.5]), (7, [0.5, 0.5])], "n_tokens long, p array<double>")
+    model = mixing.DomainModel(["a", "b"], np.zeros(2), np.zeros((2, 1)))
+    with pytest.warns(UserWarning, match="tokens reached"):
+        mixture = mixing.fit_rates(members, model, {"a": 0.9, "b": 0.1})
+    assert mixture.totals["a"] == pytest.approx(mixture.totals["b"])
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark, nothing):
     draw = random.Random(2)
     rows = []
