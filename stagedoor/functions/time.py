@@ -28,23 +28,35 @@ def minute_boundaries(start_us: Column | str, end_us: Column | str) -> Column:
     return F.floor(_col(end_us) / MINUTE_US).cast("bigint") - F.floor(_col(start_us) / MINUTE_US).cast("bigint")
 
 
-def _date(as_of: dt.date | str | Column) -> Column:
+def utc_date(moment: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(moment)) / (1440 * MINUTE_US)).cast("int"))
+
+
+def today_utc() -> dt.date:
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
+def _date(as_of: dt.date | str | Column | None) -> Column:
+    """The date to measure ages on, by default today's in UTC."""
+    if as_of is None:
+        return F.lit(today_utc())
     if isinstance(as_of, Column):
         return as_of
     return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
 
 
-def reaches_age(dob: Column | str, years: int, as_of: dt.date | str | Column) -> Column:
+def reaches_age(dob: Column | str, years: int, as_of: dt.date | str | Column | None = None) -> Column:
     """True when the birth date plus ``years`` is on or before ``as_of``; NULL for a NULL birth date."""
     return F.add_months(_col(dob), 12 * years) <= _date(as_of)
 
 
-def under_age(dob: Column | str, years: int, as_of: dt.date | str | Column) -> Column:
+def under_age(dob: Column | str, years: int, as_of: dt.date | str | Column | None = None) -> Column:
     """True when the birth date plus ``years`` is after ``as_of``; NULL birth dates give NULL, never true."""
     return F.add_months(_col(dob), 12 * years) > _date(as_of)
 
 
-def age_years(dob: Column | str, as_of: dt.date | str | Column) -> Column:
+def age_years(dob: Column | str, as_of: dt.date | str | Column | None = None) -> Column:
     """Largest n with birth date plus n years on or before ``as_of``; NULL for a NULL birth date."""
     birth = _col(dob)
     on = _date(as_of)

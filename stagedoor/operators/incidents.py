@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from stagedoor.functions.codes import INCIDENT_TYPE_SET, INJURY_CUTOFF, INJURY_TYPE, codes_of_set, folded
 from stagedoor.functions.text import fold
-from stagedoor.operators.tickets import incident_links, linked_tickets, premium_orders
+from stagedoor.operators.ranking import rank_real
+from stagedoor.operators.tickets import incident_links, linked_tickets, premium_orders, tickets_per_event
+from stagedoor.session import snapshot
 from stagedoor.sources.tables import Tables
 
 
@@ -122,6 +124,34 @@ def seller_injury_share(t: Tables) -> DataFrame:
     )
 
 
+def incident_rate_per_event(t: Tables) -> DataFrame:
+    """Every event with its incident-ticket links per thousand tickets, ranked by that rate, highest first."""
+    links = incident_links(t).select("ticket_id")
+    per_event_seller = links.join(linked_tickets(t, links, "event_seller_id"), "ticket_id").groupBy(
+        "event_seller_id").agg(F.count(F.lit(1)).alias("_links"))
+    per_event = per_event_seller.join(t.event_seller.select("event_seller_id", "event_id"), "event_seller_id").groupBy(
+        "event_id").agg(F.sum("_links").alias("_links"))
+    n, found = F.coalesce("num_tickets", F.lit(0)), F.coalesce("_links", F.lit(0))
+    rated = t.live_event.join(tickets_per_event(t), "event_id", "left").join(per_event, "event_id", "left").select(
+        "event_id", "event_name", n.alias("num_tickets"), found.alias("num_incident_links"),
+        F.when(n > 0, 1000 * found / n).alias("links_per_1000_tickets"))
+    # Ranking reads the rates three times.
+    return rank_real(snapshot(rated, "incident-rates"), "links_per_1000_tickets", "incident_rate_rank")
+
+
+INCIDENT_RATE_PER_EVENT_SQL = """
+WITH sold AS (SELECT DISTINCT es.event_id, t.ticket_id FROM ticket t JOIN event_seller es USING (event_seller_id)),
+link AS (SELECT unnest(ticket_ids) AS ticket_id FROM incident),
+figures AS (
+  SELECT e.event_id, e.event_name, (SELECT count(*) FROM sold s WHERE s.event_id = e.event_id) AS n,
+         (SELECT count(*) FROM sold s JOIN link USING (ticket_id) WHERE s.event_id = e.event_id) AS links
+  FROM live_event e)
+SELECT event_id, event_name, n AS num_tickets, links AS num_incident_links,
+       1000 * links / nullif(n, 0) AS links_per_1000_tickets,
+       CASE WHEN n > 0 THEN rank() OVER (ORDER BY 1000 * links / nullif(n, 0) DESC NULLS LAST) END AS incident_rate_rank
+FROM figures"""
+
+
 # Reference SQL: links by unnest, joined straight through to types, tickets,
 # orders, sellers and events.
 INCIDENT_TICKET_LINKS_SQL = """

@@ -80,6 +80,20 @@ def _quantile_bucket(key: Column, bounds: list[float]) -> Column:
     return build(0, len(bounds))
 
 
+def rank_real(frame: DataFrame, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: ``rank()`` of ``frame`` by the real number ``value_col``, largest first; NULL has no rank.
+
+    Equal values share a rank. Values are counted first, and quantiles deal the
+    distinct ones to tasks.
+    """
+    parts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hist = frame.where(F.col(value_col).isNotNull()).groupBy(F.col(value_col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    bounds = sorted(set(frame.approxQuantile(value_col, [i / parts for i in range(1, parts)], 1 / (4 * parts)))) if parts > 1 else []
+    ranked = _before_in_order(hist, -_quantile_bucket(F.col("_v"), bounds), F.col("_v").desc(), F.col("_n"))
+    return frame.join(ranked.select("_v", (F.col("_before") + 1).cast("int").alias(out_col)),
+                      F.col(value_col) == F.col("_v"), "left").drop("_v")
+
+
 def dense_positions(
     frame: DataFrame,
     key_col: str,

@@ -5,8 +5,8 @@ not empty. ``audit_rules`` turns rules into one verdict row each, and the gates
 judge a batch of new rows either row by row or, as a table-level constraint
 would, all or nothing.
 
-Ages are measured on a given ``as_of`` date by adding years to the birth date;
-a NULL birth date never violates.
+Ages are measured on a given ``as_of`` date, by default today's in UTC, by adding
+years to the birth date; a NULL birth date never violates.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ RULE_SALES_SCHEMA = StructType([
     StructField("event_seller_id", LongType()), StructField("nonbinary", LongType()), StructField("minors", LongType())])
 
 
-def rule_sales(t: Tables, as_of: dt.date) -> DataFrame:
+def rule_sales(t: Tables, as_of: dt.date | None = None) -> DataFrame:
     """Tickets per event seller bought by patrons neither Male nor Female, and by patrons under 18 on ``as_of``.
 
     Both rules that judge sales need no more than these totals, so tickets are
@@ -134,25 +134,25 @@ def _premium_fees(t: Tables) -> DataFrame:
     return codes_named(t.code_value, PREMIUM_FEES).withColumnRenamed("code_id", "fee_id")
 
 
-def rule_vip_min_age(t: Tables, as_of: dt.date, orders: DataFrame | None = None) -> DataFrame:
+def rule_vip_min_age(t: Tables, as_of: dt.date | None = None, orders: DataFrame | None = None) -> DataFrame:
     """VIP or VVIP orders by patrons under 21 on ``as_of``."""
     orders = t.ticket_order if orders is None else orders
     return _young_orders(t, orders.join(_premium_fees(t), "fee_id", "left_semi"), PREMIUM_MIN_AGE, as_of)
 
 
-def rule_customer_min_age(t: Tables, as_of: dt.date, orders: DataFrame | None = None) -> DataFrame:
+def rule_customer_min_age(t: Tables, as_of: dt.date | None = None, orders: DataFrame | None = None) -> DataFrame:
     """Orders of any tier by patrons under 18 on ``as_of``."""
     orders = t.ticket_order if orders is None else orders
     return _young_orders(t, orders, MIN_AGE, as_of)
 
 
-def minor_orders(t: Tables, as_of: dt.date) -> DataFrame:
+def minor_orders(t: Tables, as_of: dt.date | None = None) -> DataFrame:
     """order_id of orders whose patron is under 18 on ``as_of``."""
     young = t.patron.where(under_age("cust_dob", MIN_AGE, as_of)).select("cust_id")
     return t.ticket_order.select("order_id", "cust_id").join(young, "cust_id", "left_semi").select("order_id")
 
 
-def rule_seller_sold_to_minor(t: Tables, as_of: dt.date) -> DataFrame:
+def rule_seller_sold_to_minor(t: Tables, as_of: dt.date | None = None) -> DataFrame:
     """Ticket sellers with at least one ticket bought by a patron under 18 on ``as_of``."""
     sold = (
         tickets_per_order_seller(t).select("order_id", "event_seller_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.operators.incidents import SELLER_INJURY_SHARE_SQL, injury_share_per_seller
 from stagedoor.operators.rules import minor_orders
-from stagedoor.operators.tickets import tickets_per_order_seller
+from stagedoor.operators.tickets import premium_orders, tickets_per_order_seller
 from stagedoor.sources.tables import Tables
 
 
@@ -48,6 +48,29 @@ def seller_compliance_report(t: Tables, as_of: dt.date) -> DataFrame:
     )
 
 
+def seller_ticket_totals(t: Tables) -> DataFrame:
+    """Every ticket seller with its tickets over all events, and the share of them in VIP or VVIP orders."""
+    premium = premium_orders(t).withColumn("_premium", F.lit(True))
+    per_event_seller = tickets_per_order_seller(t, keep_null_orders=True).join(premium, "order_id", "left").groupBy(
+        "event_seller_id").agg(F.sum("num_tickets").alias("_n"), F.sum(F.when(F.col("_premium"), F.col("num_tickets"))).alias("_vip"))
+    per_seller = t.event_seller.join(per_event_seller, "event_seller_id").groupBy("ticket_seller_id").agg(
+        F.sum("_n").alias("_n"), F.sum("_vip").alias("_vip"))
+    return t.ticket_seller.join(per_seller, "ticket_seller_id", "left").select(
+        "ticket_seller_id", "ticket_seller_name", F.coalesce("_n", F.lit(0)).alias("num_tickets"),
+        F.coalesce("_vip", F.lit(0)).alias("num_vip_tickets"),
+        (F.coalesce("_vip", F.lit(0)) / F.col("_n")).alias("vip_share"))
+
+
+SELLER_TICKET_TOTALS_SQL = """
+WITH sold AS (
+  SELECT DISTINCT es.ticket_seller_id, t.ticket_id, coalesce(lower(rtrim(f.code_name)) IN ('vip', 'vvip'), false) AS vip
+  FROM ticket t JOIN event_seller es ON es.event_seller_id = t.event_seller_id
+  LEFT JOIN ticket_order o ON o.order_id = t.order_id LEFT JOIN code_value f ON f.code_id = o.fee_id)
+SELECT s.ticket_seller_id, any_value(s.ticket_seller_name) AS ticket_seller_name, count(x.ticket_id) AS num_tickets,
+       count(*) FILTER (x.vip) AS num_vip_tickets, count(*) FILTER (x.vip) / nullif(count(x.ticket_id), 0) AS vip_share
+FROM ticket_seller s LEFT JOIN sold x ON x.ticket_seller_id = s.ticket_seller_id GROUP BY s.ticket_seller_id"""
+
+
 # Reference SQL: one scalar subquery per figure; ``{as_of}`` is left to fill in.
 SELLER_COMPLIANCE_REPORT_SQL = f"""
 SELECT ticket_seller_id, ticket_seller_name, num_events, num_tickets, num_minor_tickets,

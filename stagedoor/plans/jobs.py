@@ -21,13 +21,17 @@ from stagedoor.operators import (
     incidents,
     integrity,
     keys,
+    lineups,
     loads,
+    patrons,
     performers,
+    reviews,
     rules,
     sellers,
     tickets,
 )
-from stagedoor.plans import nightly, writes
+from stagedoor.operators.cleaning import natural_key_collisions as collisions
+from stagedoor.plans import cleaning, nightly, writes
 from stagedoor.plans.runs import RunTables
 from stagedoor.session import fresh_folder
 from stagedoor.sources.tables import Tables
@@ -215,16 +219,16 @@ def rule_musician_security_by_event(spark: SparkSession, data_dir: str) -> DataF
     return rules.rule_musician_security_by_event(_tables(spark, data_dir))
 
 
-def rule_vip_min_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.rule_vip_min_age(_tables(spark, data_dir), AS_OF)
+def rule_vip_min_age(spark: SparkSession, data_dir: str, as_of: dt.date | None = AS_OF) -> DataFrame:
+    return rules.rule_vip_min_age(_tables(spark, data_dir), as_of)
 
 
-def rule_customer_min_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.rule_customer_min_age(_tables(spark, data_dir), AS_OF)
+def rule_customer_min_age(spark: SparkSession, data_dir: str, as_of: dt.date | None = AS_OF) -> DataFrame:
+    return rules.rule_customer_min_age(_tables(spark, data_dir), as_of)
 
 
-def rule_seller_sold_to_minor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.rule_seller_sold_to_minor(_tables(spark, data_dir), AS_OF)
+def rule_seller_sold_to_minor(spark: SparkSession, data_dir: str, as_of: dt.date | None = AS_OF) -> DataFrame:
+    return rules.rule_seller_sold_to_minor(_tables(spark, data_dir), as_of)
 
 
 def audit_rules(spark: SparkSession, data_dir: str, tables: RunTables | None = None) -> DataFrame:
@@ -344,7 +348,58 @@ def security_staffing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.security_staffing_gaps(_tables(spark, data_dir))
 
 
+def order_age_compliance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.order_age_compliance_by_month(_tables(spark, data_dir))
+
+
+def age_violation_changes(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, since: dt.date | None = None
+) -> DataFrame:
+    """Violations of the age rules that opened or closed between two dates, by default today and a year before."""
+    return reviews.age_violation_changes(_tables(spark, data_dir), as_of, since)
+
+
+# Cleaning
+def natural_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collisions(_tables(spark, data_dir))
+
+
+def merge_duplicate_codes(
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "cleaning"
+) -> DataFrame:
+    """Write the tables with duplicate lookup codes merged, and return what became of each code."""
+    return cleaning.write_merged_codes(tables or _new_tables(spark, "merge_duplicate_codes"), _tables(spark, data_dir), run)
+
+
+def quarantine_broken_references(
+    spark: SparkSession, data_dir: str, tables: RunTables | None = None, run: str = "cleaning"
+) -> DataFrame:
+    """Write copies of all tables in which every reference holds, and return the references that did not."""
+    return cleaning.write_intact_tables(
+        tables or _new_tables(spark, "quarantine_broken_references"), _tables(spark, data_dir), run)
+
+
 # Reports
+def lineup_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lineups.lineup_clashes(_tables(spark, data_dir))
+
+
+def stage_lineup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lineups.stage_lineup_minutes(_tables(spark, data_dir))
+
+
+def seller_ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.seller_ticket_totals(_tables(spark, data_dir))
+
+
+def patron_order_summary(spark: SparkSession, data_dir: str, as_of: dt.date | None = AS_OF) -> DataFrame:
+    return patrons.patron_order_summary(_tables(spark, data_dir), as_of)
+
+
+def incident_rate_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incidents.incident_rate_per_event(_tables(spark, data_dir))
+
+
 def performer_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return performers.performer_event_counts(_tables(spark, data_dir))
 

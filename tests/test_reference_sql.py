@@ -5,7 +5,8 @@ import os
 import pytest
 
 from compare import difference, duck, spark_rows, sql_rows
-from stagedoor.operators import events, incidents, integrity, keys, loads, performers, rules, sellers
+from stagedoor.operators import (cleaning, events, incidents, integrity, keys, lineups, loads, patrons, performers, reviews,
+                                 rules, sellers)
 from stagedoor.plans import jobs
 from stagedoor.plans.jobs import filled
 
@@ -64,6 +65,16 @@ CASES = {
     "seller_compliance_report": (jobs.seller_compliance_report, sellers.SELLER_COMPLIANCE_REPORT_SQL),
     "key_integrity_report": (jobs.key_integrity_report, integrity.KEY_INTEGRITY_REPORT_SQL),
     "publish_reports": (jobs.publish_reports, jobs.PUBLISH_REPORTS_SQL),
+    "natural_key_collisions": (jobs.natural_key_collisions, cleaning.NATURAL_KEY_COLLISIONS_SQL),
+    "merge_duplicate_codes": (jobs.merge_duplicate_codes, cleaning.MERGE_DUPLICATE_CODES_SQL),
+    "quarantine_broken_references": (jobs.quarantine_broken_references, cleaning.QUARANTINE_BROKEN_REFERENCES_SQL),
+    "lineup_clashes": (jobs.lineup_clashes, lineups.LINEUP_CLASHES_SQL),
+    "stage_lineup_minutes": (jobs.stage_lineup_minutes, lineups.STAGE_LINEUP_MINUTES_SQL),
+    "order_age_compliance_by_month": (jobs.order_age_compliance_by_month, reviews.ORDER_AGE_COMPLIANCE_BY_MONTH_SQL),
+    "age_violation_changes": (jobs.age_violation_changes, reviews.AGE_VIOLATION_CHANGES_SQL),
+    "seller_ticket_totals": (jobs.seller_ticket_totals, sellers.SELLER_TICKET_TOTALS_SQL),
+    "patron_order_summary": (jobs.patron_order_summary, patrons.PATRON_ORDER_SUMMARY_SQL),
+    "incident_rate_per_event": (jobs.incident_rate_per_event, incidents.INCIDENT_RATE_PER_EVENT_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
