@@ -9,7 +9,8 @@ multiply requests. Each request comes out exactly once with status ``ok``,
 
 Each request also carries a small salt from its ``request_id``, and the keyed
 table is repeated once per salt. A name that many requests ask for, or a flood
-of NULL keys, is so spread over several tasks without a second branch.
+of NULL keys, is so spread over several tasks without a second branch. Only the
+lookup codes are few enough to be sent to every task instead.
 """
 
 from __future__ import annotations
@@ -38,10 +39,14 @@ def keyed(dim: DataFrame, key_parts: list[Column], id_col: str) -> DataFrame:
 
 
 def spread_left_join(rows: DataFrame, keys: DataFrame, on: list[str], spread_by: str) -> DataFrame:
-    """Left join whose rows of one key are dealt to ``SALTS`` tasks by ``spread_by``; ``keys`` is repeated that often."""
+    """Left join whose rows of one key are dealt to ``SALTS`` tasks by ``spread_by``; ``keys`` is repeated that often.
+
+    Spark's size estimate leaves the repeats out, so it would broadcast keys that
+    fill a task's memory. Both sides are shuffled instead.
+    """
     salts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint")))
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS))).join(
-        keys.withColumn("_salt", salts), ["_salt", *on], "left").drop("_salt")
+        keys.withColumn("_salt", salts).hint("merge"), ["_salt", *on], "left").drop("_salt")
 
 
 def outcome(prefix: str) -> tuple[Column, Column]:
@@ -51,16 +56,25 @@ def outcome(prefix: str) -> tuple[Column, Column]:
     return status.alias(f"{prefix}_status"), F.when(n == 1, F.col("_id")).alias(f"{prefix}_id")
 
 
+def _with_parts(requests: DataFrame, key_parts: list[Column]) -> tuple[DataFrame, list[str]]:
+    names = [f"_k{i}" for i in range(len(key_parts))]
+    return requests.select("*", *[part.alias(name) for part, name in zip(key_parts, names)]), names
+
+
 def attach_key(requests: DataFrame, key_parts: list[Column], keys: DataFrame, prefix: str) -> DataFrame:
     """Add ``{prefix}_status`` and ``{prefix}_id`` to every request row, which has a ``request_id``."""
-    names = [f"_k{i}" for i in range(len(key_parts))]
-    with_keys = requests.select("*", *[part.alias(name) for part, name in zip(key_parts, names)])
+    with_keys, names = _with_parts(requests, key_parts)
     return spread_left_join(with_keys, keys, names, "request_id").select(*requests.columns, *outcome(prefix))
 
 
+def attach_code(requests: DataFrame, name: Column, codes: DataFrame, prefix: str) -> DataFrame:
+    """``attach_key`` for the lookup codes, which are broadcast."""
+    with_keys, names = _with_parts(requests, [name])
+    return with_keys.join(F.broadcast(codes), names, "left").select(*requests.columns, *outcome(prefix))
+
+
 def _code_keys(t: Tables, code_set: str) -> DataFrame:
-    # The lookup codes are a fixed, small table, so the keyed side is broadcast.
-    return F.broadcast(keyed(t.code_value.where(F.col("code_set") == code_set), [fold("code_name")], "code_id"))
+    return keyed(t.code_value.where(F.col("code_set") == code_set), [fold("code_name")], "code_id")
 
 
 def performer_type_keys(t: Tables) -> DataFrame:
@@ -100,8 +114,8 @@ def _resolved(frame: DataFrame, prefix: str, id_name: str) -> DataFrame:
 
 def resolve_performer_type(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     req = requests_of(t, "performer") if requests is None else requests
-    out = attach_key(req.select("request_id", "performer_type_name"), [fold("performer_type_name")],
-                     performer_type_keys(t), "k")
+    out = attach_code(req.select("request_id", "performer_type_name"), fold("performer_type_name"),
+                      performer_type_keys(t), "k")
     return _resolved(out, "k", "performer_type_id")
 
 
@@ -119,7 +133,7 @@ def resolve_performer(t: Tables, requests: DataFrame | None = None) -> DataFrame
 
 def resolve_stage(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     req = requests_of(t, "performance") if requests is None else requests
-    out = attach_key(req.select("request_id", "stage_name"), [fold("stage_name")], stage_keys(t), "k")
+    out = attach_code(req.select("request_id", "stage_name"), fold("stage_name"), stage_keys(t), "k")
     return _resolved(out, "k", "stage_id")
 
 

@@ -21,6 +21,7 @@ from stagedoor.functions.text import fold
 from stagedoor.operators.keys import (
     AMBIGUOUS,
     MISSING,
+    attach_code,
     attach_key,
     event_date_keys,
     event_name_keys,
@@ -58,7 +59,7 @@ def first_failure(prefixes: list[str]) -> Column:
 
 
 def resolved_performers(t: Tables, req: DataFrame) -> DataFrame:
-    resolved = attach_key(req, [fold("performer_type_name")], performer_type_keys(t), "performer_type")
+    resolved = attach_code(req, fold("performer_type_name"), performer_type_keys(t), "performer_type")
     return resolved.withColumn("reason", first_failure(["performer_type"]))
 
 
@@ -67,7 +68,7 @@ def resolved_performances(t: Tables, req: DataFrame) -> DataFrame:
     resolved = attach_key(req, [fold("event_name")], event_name_keys(t), "event")
     if "performer_status" not in req.columns:
         resolved = attach_key(resolved, [fold("performer_name")], performer_keys(t), "performer")
-    resolved = attach_key(resolved, [fold("stage_name")], stage_keys(t), "stage")
+    resolved = attach_code(resolved, fold("stage_name"), stage_keys(t), "stage")
     return resolved.withColumn("reason", first_failure(["event", "performer", "stage"]))
 
 

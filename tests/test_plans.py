@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from stagedoor.operators import keys
 from stagedoor.plans import jobs
 
 PURE_JOBS = [
@@ -59,3 +60,11 @@ def test_the_request_feed_is_read_once(spark, data_root):
     plan = plan_of(jobs.resolve_request_keys(spark, os.path.join(data_root, "sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert len(scans) == 5 and sum("/write_request.parquet" in line for line in scans) == 1
+
+
+def test_keys_repeated_for_salts_are_not_broadcast(spark):
+    requests = spark.createDataFrame([(i, "asked by many" if i % 2 else None) for i in range(50)], "request_id long, name string")
+    names = spark.createDataFrame([("asked by many", 7), ("never asked", 8)], "name string, _id long")
+    found = keys.spread_left_join(requests, names, ["name"], "request_id")
+    assert "Broadcast" not in plan_of(found)
+    assert sorted((r.request_id, r._id) for r in found.collect()) == [(i, 7 if i % 2 else None) for i in range(50)]
