@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from stagedoor.operators import keys
+from stagedoor.operators import keys, tickets
 from stagedoor.plans import jobs
 
 PURE_JOBS = [
@@ -68,3 +68,11 @@ def test_keys_repeated_for_salts_are_not_broadcast(spark):
     found = keys.spread_left_join(requests, names, ["name"], "request_id")
     assert "Broadcast" not in plan_of(found)
     assert sorted((r.request_id, r._id) for r in found.collect()) == [(i, 7 if i % 2 else None) for i in range(50)]
+
+
+def test_more_tickets_are_cleaned_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tickets, "TICKETS_A_TASK", 10)
+    feed = spark.range(100).withColumnRenamed("id", "ticket_id")
+    clean = tickets.distinct_tickets(feed.union(feed))
+    assert clean.rdd.getNumPartitions() == 21
+    assert sorted(r.ticket_id for r in clean.collect()) == list(range(100))
