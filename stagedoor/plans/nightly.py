@@ -36,6 +36,17 @@ def _run_name(date: Column | dt.date) -> Column | str:
     return f"night-{date:%Y-%m-%d}" if isinstance(date, dt.date) else F.concat(F.lit("night-"), date.cast("string"))
 
 
+def _write_nights(tables: RunTables, rows: DataFrame, table: str) -> None:
+    """Write each night's rows as a run of its own.
+
+    Rows are dealt out by night first. Else every task would write a file for
+    every night it has rows of, and years of nights make that the longest step.
+    """
+    named = rows.withColumn(RUN, _run_name(F.col("run_date"))).drop("run_date")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tables.write_runs(named.repartitionByRange(tasks, RUN, "request_id"), table)
+
+
 def _numbered(judged: DataFrame, t: Tables, kind: str) -> DataFrame:
     """Accepted requests numbered by night, then request, above their table's largest id."""
     id_name, accepted = f"{kind}_id", F.col("reason").isNull()
@@ -100,9 +111,9 @@ def apply_nights(tables: RunTables, t: Tables, since: dt.date | None = None, unt
         own = [F.when(F.col("status") == loads.ACCEPTED, F.col(name)).alias(name) if name.endswith("_id") else F.col(name)
                for name in schemas.TABLES[kind].names]
         kept = snapshot(rows.select("request_id", *own, "status", "reason", "run_date"), f"{kind}-judged")
-        tables.write_runs(kept.withColumn(RUN, _run_name(F.col("run_date"))).drop("run_date"), f"{kind}_added")
+        _write_nights(tables, kept, f"{kind}_added")
         outcomes.append(kept.select("request_id", "run_date", F.lit(kind).alias("request_kind"), "status", "reason",
                                     F.col(f"{kind}_id").alias("new_id")))
     unknown = loads.unknown_requests(t.with_table("write_request", feed)).join(feed.select("request_id", "run_date"), "request_id")
-    tables.write_runs(unknown.withColumn(RUN, _run_name(F.col("run_date"))).drop("run_date"), writes.UNKNOWN_REQUESTS)
+    _write_nights(tables, unknown, writes.UNKNOWN_REQUESTS)
     return reduce(DataFrame.unionByName, [*outcomes, unknown.select(outcomes[0].columns)])

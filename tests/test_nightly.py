@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from stagedoor.plans import jobs, writes
+from stagedoor.plans import jobs, nightly, writes
 from stagedoor.plans.runs import RunTables
 from stagedoor.session import fresh_folder
 from stagedoor.sources.tables import Tables
@@ -80,3 +80,14 @@ def test_nights_at_once_equal_nights_in_turn(spark, data_root):
     for table in ("performer", "performance", "event_seller"):
         rows = [sorted(map(repr, writes.table_with_added(tables, t, table).collect())) for tables in (at_once, in_turn)]
         assert rows[0] == rows[1]
+
+
+def test_each_night_is_written_by_few_tasks(spark):
+    nights = F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 100).cast("int"))
+    rows = spark.range(0, 4000, numPartitions=8).select(F.col("id").alias("request_id"), nights.alias("run_date"))
+    tables = RunTables(spark, fresh_folder(spark, "nights"))
+    nightly._write_nights(tables, rows, "judged")
+    written = tables.read_runs("judged", rows.select("request_id").schema)
+    assert written.count() == 4000
+    assert written.select("run").distinct().count() == 100
+    assert len(written.inputFiles()) <= 100 + int(spark.conf.get("spark.sql.shuffle.partitions"))
