@@ -12,16 +12,16 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagedoor.llm.frames import slices, texts_of
+from stagedoor.llm.frames import slices, texts_of, written
 
 KINDS = ("assign", "access", "hex")
 
@@ -34,7 +34,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 RUN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 # What the parts of a run look like if it is no credential: a number, or a word in usual case that may end in a few digits.
 PLAIN_PART = re.compile(r"[0-9]+|[A-Z]+[0-9]{0,3}|[A-Za-z][a-z]*[0-9]{0,3}")
-LONGEST_TAUGHT = 128
+# The kind number of plain runs, after those of the credentials.
+PLAIN = len(KINDS)
+# One in so many plain runs may be as odd as a credential, such as words in capitals, without raising the bar.
+OUTLIERS = 2_000
+# Lengths at which common starts are looked for, first and last of each pass. Later characters count as well, but make no states.
+START_LENGTHS = ((0, 3), (4, 15), (16, 63))
 
 Span = tuple[int, int, int]
 
@@ -74,42 +79,29 @@ class Format:
 
 
 class _Merger:
-    """A prefix tree of examples whose compatible states are merged into an automaton."""
+    """The tree of common starts of examples, whose compatible states are merged into an automaton.
 
-    def __init__(self, values: list[str], strictness: float, least: int):
-        self.next: list[dict[str, int]] = [{}]
-        self.count: list[dict[str, int]] = [{}]
-        self.ended = [0]
+    ``starts`` holds, for each common start, how many examples go on with each character; "" stands for their end.
+    """
+
+    def __init__(self, starts: dict[str, dict[str, int]], strictness: float, least: int):
+        number = {start: i for i, start in enumerate(sorted(starts, key=lambda start: (len(start), start)))}
+        self.count = [dict(starts[start]) for start in number]
+        self.next = [{char: number[start + char] for char in starts[start] if char and start + char in number}
+                     for start in number]
         self.width = math.sqrt(0.5 * math.log(2 / strictness))
         self.least = least
-        for value in values:
-            state = 0
-            for char in value:
-                if char not in self.next[state]:
-                    self.next[state][char] = len(self.next)
-                    self.next.append({})
-                    self.count.append({})
-                    self.ended.append(0)
-                self.count[state][char] = self.count[state].get(char, 0) + 1
-                state = self.next[state][char]
-            self.ended[state] += 1
-
-    def seen(self, state: int) -> int:
-        """Examples that pass or end here."""
-        return self.ended[state] + sum(self.count[state].values())
 
     def compatible(self, a: int, b: int) -> bool:
         """Whether the futures of two states agree as far as both have enough examples to tell."""
         todo = [(a, b)]
         while todo:
             a, b = todo.pop()
-            n, m = self.seen(a), self.seen(b)
+            n, m = sum(self.count[a].values()), sum(self.count[b].values())
             if min(n, m) < self.least:
                 continue
             apart = self.width * (1 / math.sqrt(n) + 1 / math.sqrt(m))
-            if abs(self.ended[a] / n - self.ended[b] / m) > apart:
-                return False
-            for char in self.next[a].keys() | self.next[b].keys():
+            for char in self.count[a].keys() | self.count[b].keys():
                 if abs(self.count[a].get(char, 0) / n - self.count[b].get(char, 0) / m) > apart:
                     return False
                 if char in self.next[a] and char in self.next[b]:
@@ -121,45 +113,35 @@ class _Merger:
         todo = [(into, other)]
         while todo:
             a, b = todo.pop()
-            self.ended[a] += self.ended[b]
             for char, n in self.count[b].items():
                 self.count[a][char] = self.count[a].get(char, 0) + n
+            for char, state in self.next[b].items():
                 if char in self.next[a]:
-                    todo.append((self.next[a][char], self.next[b][char]))
+                    todo.append((self.next[a][char], state))
                 else:
-                    self.next[a][char] = self.next[b][char]
+                    self.next[a][char] = state
+
+    def merge(self) -> list[dict[str, int]]:
+        """Settle states one by one, the best attested first: each joins a compatible one or stays.
 
-    def merge(self) -> list[int]:
-        """Settle states one by one, the best attested first: each joins a compatible one or stays."""
-        settled = {0: None}
+        Returns where each settled state goes by each character.
+        """
+        settled = {0: 0}
         while True:
             rest = [(-self.count[x][char], x, char) for x in settled for char, y in self.next[x].items()
                     if y not in settled]
             if not rest:
-                return list(settled)
+                return [{char: settled[y] for char, y in self.next[x].items()} for x in settled]
             _, x, char = min(rest)
             state = self.next[x][char]
             same = next((known for known in settled if self.compatible(known, state)), None)
             if same is None:
-                settled[state] = None
+                settled[state] = len(settled)
             else:
                 self.next[x][char] = same
                 self.fold(same, state)
 
 
-def learn_format(values: list[str], strictness: float = 1e-3, least: int = 20) -> Format:
-    """Infer the format of example values."""
-    tree = _Merger(values, strictness, least)
-    number = {state: i for i, state in enumerate(tree.merge())}
-    steps, ends = [], []
-    for state in number:
-        n = tree.seen(state) + 10
-        steps.append({char: (math.log2(count / n), number[tree.next[state][char]])
-                      for char, count in tree.count[state].items()})
-        ends.append(math.log2((tree.ended[state] + 0.1) / n))
-    return Format(steps, ends)
-
-
 @dataclass(frozen=True)
 class Formats:
     """The learned formats of each kind, that of ordinary runs, and the bits a credential must be ahead by."""
@@ -174,29 +156,98 @@ class Formats:
         return max(((f.bits(value, plain) - plain, -kind) for kind, f in self.kinds.items()), default=(-math.inf, 0))
 
 
-def example_values(docs: DataFrame, examples: int) -> list[tuple[int, str]]:
-    """Up to ``examples`` distinct values for each kind, and as many plain runs, chosen by hash over all texts."""
+def example_values(docs: DataFrame) -> DataFrame:
+    """``kind`` and ``value`` of all different credentials that the fixed patterns find, and of all different plain runs."""
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[int, int], tuple[int, str]] = {}
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            found = set()
             for text in texts_of(batch):
                 spans = announced(text)
-                values = [(kind, ASSIGN.match(text, a, b)[2] if kind == 0 else text[a:b]) for kind, a, b in spans]
-                values += [(len(KINDS), text[a:b]) for a, b in unannounced(text, spans) if is_plain(text[a:b])]
-                for kind, value in values:
-                    if len(value) <= LONGEST_TAUGHT:
-                        h = xxhash.xxh64_intdigest(value) >> 1
-                        slot = kind, h % examples
-                        held[slot] = min(held.get(slot, (h, value)), (h, value))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k for k, _ in held], pa.int32()), pa.array([s for _, s in held], pa.int32()),
-             pa.array([h for h, _ in held.values()], pa.int64()), pa.array([v for _, v in held.values()], pa.string())],
-            names=["kind", "slot", "h", "value"])
+                found.update((kind, ASSIGN.match(text, a, b)[2] if kind == 0 else text[a:b]) for kind, a, b in spans)
+                found.update((PLAIN, text[a:b]) for a, b in unannounced(text, spans) if is_plain(text[a:b]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([kind for kind, _ in found], pa.int32()), pa.array([value for _, value in found], pa.string())],
+                names=["kind", "value"])
 
-    rows = docs.select("text").mapInArrow(sample, "kind int, slot int, h long, value string")
-    return sorted((r["kind"], r["value"]) for r in
-                  rows.groupBy("kind", "slot").agg(F.min_by("value", "h").alias("value")).collect())
+    return docs.select("text").mapInArrow(find, "kind int, value string").distinct()
+
+
+def common_starts(values: DataFrame, least: dict[int, int]) -> dict[int, dict[str, dict[str, int]]]:
+    """For each kind, the starts that at least ``least`` of its values share, and how many go on with each character.
+
+    Starts are counted a few lengths at a time, since only values with a common start can share a longer one.
+    """
+    spark = values.sparkSession
+    found: dict[int, dict[str, dict[str, int]]] = {kind: {} for kind in least}
+    enough = F.broadcast(spark.createDataFrame(list(least.items()), "kind int, least long"))
+    shared = [(kind, "") for kind in least]
+    for first, last in START_LENGTHS:
+        if not shared:
+            break
+        going_on = F.broadcast(spark.createDataFrame(shared, "kind int, start string"))
+        counted = (
+            values.withColumn("start", F.substring("value", 1, first)).join(going_on, ["kind", "start"], "left_semi")
+            .select("kind", "value", F.explode(F.sequence(F.lit(first), F.least(F.lit(last), F.length("value")))).alias("at"))
+            .groupBy("kind", F.expr("substring(value, 1, at)").alias("start"), F.expr("substring(value, at + 1, 1)").alias("char"))
+            .count()
+            .groupBy("kind", "start").agg(F.sum("count").alias("n"), F.collect_list(F.struct("char", "count")).alias("next"))
+            .join(enough, "kind").filter("n >= least")
+        )
+        shared = []
+        for kind, start, _, following, _ in counted.collect():
+            found[kind][start] = dict(sorted(map(tuple, following)))
+            if len(start) == last:
+                shared += [(kind, start + char) for char, n in following if char and n >= least[kind]]
+    return found
+
+
+def count_steps(values: DataFrame, moves: dict[int, list[dict[str, int]]]) -> dict[int, Format]:
+    """The automaton of each kind with the probabilities that all its values give it.
+
+    A character that leads to no state of its own leads to the first one.
+    """
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[tuple[int, int, str]] = Counter()
+        for batch in batches:
+            for kind, value in zip(batch.column("kind").to_pylist(), batch.column("value").to_pylist()):
+                state = 0
+                for char in value:
+                    counts[kind, state, char] += 1
+                    state = moves[kind][state].get(char, 0)
+                counts[kind, state, ""] += 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([key[i] for key in counts], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.string()))]
+            + [pa.array(counts.values(), pa.int64())], names=["kind", "state", "char", "n"])
+
+    steps = values.filter(F.col("kind").isin(list(moves))).mapInArrow(walk, "kind int, state int, char string, n long")
+    counts = {kind: [{} for _ in states] for kind, states in moves.items()}
+    for kind, state, char, n in steps.groupBy("kind", "state", "char").agg(F.sum("n")).collect():
+        counts[kind][state][char] = n
+    return {kind: Format(
+        [{char: (math.log2(n / (sum(seen.values()) + 10)), moves[kind][state].get(char, 0))
+          for char, n in sorted(seen.items()) if char} for state, seen in enumerate(states)],
+        [math.log2((seen.get("", 0) + 0.1) / (sum(seen.values()) + 10)) for seen in states])
+        for kind, states in counts.items()}
+
+
+def usual_lead(values: DataFrame, formats: Formats) -> int:
+    """The lead in whole bits, at least 0, that no more than one in ``OUTLIERS`` of all plain runs exceeds."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [math.ceil(max(0.0, formats.lead(value)[0])) for value in batch.column("value").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(bits, pa.int64())], names=["bits"])
+
+    leads = values.filter(F.col("kind") == PLAIN).select("value").mapInArrow(compare, "bits long").groupBy("bits").count()
+    counts = sorted(map(tuple, leads.collect()), reverse=True)
+    above = sum(n for _, n in counts) // OUTLIERS
+    for bits, n in counts:
+        if n > above:
+            return bits
+        above -= n
+    return 0
 
 
 def unannounced(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
@@ -212,23 +263,26 @@ def is_plain(run: str) -> bool:
     return all(PLAIN_PART.fullmatch(part) for part in re.split(r"[+/_.=-]+", run) if part)
 
 
-def learn_formats(docs: DataFrame, examples: int = 2_000, fewest: int = 30, least_bits: float = 20.0) -> Formats:
+def learn_formats(docs: DataFrame, fewest: int = 30, least_bits: float = 20.0, strictness: float = 1e-3) -> Formats:
     """Infer the formats of the credentials that the fixed patterns find in ``docs``.
 
-    At most ``examples`` values per kind reach the driver. A kind with under
-    ``fewest`` teaches nothing, nor does any kind if there are as few plain
-    runs to tell it from. A credential must be ahead by ``least_bits`` more than
-    any plain run is. Plain runs hold no credentials, so neither what counts as
-    ordinary nor the bar depends on how many unknown credentials the texts hold.
+    All different values count. Spark counts them; only the starts that one in a
+    hundred values of a kind shares, and the steps of the automata made of these,
+    reach the driver. A kind with under ``fewest`` values teaches nothing, nor
+    does any kind if there are as few plain runs to tell it from. A credential
+    must be ahead by ``least_bits`` more than plain runs are, a few odd ones
+    aside, which are never taken for credentials. Plain runs hold none, so neither
+    what counts as ordinary nor the bar depends on how many unknown credentials
+    the texts hold.
     """
-    values: dict[int, list[str]] = {}
-    for kind, value in example_values(docs, examples):
-        values.setdefault(kind, []).append(value)
-    plain = values.pop(len(KINDS), [])
-    if len(plain) < fewest:
-        return Formats({}, learn_format([]))
-    learned = Formats({k: learn_format(v) for k, v in values.items() if len(v) >= fewest}, learn_format(plain))
-    return Formats(learned.kinds, learned.ordinary, least_bits + max(0.0, *[learned.lead(value)[0] for value in plain]))
+    values = written(example_values(docs), "example-values")
+    least = {kind: max(20, n // 100) for kind, n in values.groupBy("kind").count().collect() if n >= fewest}
+    if PLAIN not in least or len(least) == 1:
+        return Formats({}, Format([{}], [0.0]))
+    moves = {kind: _Merger(starts, strictness, least[kind]).merge() for kind, starts in common_starts(values, least).items()}
+    kinds = count_steps(values, moves)
+    learned = Formats(kinds, kinds.pop(PLAIN))
+    return Formats(learned.kinds, learned.ordinary, least_bits + usual_lead(values, learned))
 
 
 def find_secrets(text: str, formats: Formats) -> tuple[list[Span], list[Span]]:
@@ -239,7 +293,7 @@ def find_secrets(text: str, formats: Formats) -> tuple[list[Span], list[Span]]:
     added = []
     for a, b in unannounced(text, base):
         bits, kind = formats.lead(text[a:b])
-        if bits >= formats.ahead:
+        if bits >= formats.ahead and not is_plain(text[a:b]):
             added.append((-kind, a, b))
     return base, sorted(base + added, key=lambda span: (span[1], span[0])) if added else base
 

@@ -1,5 +1,6 @@
 """Learned credential formats on texts made up here. All credentials are random strings drawn for the test."""
 
+import math
 import random
 import re
 import string
@@ -33,6 +34,18 @@ def test_hidden_credentials_are_found_however_many_there_are(spark, hidden):
     assert not any(found[i] for i in range(held.stop, len(texts)))
 
 
+def test_every_example_counts(spark):
+    draw = random.Random(3)
+    keys = {"AKIA" + "".join(draw.choices(string.ascii_uppercase + string.digits, k=16)) for _ in range(5000)}
+    plain = ["-".join(draw.choices(["alpha", "Beta", "gamma", "delta7", "EPSILON"], k=5)) + f"-{i}" for i in range(6000)]
+    docs = spark.createDataFrame([(f"{key} {run}",) for key, run in zip([*keys, *[""] * 1000], plain)], "text string")
+    formats = secrets.learn_formats(docs)
+    # All keys begin with an A; ten more are counted as unseen.
+    assert formats.kinds[1].steps[0]["A"][0] == pytest.approx(math.log2(5000 / 5010))
+    leads = sorted((max(0, math.ceil(formats.lead(run)[0])) for run in plain), reverse=True)
+    assert formats.ahead == 20 + leads[len(plain) // 2000]
+
+
 def plain_scan(text):
     """The fixed patterns applied one by one, as plainly as they are stated."""
     key = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
