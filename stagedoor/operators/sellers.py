@@ -9,27 +9,21 @@ from pyspark.sql import functions as F
 
 from stagedoor.operators.incidents import SELLER_INJURY_SHARE_SQL, injury_share_per_seller
 from stagedoor.operators.rules import minor_orders
-from stagedoor.operators.tickets import premium_orders, tickets_per_order_seller
+from stagedoor.operators.tickets import premium_orders, tickets_in_orders
 from stagedoor.sources.tables import Tables
 
 
 def seller_compliance_report(t: Tables, as_of: dt.date) -> DataFrame:
     """One row per ticket seller: events, tickets, tickets sold to minors, minor verdict, injury share."""
-    per_pair = tickets_per_order_seller(t, keep_null_orders=True).join(
-        minor_orders(t, as_of).withColumn("_minor", F.lit(True)), "order_id", "left"
-    )
-    per_event_seller = per_pair.groupBy("event_seller_id").agg(
-        F.sum("num_tickets").alias("_tickets"),
-        F.sum(F.when(F.col("_minor"), F.col("num_tickets")).otherwise(F.lit(0))).alias("_minor_tickets"),
-    )
+    per_event_seller = tickets_in_orders(t, minor_orders(t, as_of))
     es = t.event_seller.select("event_seller_id", "ticket_seller_id", "event_id")
     per_seller = (
         es.join(per_event_seller, "event_seller_id", "left")
         .groupBy("ticket_seller_id")
         .agg(
             F.count_distinct("event_id").alias("num_events"),
-            F.coalesce(F.sum("_tickets"), F.lit(0)).alias("num_tickets"),
-            F.coalesce(F.sum("_minor_tickets"), F.lit(0)).alias("num_minor_tickets"),
+            F.coalesce(F.sum("num_tickets"), F.lit(0)).alias("num_tickets"),
+            F.coalesce(F.sum("num_in_orders"), F.lit(0)).alias("num_minor_tickets"),
         )
     )
     return (
@@ -50,11 +44,9 @@ def seller_compliance_report(t: Tables, as_of: dt.date) -> DataFrame:
 
 def seller_ticket_totals(t: Tables) -> DataFrame:
     """Every ticket seller with its tickets over all events, and the share of them in VIP or VVIP orders."""
-    premium = premium_orders(t).withColumn("_premium", F.lit(True))
-    per_event_seller = tickets_per_order_seller(t, keep_null_orders=True).join(premium, "order_id", "left").groupBy(
-        "event_seller_id").agg(F.sum("num_tickets").alias("_n"), F.sum(F.when(F.col("_premium"), F.col("num_tickets"))).alias("_vip"))
+    per_event_seller = tickets_in_orders(t, premium_orders(t))
     per_seller = t.event_seller.join(per_event_seller, "event_seller_id").groupBy("ticket_seller_id").agg(
-        F.sum("_n").alias("_n"), F.sum("_vip").alias("_vip"))
+        F.sum("num_tickets").alias("_n"), F.sum("num_in_orders").alias("_vip"))
     return t.ticket_seller.join(per_seller, "ticket_seller_id", "left").select(
         "ticket_seller_id", "ticket_seller_name", F.coalesce("_n", F.lit(0)).alias("num_tickets"),
         F.coalesce("_vip", F.lit(0)).alias("num_vip_tickets"),

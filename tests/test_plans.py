@@ -1,11 +1,13 @@
 """Physical plans stay JVM-side, avoid cartesian products and never rank a large table in one task."""
 
 import os
+from collections import Counter
 
 import pytest
 
 from stagedoor.operators import keys, tickets
 from stagedoor.plans import jobs
+from stagedoor.sources.tables import Tables
 
 PURE_JOBS = [
     "performer_ticket_rank", "performer_profile", "incident_type_dense_rank", "event_scorecard",
@@ -76,3 +78,19 @@ def test_more_tickets_are_cleaned_by_more_tasks(spark, monkeypatch):
     clean = tickets.distinct_tickets(feed.union(feed))
     assert clean.rdd.getNumPartitions() == 21
     assert sorted(r.ticket_id for r in clean.collect()) == list(range(100))
+
+
+def test_more_tickets_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tickets, "TICKETS_A_TASK", 10)
+    sold = [(i, None if i % 3 == 0 else i % 7, i % 2) for i in range(100)]
+    feed = spark.createDataFrame(sold + sold, "ticket_id long, order_id long, event_seller_id long")
+    t = Tables(spark, frames={"ticket": feed})
+    pairs = tickets.tickets_per_order_seller(t)
+    assert pairs.rdd.getNumPartitions() == 21
+    assert {(r.order_id, r.event_seller_id): r.num_tickets for r in pairs.collect()} == Counter(
+        (order, seller) for _, order, seller in sold if order is not None)
+    # The orders wanted are 0 and 1, which are event sellers as well: tickets without an order are in neither.
+    found = tickets.tickets_in_orders(t, spark.range(2).withColumnRenamed("id", "order_id"))
+    assert {tuple(r) for r in found.collect()} == {
+        (s, sum(seller == s for *_, seller in sold), sum(seller == s and order in (0, 1) for _, order, seller in sold))
+        for s in (0, 1)}
