@@ -1,11 +1,12 @@
 """Physical plans stay JVM-side, avoid cartesian products and never rank a large table in one task."""
 
+import datetime as dt
 import os
 from collections import Counter
 
 import pytest
 
-from stagedoor.operators import keys, tickets
+from stagedoor.operators import keys, rules, tickets
 from stagedoor.plans import jobs
 from stagedoor.sources.tables import Tables
 
@@ -94,3 +95,21 @@ def test_more_tickets_are_counted_by_more_tasks(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == {
         (s, sum(seller == s for *_, seller in sold), sum(seller == s and order in (0, 1) for _, order, seller in sold))
         for s in (0, 1)}
+
+
+def test_many_rows_pass_by_the_few_they_are_matched_with(spark, monkeypatch):
+    monkeypatch.setattr(tickets, "TICKETS_A_TASK", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feed = spark.range(50).selectExpr("id AS ticket_id", "id % 5 AS order_id")
+        orders = spark.range(50).selectExpr("id AS order_id", "id % 5 AS cust_id")
+        patrons = spark.createDataFrame([(1, dt.date(2020, 1, 1)), (2, dt.date(1950, 1, 1))], "cust_id long, cust_dob date")
+        t = Tables(spark, frames={"ticket": feed, "ticket_order": orders, "patron": patrons})
+        linked = tickets.linked_tickets(t, spark.range(3).withColumnRenamed("id", "ticket_id"), "order_id")
+        minors = rules.minor_orders(t, dt.date(2024, 1, 1))
+        for frame in (linked, minors):
+            assert "ShuffledHashJoin" in plan_of(frame) and "SortMergeJoin" not in plan_of(frame)
+        assert sorted(map(tuple, linked.collect())) == [(0, 0), (1, 1), (2, 2)]
+        assert sorted(r.order_id for r in minors.collect()) == list(range(1, 50, 5))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
