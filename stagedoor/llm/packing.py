@@ -30,8 +30,8 @@ PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
 PACKED_SCHEMA = PIECE_SCHEMA + ", row long, sequence_id long, offset long, used long, gap long"
 
 END_ID = 0
-# Words a worker remembers with their ids; at the limit it starts over.
-WORDS_KEPT = 1_000_000
+# Words a task remembers with their ids, in about 50 MB; at the limit it starts over.
+WORDS_KEPT = 100_000
 # ASCII signs that, at the end of a word, are a token group of their own.
 _TAIL = '.,;:!?|%$#*&"()'
 # Signs that str.split() takes for white space and tokenizers do not.
@@ -63,7 +63,7 @@ class WordTokenizer:
 
     @classmethod
     def load(cls, path: str) -> "WordTokenizer":
-        """The worker's tokenizer for ``path``; it serves all tasks the worker runs."""
+        """The worker's tokenizer for ``path``; it serves all tasks the worker runs, which forget their words at the end."""
         if path not in cls._loaded:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             cls._loaded[path] = cls(path)
@@ -130,6 +130,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFra
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        # The worker goes on to other tasks, which need the memory.
+        tokenizer.words.clear()
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
 

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,21 @@ def test_packing_keeps_every_id_in_gapless_sequences(docs, nothing, texts):
     assert packing.pack_sequences(nothing, path).isEmpty()
 
 
+def test_a_worker_forgets_words_when_its_task_ends(texts):
+    class InThisProcess:
+        """Runs the step of a frame here, where the worker's memory can be seen."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, step, schema):
+            return list(step(iter([pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [texts[0][1], texts[1][1]]})])))
+
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    assert sum(batch.num_rows for batch in packing.token_pieces(InThisProcess(), path, 2048)) == 2
+    assert not packing.WordTokenizer.load(path).words
+
+
 def test_lower_bound_counts_pieces_that_cannot_share():
     counts = np.zeros(11, int)
     counts[6] = 5
