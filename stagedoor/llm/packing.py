@@ -12,13 +12,15 @@ from __future__ import annotations
 import itertools
 import os
 import re
-import string
+import struct
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +32,66 @@ PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
 PACKED_SCHEMA = PIECE_SCHEMA + ", row long, sequence_id long, offset long, used long, gap long"
 
 END_ID = 0
-# Words a task remembers with their ids, in about 50 MB; at the limit it starts over.
-WORDS_KEPT = 100_000
-# ASCII signs that, at the end of a word, are a token group of their own.
-_TAIL = '.,;:!?|%$#*&"()'
+# Words a task remembers with their ids, in about 70 MB; at the limit it starts over. Long words seldom come back.
+WORDS_KEPT = 400_000
+LONGEST_KEPT = 40
+# ASCII signs that, at the end of a word, are a token group of their own. The letters left
+# out have normal or lower-case forms that end in a mark, which joins the signs.
+_TAIL = r"""([^\PL\x{130}\x{900}-\x{FFF}\x{FB1D}-\x{FB4F}])([.,;:!?|%$#*&"()]+)(\s|$)"""
 # Signs that str.split() takes for white space and tokenizers do not.
 _UNUSUAL_SPACE = re.compile("[\x1c-\x1f]")
+_NO_FORM = "\0"
+
+
+class LetterForms(dict[int, str]):
+    """For ``str.translate``: how each letter inside a word reaches the tokenizer's model.
+
+    A letter that would split its word, or change what stands around it, gives ``_NO_FORM``.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        # Added tokens are cut out before all else. If one is a plain word, it may be part of others.
+        self.usable = not any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+
+    def __missing__(self, code: int) -> str:
+        seen = f"a{chr(code)}a"
+        if self.normalizer:
+            seen = self.normalizer.normalize_str(seen)
+        parts = [part for part, _ in self.pre_tokenizer.pre_tokenize_str(seen)] if self.pre_tokenizer else [seen]
+        whole = self.usable and len(parts) == 1 and len(parts[0]) > 2 and parts[0][0] == parts[0][-1] == "a"
+        self[code] = parts[0][1:-1] if whole else _NO_FORM
+        return self[code]
+
+
+class WordIds(dict[str, bytes]):
+    """The ids of each word, found when the word is first looked up.
+
+    Words of letters go straight to the tokenizer's model, which is several
+    times faster than the way through its normalizer and its patterns.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.model, self.forms = tokenizer, tokenizer.model, LetterForms(tokenizer)
+
+    def encode(self, text: str) -> bytes:
+        [found] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return struct.pack(f"<{len(found.ids)}I", *found.ids)
+
+    def __missing__(self, word: str) -> bytes:
+        form = word.translate(self.forms) if word.isalpha() and is_normalized("NFC", word) else _NO_FORM
+        if _NO_FORM in form:
+            ids = self.encode(word)
+        else:
+            tokens = self.model.tokenize(form)
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= WORDS_KEPT:
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 class WordTokenizer:
@@ -51,15 +107,7 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-        # Whether each id ends a word; empty if the tokenizer does not mark ends.
-        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1 if suffix else 0, bool)
-        if suffix:
-            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        upper, lower = self._encode([string.ascii_uppercase, string.ascii_lowercase])
-        self.ignores_case = upper == lower
+        self.words = WordIds(Tokenizer.from_file(path))
 
     @classmethod
     def load(cls, path: str) -> "WordTokenizer":
@@ -69,47 +117,13 @@ class WordTokenizer:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """As ``_encode``, for words of letters alone: encoded as one text, which is cut after each id that ends a word."""
-        if words and len(self.ends_word):
-            [found] = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
-            ids = np.asarray(found.ids, dtype="<u4")
-            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-            if len(ends) == len(words):
-                joined = ids.tobytes()
-                return [joined[a:b] for a, b in zip([0, *ends], ends)]
-        return self._encode(words)
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
-        if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        split = [None if _UNUSUAL_SPACE.search(text) else text.split() for text in texts]
-        unknown = set().union(*filter(None, split)).difference(self.words)
-        parts = {}
-        for word in unknown:
-            core = word.rstrip(_TAIL)
-            tail = word[len(core):]
-            if core.isalpha():
-                core = core.lower() if self.ignores_case and core.isascii() else core
-                parts[word] = (core, tail) if tail else (core,)
-            else:
-                parts[word] = (word,)
-        fresh = {part for split_word in parts.values() for part in split_word}.difference(self.words)
-        letters = [part for part in fresh if part.isalpha()]
-        others = list(fresh.difference(letters))
-        self.words.update(zip(letters, self._encode_letters(letters), strict=True))
-        self.words.update(zip(others, self._encode(others), strict=True))
-        for word, split_word in parts.items():
-            if split_word != (word,):
-                self.words[word] = b"".join([self.words[part] for part in split_word])
-        get = self.words.__getitem__
-        return [self._encode([text])[0] if words is None else b"".join(map(get, words))
-                for text, words in zip(texts, split, strict=True)]
+        # Signs set apart from the word before them leave fewer different words.
+        apart = pc.replace_substring_regex(pa.array(texts, pa.large_string()), _TAIL, r"\1 \2\3").to_pylist()
+        ids_of = self.words.__getitem__
+        return [self.words.encode(text) if _UNUSUAL_SPACE.search(text) else b"".join(map(ids_of, text.split()))
+                for text in apart]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:

@@ -80,6 +80,43 @@ def test_a_worker_forgets_words_when_its_task_ends(texts):
     assert not packing.WordTokenizer.load(path).words
 
 
+def test_words_give_the_ids_of_the_plain_tokenizer(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "WORDS_KEPT", 50)
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    draw, plain = random.Random(7), Tokenizer.from_file(path)
+    # Made-up jumbles: marks that join letters, letters that fall apart, added tokens, rare white space.
+    signs = ["a", "B", "É", "ß", "Σ", "İ", "ǰ", "क़", "각", "\u1100", "\u1161", "T", "\u0308", "\u0301", "'s", ".", ",", "?!", "|",
+             "7", "<|endoftext|>", " ", " ", " ", "\n", "\x1c", "\u00a0", "x" * 50]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 30))) for _ in range(3000)]
+    wanted = [np.array(found.ids, "<u4").tobytes() for found in plain.encode_batch(texts, add_special_tokens=False)]
+    assert packing.WordTokenizer(path).encode(texts) == wanted
+
+
+def test_words_of_letters_skip_the_patterns_of_the_tokenizer(monkeypatch, texts):
+    import tokenizers
+
+    class Watched:
+        """A tokenizer that notes which texts take the whole, slow way."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.slow = tokenizer, []
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, found, **options):
+            self.slow += found
+            return self.tokenizer.encode_batch_fast(found, **options)
+
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    watched = Watched(tokenizers.Tokenizer.from_file(path))
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Loader", (), {"from_file": lambda path: watched}))
+    packing.WordTokenizer(path).encode([text for _, text, *_ in texts[:60]])
+    assert watched.slow == ["."]
+
+
 def test_lower_bound_counts_pieces_that_cannot_share():
     counts = np.zeros(11, int)
     counts[6] = 5
